@@ -1,0 +1,117 @@
+"""Graph algorithms as joins and aggregations. No step gathers a node's neighbours in one place."""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.execution import cached, materialise
+from ledgerloom.operators.joins import Salting, balanced_join
+
+STEPS_PER_CHECKPOINT = 5
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each ``node`` of the undirected ``links`` (``node``, ``neighbour``) with its ``component``.
+
+    The label is an arbitrary member of the component. Links from a node to itself are ignored.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). Every node merges into the member of its neighbourhood with the lowest hash. The
+    graph shrinks by a constant factor each time, so even a long chain takes few passes.
+    """
+    edges = _distinct_edges(links)
+    merges = []
+    while not edges.isEmpty():
+        merge = _choose_representatives(edges, seed=len(merges))
+        merges.append(merge)
+        edges = _distinct_edges(_contract(edges, merge))
+    if not merges:
+        return edges.selectExpr("node", "neighbour AS component")
+
+    labels = merges.pop()
+    for merge in reversed(merges):
+        final = labels.selectExpr("node AS component", "component AS final")
+        relabelled = balanced_join(merge, final, "component", row_id="node")
+        labels = materialise(relabelled.selectExpr("node", "coalesce(final, component) AS component"), "labels")
+    return labels
+
+
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    ordered = links.where("node <> neighbour").selectExpr(
+        "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
+    )
+    return materialise(ordered.distinct(), "edges")
+
+
+def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (f"named_struct('hash', xxhash64({seed}, {end}), 'id', {end})" for end in ("node", "neighbour"))
+    offers = edges.selectExpr(f"least({', '.join(ends)}) AS offer", "explode(array(node, neighbour)) AS node")
+    return materialise(offers.groupBy("node").agg(F.expr("min(offer).id AS component")), "merges")
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    half = balanced_join(edges, merge.toDF("node", "one_end"), "node", row_id="neighbour")
+    both = balanced_join(half, merge.toDF("neighbour", "other_end"), "neighbour", row_id="node", measured_on=edges)
+    return both.selectExpr("one_end AS node", "other_end AS neighbour")
+
+
+def bipartite_pagerank(
+    links: DataFrame, left: str, right: str, bases: DataFrame, iterations: int, damping: float
+) -> tuple[DataFrame, DataFrame]:
+    """Personalised PageRank on a two-sided graph; returns ``node, score`` for the left and right side.
+
+    Args:
+        links: stored rows of ``left``, ``right`` and ``weight``, one per undirected link.
+        bases: stored rows of ``node`` and ``base`` for every left node. Scores start there, and each
+            iteration returns ``1 - damping`` of the total there.
+
+    One side's scores depend only on the other side's scores of the iteration before. So each step
+    crosses the links in one direction only and carries two successive iterations, ``earlier`` and
+    ``later``, which halves the rows joined.
+    """
+    if iterations < 1:
+        raise ValueError("At least one iteration is needed")
+    restart = F.col("base") * (1 - damping)
+    restarts = bases.where("base > 0").select("node", restart.alias("earlier"), restart.alias("later"))
+    scores = bases.select("node", F.col("base").alias("earlier"), restart.alias("later"))
+
+    with _crossing(links, left, right, damping) as outward, _crossing(links, right, left, damping) as back:
+        for step in range(1, iterations + 1):
+            previous = scores
+            received = outward(scores) if step % 2 else back(scores).unionByName(restarts)
+            scores = received.groupBy("node").agg(F.expr("sum(earlier) AS earlier"), F.expr("sum(later) AS later"))
+            if step % STEPS_PER_CHECKPOINT == 0 or step >= iterations - 1:
+                scores = materialise(scores, "scores")
+
+    last_side = scores.selectExpr("node", "earlier AS score")
+    other_side = previous.selectExpr("node", "later AS score")
+    return (other_side, last_side) if iterations % 2 else (last_side, other_side)
+
+
+@contextmanager
+def _crossing(
+    links: DataFrame, source: str, target: str, damping: float
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that sends scores from ``source`` to ``target`` in proportion to link weight.
+
+    The links are partitioned and sorted once, with those of hubs salted, so only scores are shuffled.
+    """
+    directed = links.selectExpr(f"{source} AS node", f"{target} AS target", "weight")
+    strengths = directed.groupBy("node").agg(F.sum("weight").alias("strength"))
+    shares = balanced_join(directed, strengths, "node", row_id="target").select(
+        "node", "target", (F.col("weight") / F.col("strength") * damping).alias("share")
+    )
+    salting = Salting.measure(directed, "node", "target")
+    keys = salting.join_keys if salting.hot else ["node"]
+
+    with cached(salting.scatter(shares, "target").repartition(*keys).sortWithinPartitions(*keys)) as routes:
+
+        def send(scores: DataFrame) -> DataFrame:
+            senders = salting.replicate(scores) if salting.hot else scores
+            return routes.join(senders.hint("merge"), keys).selectExpr(
+                "target AS node", "earlier * share AS earlier", "later * share AS later"
+            )
+
+        yield send

@@ -104,12 +104,12 @@ def _crossing(
         "node", "target", (F.col("weight") / F.col("strength") * damping).alias("share")
     )
     salting = Salting.measure(directed, "node", "target")
-    keys = salting.join_keys if salting.hot else ["node"]
+    keys = salting.join_keys if salting.salts else ["node"]
 
     with cached(salting.scatter(shares, "target").repartition(*keys).sortWithinPartitions(*keys)) as routes:
 
         def send(scores: DataFrame) -> DataFrame:
-            senders = salting.replicate(scores) if salting.hot else scores
+            senders = salting.replicate(scores) if salting.salts else scores
             return routes.join(senders.hint("merge"), keys).selectExpr(
                 "target AS node", "earlier * share AS earlier", "later * share AS later"
             )

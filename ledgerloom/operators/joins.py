@@ -1,14 +1,17 @@
 """Joins that stay balanced when one key, or null, holds a large share of the rows."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.execution import estimated_bytes
 
 SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 256
+# Salts land in partitions at random, so it takes many small ones to fill them evenly.
+SALTS_PER_PARTITION = 32
 _SALT = "_salt"
 
 
@@ -20,19 +23,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Salting:
-    """A way to spread the ``hot`` values of ``key`` over ``salts`` tasks each.
+    """A way to spread the rows of the hot values of ``key``, each over its own number of ``salts``.
 
-    The large side of a join is `scatter`-ed and the other side `replicate`-d. Which values count as
-    hot affects only where rows are processed, never the result of the join.
+    The large side of a join is scattered and the other side replicated. Which values count as hot
+    affects only where rows are processed, never the result of the join.
     """
 
     key: str
-    hot: tuple
-    salts: int
+    salts: Mapping[str, int]
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, row_id: str) -> "Salting":
-        """Find the values of ``key`` that would fill more than half of an average shuffle partition.
+        """Salt the values that would fill over half of an average shuffle partition, in proportion to size.
 
         Shares are estimated from the rows whose ``row_id`` hashes into a narrow range. Unlike a random
         sample, that filter is pushed below an earlier deduplication by the same id. Any value beyond
@@ -42,23 +44,30 @@ class Salting:
         sample = rows.where(F.hash(row_id).between(0, int(SAMPLE_FRACTION * 2**32)))
         heaviest = sample.rollup(key).count().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         total = max((count for _, count in heaviest), default=0)
-        hot = [value for value, count in heaviest if value is not None and 2 * count * partitions > total]
-        return cls(key, tuple(hot), partitions)
+        filled = {value: partitions * count / total for value, count in heaviest if value is not None}
+        return cls(key, {value: round(size * SALTS_PER_PARTITION) for value, size in filled.items() if size > 0.5})
 
     @property
     def join_keys(self) -> list[str]:
         return [self.key, _SALT]
 
     def scatter(self, rows: DataFrame, row_id: str) -> DataFrame:
-        """Give each row with a hot or null key one salt, derived from ``row_id`` so that retries agree."""
-        crowded = F.col(self.key).isNull() | F.col(self.key).isin(*self.hot)
-        salt = F.pmod(F.xxhash64(row_id), self.salts).cast("int")
-        return rows.withColumn(_SALT, F.when(crowded, salt).otherwise(0))
+        """Give each row one of its key's salts, chosen by ``row_id`` so that retried tasks agree.
+
+        A null key matches nothing, so its rows may take any salt at all.
+        """
+        choice = F.xxhash64(row_id)
+        return rows.withColumn(_SALT, F.when(F.isnull(self.key), choice).otherwise(F.pmod(choice, self._count())))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row with a hot key once for every salt."""
-        last_salt = F.when(F.col(self.key).isin(*self.hot), self.salts - 1).otherwise(0)
-        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        """Repeat each row once for every salt of its key."""
+        return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)))
+
+    def _count(self) -> Column:
+        key = F.col(self.key)
+        counts = F.create_map(*(F.lit(item) for entry in self.salts.items() for item in entry))
+        count = F.when(key.isin(*self.salts), counts[key]).otherwise(1) if self.salts else F.lit(1)
+        return count.cast("long")
 
 
 def balanced_join(

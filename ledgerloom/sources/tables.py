@@ -127,6 +127,14 @@ class Lakehouse:
         """The table ``name`` of ``layer``, stored yet or not."""
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written to."""
+        return [
+            self.table(layer, name)
+            for layer in self.LAYERS
+            for name in files.list_names(self.spark, f"{self.root}/{layer}")
+        ]
+
     def row_counts(self, names: Mapping[str, Iterable[str]]) -> DataFrame:
         """``layer, table_name, row_count`` for the stored tables named per layer, counted in one job."""
         tables = [(layer, name) for layer in names for name in names[layer]]

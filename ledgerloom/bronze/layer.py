@@ -1,6 +1,5 @@
 """Inspecting the six CSV sources of a full load and storing them unchanged."""
 
-import logging
 import posixpath
 from dataclasses import dataclass
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.entities import CUSTOMERS, ENTITIES, Entity, EntityTables
 from ledgerloom.execution import map_concurrently
+from ledgerloom.operators.frames import from_values
 from ledgerloom.quality.profiles import load_profile
 from ledgerloom.sources import files
 from ledgerloom.sources.csv_sources import read_header, read_source, source_path
@@ -17,8 +17,7 @@ from ledgerloom.sources.tables import Lakehouse
 # The batch id under which the first full load is known.
 FIRST_BATCH = "BATCH_001"
 PROFILE_TABLE = "data_quality_profile"
-
-log = logging.getLogger(__name__)
+PROBE_SCHEMA = "source string, columns array<string>, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,7 @@ def require_sources(spark: SparkSession, source_dir: str) -> None:
 
 
 def probe_customers(lake: Lakehouse, source_dir: str) -> CustomerProbe:
-    """Prepare the lakehouse's folders and inspect the customer source without loading it."""
+    """Prepare the lakehouse's folders and inspect the customer source, noting the result in the audit layer."""
     lake.create_layers()
     path = source_path(source_dir, CUSTOMERS)
     columns = read_header(lake.spark, path)
@@ -47,7 +46,8 @@ def probe_customers(lake: Lakehouse, source_dir: str) -> CustomerProbe:
         raise ValueError(f"{path} has the columns {columns}, not {CUSTOMERS.columns}")
     rows = read_source(lake.spark, path, CUSTOMERS)
     probe = CustomerProbe(columns, rows.count(), rows.where("kyc_status IS NULL"))
-    log.info("%s has %d rows with the columns %s", path, probe.row_count, ", ".join(columns))
+    report = from_values(lake.spark, [(path, columns, probe.row_count)], PROBE_SCHEMA)
+    lake.table("audit", "source_probes").append(report.withColumn("probed_at", F.current_timestamp()))
     return probe
 
 

@@ -1,19 +1,29 @@
-"""The command line: run the lakehouse, look at its history, or answer one query."""
+"""The command line: build, feed and inspect a lakehouse, or answer one query."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from ledgerloom.catalogue import QUERIES
+from ledgerloom.gold.audits import store_audits
+from ledgerloom.gold.layer import read_gold
+from ledgerloom.incremental.transactions import merge_pending
 from ledgerloom.plans.medallion import run_lakehouse
 from ledgerloom.plans.run_log import run_history, volume_changes
 from ledgerloom.session import build_session
+from ledgerloom.silver.layer import read_silver
+from ledgerloom.sources.extracts import read_batches
 from ledgerloom.sources.tables import Lakehouse
+from ledgerloom.streaming.transactions import ingest_files
 
 SHOWN_ROWS = 100
 
 
+def _lakehouse(arguments: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(build_session(), arguments.lakehouse)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     tables = run_lakehouse(
         build_session(),
@@ -26,13 +36,29 @@ def _run(arguments: argparse.Namespace) -> None:
     tables.show(SHOWN_ROWS, truncate=False)
 
 
+def _merge(arguments: argparse.Namespace) -> None:
+    lake = _lakehouse(arguments)
+    merge_pending(lake, read_batches(lake.spark, arguments.data_dir))
+
+
+def _ingest(arguments: argparse.Namespace) -> None:
+    ingest_files(_lakehouse(arguments), arguments.landing_dir, arguments.every).awaitTermination()
+
+
+def _audit(arguments: argparse.Namespace) -> None:
+    lake = _lakehouse(arguments)
+    for name, report in store_audits(lake, read_silver(lake), read_gold(lake)).items():
+        print(name)
+        report.show(SHOWN_ROWS, truncate=False)
+
+
 def _history(arguments: argparse.Namespace) -> None:
-    history = volume_changes(run_history(Lakehouse(build_session(), arguments.lakehouse)), arguments.tolerance_pct)
+    history = volume_changes(run_history(_lakehouse(arguments)), arguments.tolerance_pct)
     history.orderBy("started_at", ascending=False).show(SHOWN_ROWS, truncate=60)
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    for table in Lakehouse(build_session(), arguments.lakehouse).tables():
+    for table in _lakehouse(arguments).tables():
         for folder in table.superseded_folders():
             print(folder)
 
@@ -54,30 +80,36 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="build or resume a lakehouse from the six CSV sources")
-    run.add_argument("source_dir")
-    run.add_argument("lakehouse")
+    def command(name: str, handle: Callable, summary: str, *positionals: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        subparser.set_defaults(handle=handle)
+        for positional in positionals:
+            subparser.add_argument(positional)
+        return subparser
+
+    run = command("run", _run, "build or resume a lakehouse from the six CSV sources", "source_dir", "lakehouse")
     run.add_argument("--retries", type=int, default=0, help="further attempts for a failed stage")
     run.add_argument("--from-start", action="store_true", help="redo the stages that an unfinished run completed")
     run.add_argument("--enforce-gate", action="store_true", help="stop before gold if the quality gate fails")
-    run.set_defaults(handle=_run)
 
-    history = commands.add_parser("history", help="show the stages of past runs, newest first")
-    history.add_argument("lakehouse")
+    command("merge", _merge, "apply unprocessed batches to silver and the customer mart", "data_dir", "lakehouse")
+
+    ingest = command("ingest", _ingest, "load newly arrived transaction files into bronze", "landing_dir", "lakehouse")
+    ingest.add_argument("--every", help='keep running and look for files at this interval, such as "1 minute"')
+
+    command("audit", _audit, "check the stored marts and reconcile them with silver", "lakehouse")
+
+    history = command("history", _history, "show the stages of past runs, newest first", "lakehouse")
     history.add_argument("--tolerance-pct", type=float, default=50, help="flag larger changes in record counts")
-    history.set_defaults(handle=_history)
 
-    superseded = commands.add_parser("superseded", help="list the data folders that no table uses any more")
-    superseded.add_argument("lakehouse")
-    superseded.set_defaults(handle=_superseded)
+    command("superseded", _superseded, "list the data folders that no table uses any more", "lakehouse")
 
-    query = commands.add_parser("query", help="run one job or report on a folder of raw Parquet extracts")
+    query = command("query", _query, "run one job or report on a folder of raw Parquet extracts")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new Parquet folder and do not show it")
-    query.set_defaults(handle=_query)
+    query.add_argument("--output", help="write the whole result to this new Parquet folder")
 
-    commands.add_parser("list", help="describe the queries").set_defaults(handle=_list)
+    command("list", _list, "describe the queries")
     return parser
 
 

@@ -4,6 +4,8 @@ Every mart keeps exactly the rows of one silver table. Facts are aggregated befo
 dimension, and lookups are left joins, so a broken reference never drops or multiplies a row.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,9 +89,12 @@ def transaction_analytics(
     transactions: DataFrame, customers: DataFrame, accounts: DataFrame, merchants: DataFrame
 ) -> DataFrame:
     """Every transaction with its customer, account and merchant, and three data quality flags."""
-    rows = merchant_facts(transactions, merchants)
-    for key, details in (("customer_id", _customer_details(customers)), ("account_id", _account_details(accounts))):
-        rows = balanced_join(rows, details, key, row_id="transaction_id", measured_on=transactions)
+    lookups = {
+        "account_id": _account_details(accounts),
+        "customer_id": _customer_details(customers),
+        "merchant_id": _merchant_details(merchants),
+    }
+    rows = _facts_with(transactions, lookups)
     located = rows.withColumnsRenamed({"city": "customer_city", "state": "customer_state"})
     return located.select(TRANSACTION_ANALYTICS_COLUMNS)
 
@@ -98,10 +103,8 @@ def aml_risk(
     alerts: DataFrame, transactions: DataFrame, customers: DataFrame, accounts: DataFrame, merchants: DataFrame
 ) -> DataFrame:
     """Every alert with its subject, its transaction and that transaction's account and merchant."""
-    rows = flagged_alerts(alerts, transactions, customers, merchants)
-    return balanced_join(
-        rows, _account_details(accounts), "account_id", row_id="alert_id", measured_on=_as_alerts(transactions)
-    ).select(AML_RISK_COLUMNS)
+    parties = {"account_id": _account_details(accounts), "merchant_id": _merchant_details(merchants)}
+    return _with_alert_flags(_alerts_with(alerts, transactions, customers, parties)).select(AML_RISK_COLUMNS)
 
 
 def account_metrics(accounts: DataFrame, key: str) -> DataFrame:
@@ -143,16 +146,35 @@ def transaction_facts(transactions: DataFrame) -> DataFrame:
 
 
 def merchant_facts(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
-    """`transaction_facts` with the merchant. A transaction that names no merchant is not unmapped."""
-    details = _merchant_details(merchants).withColumn("is_known", F.lit(True))
-    rows = balanced_join(transaction_facts(transactions), details, "merchant_id", row_id="transaction_id")
-    is_unmapped = F.col("merchant_id").isNotNull() & F.col("is_known").isNull()
-    return rows.withColumn("is_unmapped_merchant", flag(is_unmapped)).drop("is_known")
+    """The part of `transaction_analytics` that needs neither customers nor accounts."""
+    return _facts_with(transactions, {"merchant_id": _merchant_details(merchants)})
 
 
 def alert_context(alerts: DataFrame, transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Alerts with their transaction and their own subject, who need not be the transaction's customer."""
-    flagged = narrowed_to(transactions, alerts, "transaction_id").selectExpr(
+    """The part of `aml_risk` that needs neither accounts nor merchants."""
+    return _alerts_with(alerts, transactions, customers, {})
+
+
+def flagged_alerts(
+    alerts: DataFrame, transactions: DataFrame, customers: DataFrame, merchants: DataFrame
+) -> DataFrame:
+    """The part of `aml_risk` that needs no accounts, which includes its two flags."""
+    parties = {"merchant_id": _merchant_details(merchants)}
+    return _with_alert_flags(_alerts_with(alerts, transactions, customers, parties))
+
+
+def _facts_with(transactions: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    """A transaction that names no merchant is not unmapped."""
+    rows = balanced_join(transactions, lookups, row_id="transaction_id")
+    is_unmapped = F.expr("merchant_id IS NOT NULL AND is_known_merchant IS NULL")
+    return transaction_facts(rows).withColumn("is_unmapped_merchant", flag(is_unmapped))
+
+
+def _alerts_with(
+    alerts: DataFrame, transactions: DataFrame, customers: DataFrame, parties: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The customer is the alert's own subject. Other ``parties`` are looked up once per flagged transaction."""
+    flagged = transactions.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_semi").selectExpr(
         "transaction_id",
         "transaction_timestamp",
         "amount AS transaction_amount",
@@ -163,22 +185,15 @@ def alert_context(alerts: DataFrame, transactions: DataFrame, customers: DataFra
         "account_id",
         "merchant_id",
     )
-    rows = balanced_join(alerts, _customer_details(customers), "customer_id", row_id="alert_id")
-    return balanced_join(rows, flagged, "transaction_id", row_id="alert_id", measured_on=alerts)
+    lookups = {
+        "customer_id": _customer_details(customers),
+        "transaction_id": balanced_join(flagged, parties, row_id="transaction_id", measured_on=transactions),
+    }
+    return balanced_join(alerts, lookups, row_id="alert_id")
 
 
-def flagged_alerts(
-    alerts: DataFrame, transactions: DataFrame, customers: DataFrame, merchants: DataFrame
-) -> DataFrame:
-    """`alert_context` with the merchant and the two flags by which investigators order their work."""
-    rows = balanced_join(
-        alert_context(alerts, transactions, customers),
-        _merchant_details(merchants),
-        "merchant_id",
-        row_id="alert_id",
-        measured_on=_as_alerts(transactions),
-    )
-    return rows.withColumns(
+def _with_alert_flags(alerts: DataFrame) -> DataFrame:
+    return alerts.withColumns(
         {
             "is_high_priority": flag(is_high("severity")),
             "involves_high_risk_party": flag(is_high("customer_risk_rating") | is_high("merchant_risk_rating")),
@@ -186,11 +201,6 @@ def flagged_alerts(
     )
 
 
-def _as_alerts(transactions: DataFrame) -> DataFrame:
-    """A stand-in for finding hot keys: parties that dominate the transactions dominate the alerts."""
-    return transactions.withColumnRenamed("transaction_id", "alert_id")
-
-
 def _customer_details(customers: DataFrame) -> DataFrame:
     return customers.selectExpr(
         "customer_id",
@@ -209,5 +219,9 @@ def _account_details(accounts: DataFrame) -> DataFrame:
 
 def _merchant_details(merchants: DataFrame) -> DataFrame:
     return merchants.selectExpr(
-        "merchant_id", "merchant_name", "merchant_category", "risk_rating AS merchant_risk_rating"
+        "merchant_id",
+        "merchant_name",
+        "merchant_category",
+        "risk_rating AS merchant_risk_rating",
+        "true AS is_known_merchant",
     )

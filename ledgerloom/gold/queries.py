@@ -14,9 +14,9 @@ def _stored(spark: SparkSession, data_dir: str, mart: layer.Mart) -> DataFrame:
     return lake.table("gold", mart.name).read()
 
 
-def _all_marts(spark: SparkSession, data_dir: str) -> layer.MartTables:
-    silver = read_all_trusted(spark, data_dir)
-    return {mart: mart.from_silver(silver) for mart in layer.MARTS}
+def _mart_rows(spark: SparkSession, data_dir: str) -> layer.MartTables:
+    """Each mart's rows with the columns it takes unchanged from silver, which include all audited ones."""
+    return {mart: read_trusted(spark, data_dir, mart.inputs[0]) for mart in layer.MARTS}
 
 
 def gold_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each mart, as a first sign that a build went well."""
-    return audits.health_summary(_all_marts(spark, data_dir))
+    return audits.health_summary(_mart_rows(spark, data_dir))
 
 
 def gold_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the important columns of the five marts."""
-    return audits.null_audit(_all_marts(spark, data_dir))
+    return audits.null_audit(_mart_rows(spark, data_dir))
 
 
 def gold_metric_sanity(spark: SparkSession, data_dir: str) -> DataFrame:

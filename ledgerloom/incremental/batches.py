@@ -45,7 +45,7 @@ def unprocessed_rows(batches: DataFrame, processed: DataFrame) -> DataFrame:
 
 
 def _by_batch(batches: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    chosen = balanced_join(batches, listed.select("batch_id"), "batch_id", how, row_id="transaction_id")
+    chosen = balanced_join(batches, {"batch_id": listed.select("batch_id")}, how, row_id="transaction_id")
     return chosen.select(batches.columns)
 
 

@@ -2,29 +2,33 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.execution import cached, materialise
-from ledgerloom.operators.joins import Salting, balanced_join
+from ledgerloom.operators.joins import balanced_join, plan_salting
 
 STEPS_PER_CHECKPOINT = 5
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
     """Label each ``node`` of the undirected ``links`` (``node``, ``neighbour``) with its ``component``.
 
     The label is an arbitrary member of the component. Links from a node to itself are ignored.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Every node merges into the member of its neighbourhood with the lowest hash. The
-    graph shrinks by a constant factor each time, so even a long chain takes few passes.
+    analysis", 2020). Each task works out what its own chunk of edges connects, and every node merges into
+    the lowest-hashing node that any task has connected it to. The graph shrinks by a constant factor or
+    more each time, so even a long chain takes few passes.
     """
     edges = _distinct_edges(links)
     merges = []
     while not edges.isEmpty():
-        merge = _choose_representatives(edges, seed=len(merges))
+        merge = _choose_representatives(edges, len(merges), edges_per_chunk)
         merges.append(merge)
         edges = _distinct_edges(_contract(edges, merge))
     if not merges:
@@ -33,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         final = labels.selectExpr("node AS component", "component AS final")
-        relabelled = balanced_join(merge, final, "component", row_id="node")
+        relabelled = balanced_join(merge, {"component": final}, row_id="node")
         labels = materialise(relabelled.selectExpr("node", "coalesce(final, component) AS component"), "labels")
     return labels
 
@@ -45,15 +49,33 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return materialise(ordered.distinct(), "edges")
 
 
-def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ends = (f"named_struct('hash', xxhash64({seed}, {end}), 'id', {end})" for end in ("node", "neighbour"))
-    offers = edges.selectExpr(f"least({', '.join(ends)}) AS offer", "explode(array(node, neighbour)) AS node")
-    return materialise(offers.groupBy("node").agg(F.expr("min(offer).id AS component")), "merges")
+def _choose_representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    # The helpers are nested so that they travel with the task and executors need not import this package.
+    def roots_within(chunk: pd.DataFrame) -> pd.DataFrame:
+        hashes = pd.Series(np.r_[chunk["node_hash"], chunk["neighbour_hash"]], np.r_[chunk["node"], chunk["neighbour"]])
+        nodes = hashes[~hashes.index.duplicated()].sort_values().index
+        ends = np.array([nodes.get_indexer(chunk["node"]), nodes.get_indexer(chunk["neighbour"])])
+        root = np.arange(len(nodes))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        return pd.DataFrame({"node": nodes, "root": nodes[root]})
+
+    def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for first in batches:
+            more = islice(batches, max(edges_per_chunk // len(first) - 1, 0))
+            yield roots_within(pd.concat([first, *more]))
+
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+    offers = hashed.mapInPandas(local_roots, "node string, root string")
+    lowest = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("component")
+    return materialise(offers.groupBy("node").agg(lowest), "merges")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    half = balanced_join(edges, merge.toDF("node", "one_end"), "node", row_id="neighbour")
-    both = balanced_join(half, merge.toDF("neighbour", "other_end"), "neighbour", row_id="node", measured_on=edges)
+    ends = {"node": merge.toDF("node", "one_end"), "neighbour": merge.toDF("neighbour", "other_end")}
+    both = balanced_join(edges, ends, row_id=F.struct(*ends))
     return both.selectExpr("one_end AS node", "other_end AS neighbour")
 
 
@@ -100,10 +122,10 @@ def _crossing(
     """
     directed = links.selectExpr(f"{source} AS node", f"{target} AS target", "weight")
     strengths = directed.groupBy("node").agg(F.sum("weight").alias("strength"))
-    shares = balanced_join(directed, strengths, "node", row_id="target").select(
+    shares = balanced_join(directed, {"node": strengths}, row_id="target").select(
         "node", "target", (F.col("weight") / F.col("strength") * damping).alias("share")
     )
-    salting = Salting.measure(directed, "node", "target")
+    [salting] = plan_salting(directed, ["node"], "target")
     keys = salting.join_keys if salting.salts else ["node"]
 
     with cached(salting.scatter(shares, "target").repartition(*keys).sortWithinPartitions(*keys)) as routes:

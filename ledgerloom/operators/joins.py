@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key, or null, holds a large share of the rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,26 +32,11 @@ class Salting:
     key: str
     salts: Mapping[str, int]
 
-    @classmethod
-    def measure(cls, rows: DataFrame, key: str, row_id: str) -> "Salting":
-        """Salt the values that would fill over half of an average shuffle partition, in proportion to size.
-
-        Shares are estimated from the rows whose ``row_id`` hashes into a narrow range. Unlike a random
-        sample, that filter is pushed below an earlier deduplication by the same id. Any value beyond
-        the `MAX_HOT_KEYS` heaviest is light enough for adaptive execution to split.
-        """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = rows.where(F.hash(row_id).between(0, int(SAMPLE_FRACTION * 2**32)))
-        heaviest = sample.rollup(key).count().orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        total = max((count for _, count in heaviest), default=0)
-        filled = {value: partitions * count / total for value, count in heaviest if value is not None}
-        return cls(key, {value: round(size * SALTS_PER_PARTITION) for value, size in filled.items() if size > 0.5})
-
     @property
     def join_keys(self) -> list[str]:
         return [self.key, _SALT]
 
-    def scatter(self, rows: DataFrame, row_id: str) -> DataFrame:
+    def scatter(self, rows: DataFrame, row_id: Column | str) -> DataFrame:
         """Give each row one of its key's salts, chosen by ``row_id`` so that retried tasks agree.
 
         A null key matches nothing, so its rows may take any salt at all.
@@ -70,29 +55,60 @@ class Salting:
         return count.cast("long")
 
 
+def plan_salting(rows: DataFrame, keys: Sequence[str], row_id: Column | str) -> list[Salting]:
+    """For each of ``keys``, salt the values that would fill over half of an average shuffle partition.
+
+    Shares are estimated, in one pass for all keys, from the rows whose ``row_id`` hashes into a narrow
+    range. Unlike a random sample, that filter is pushed below an earlier deduplication by the same id.
+    Any value beyond the `MAX_HOT_KEYS` heaviest is light enough for adaptive execution to split.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heaviest = (
+        rows.where(F.hash(row_id).between(0, int(SAMPLE_FRACTION * 2**32)))
+        .unpivot([], list(keys), "key", "value")
+        .groupingSets([["key", "value"], ["key"]], "key", "value")
+        .count()
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS)
+    )
+    sampled = max((count for *_, count in heaviest), default=0)
+    salts = {key: {} for key in keys}
+    for key, value, count in heaviest:
+        partitions_filled = partitions * count / sampled
+        if value is not None and partitions_filled > 0.5:
+            salts[key][value] = round(partitions_filled * SALTS_PER_PARTITION)
+    return [Salting(key, salts[key]) for key in keys]
+
+
 def balanced_join(
     rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
+    lookups: Mapping[str, DataFrame],
     how: str = "left",
     *,
-    row_id: str,
+    row_id: Column | str,
     measured_on: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``lookup`` table: by broadcast if it is small enough, else with salting.
+    """Join many ``rows`` to lookup tables: by broadcast those that are small enough, the rest with salting.
+
+    Shuffled joins come first, so that they do not carry the columns that the broadcast ones add.
 
     Args:
+        lookups: each join column with the table in which it is looked up.
         how: left, inner, left_semi or left_anti.
-        row_id: a column that tells apart the ``rows`` of one key.
-        measured_on: a cheaper table with the same spread of ``key`` and ``row_id``, such as ``rows``
-            before earlier joins, on which hot keys are looked for.
+        row_id: what tells apart the ``rows`` of one key.
+        measured_on: a cheaper table with the same spread of keys, on which to look for hot ones.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would keep the replicated rows of the lookup table")
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    salting = Salting.measure(rows if measured_on is None else measured_on, key, row_id)
-    return salting.scatter(rows, row_id).join(salting.replicate(lookup), salting.join_keys, how).drop(_SALT)
+        raise ValueError(f"A {how} join would keep the replicated rows of a lookup table")
+    small = [key for key, lookup in lookups.items() if fits_broadcast(lookup)]
+    large = [key for key in lookups if key not in small]
+    if large:
+        for salting in plan_salting(rows if measured_on is None else measured_on, large, row_id):
+            replicated = salting.replicate(lookups[salting.key])
+            rows = salting.scatter(rows, row_id).join(replicated, salting.join_keys, how).drop(_SALT)
+    for key in small:
+        rows = rows.join(F.broadcast(lookups[key]), key, how)
+    return rows
 
 
 def narrowed_to(lookup: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -12,15 +12,12 @@ from ledgerloom.operators.joins import balanced_join
 
 def account_sharing_links(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Pairs of known customers of whom one (``node``) used an account of the other (``neighbour``)."""
-    uses = transactions.selectExpr("customer_id AS node", "account_id").dropna().distinct()
-    owners = accounts.selectExpr("account_id", "customer_id AS neighbour")
-    stored_uses = materialise(uses, "account-uses")
-    foreign = balanced_join(stored_uses, owners, "account_id", "inner", row_id="node").where("node <> neighbour")
-    links = pairs = materialise(foreign.select("node", "neighbour"), "account-sharing")
-    for end, other in (("node", "neighbour"), ("neighbour", "node")):
-        known = customers.select(F.col("customer_id").alias(end))
-        links = balanced_join(links, known, end, "left_semi", row_id=other, measured_on=pairs)
-    return links
+    uses = materialise(transactions.selectExpr("customer_id AS node", "account_id").dropna().distinct(), "account-uses")
+    known = customers.select("customer_id")
+    owned = balanced_join(accounts, {"customer_id": known}, "left_semi", row_id="account_id")
+    lookups = {"account_id": owned.selectExpr("account_id", "customer_id AS neighbour"), "node": known.toDF("node")}
+    pairs = balanced_join(uses, lookups, "inner", row_id=F.struct(*lookups))
+    return pairs.where("node <> neighbour").select("node", "neighbour")
 
 
 def customer_groups(customers: DataFrame, links: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -40,7 +37,7 @@ def customer_groups(customers: DataFrame, links: DataFrame, alerts: DataFrame) -
         F.count("*").alias("group_size"),
         or_zero(F.sum("alerts")).alias("group_alerts"),
     )
-    return balanced_join(members, groups, "component", row_id="customer_id").drop("component", "alerts")
+    return balanced_join(members, {"component": groups}, row_id="customer_id").drop("component", "alerts")
 
 
 def propagated_risk(transactions: DataFrame, alerts: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.execution import cached, materialise
+from ledgerloom.execution import materialise
 from ledgerloom.functions import utc
 
 CATEGORIES = ("transaction_type", "channel", "currency", "customer_risk_rating", "merchant_risk_rating")
@@ -46,15 +46,13 @@ def fit(examples: DataFrame) -> PipelineModel | None:
     Equal examples are first collapsed into one weighted row. The fit is the same, but its many passes
     then run over a table that stops growing with the number of transactions.
     """
-    with cached(examples.groupBy(*FEATURES, "is_alerted").count()) as cells:
-        [(total,)] = cells.agg(F.sum("count")).collect()
-        if not total:
-            return None
-        hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
-        regression = LogisticRegression(
-            labelCol="is_alerted", weightCol="count", regParam=PENALTY_ROWS / total, tol=1e-5
-        )
-        return Pipeline(stages=[hasher, regression]).fit(cells)
+    cells = materialise(examples.groupBy(*FEATURES, "is_alerted").count(), "weighted-examples")
+    [(total,)] = cells.agg(F.sum("count")).collect()
+    if not total:
+        return None
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    regression = LogisticRegression(labelCol="is_alerted", weightCol="count", regParam=PENALTY_ROWS / total, tol=1e-5)
+    return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.execution import work_folder
+from ledgerloom.execution import map_concurrently, work_folder
 from ledgerloom.operators.frames import from_values, union_all
 from ledgerloom.sources import files
 
@@ -138,7 +138,8 @@ class Lakehouse:
     def row_counts(self, names: Mapping[str, Iterable[str]]) -> DataFrame:
         """``layer, table_name, row_count`` for the stored tables named per layer, counted in one job."""
         tables = [(layer, name) for layer in names for name in names[layer]]
-        ones = (self.table(*table).read().selectExpr(f"{place} AS place") for place, table in enumerate(tables))
+        stored = map_concurrently(self.spark, lambda table: self.table(*table).read(), tables)
+        ones = (rows.selectExpr(f"{place} AS place") for place, rows in enumerate(stored))
         labels = from_values(
             self.spark,
             [(place, *table) for place, table in enumerate(tables)],

@@ -20,6 +20,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Keeps both sides of a stream-stream join in one store per partition, in place of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

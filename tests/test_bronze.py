@@ -38,6 +38,7 @@ def test_probe_describes_the_file_and_prepares_the_layers(lake, source_dir):
     customers = odd_tables()[CUSTOMERS.extract]
     probe = layer.probe_customers(lake, source_dir)
     assert (probe.columns, probe.row_count) == (CUSTOMERS.columns, len(customers))
+    assert lake.table("audit", "source_probes").read().first()[1:3] == (CUSTOMERS.columns, len(customers))
     assert bag(probe.without_kyc) == bag(row.values() for row in customers if row["kyc_status"] is None)
     assert all(Path(lake.root, name).is_dir() for name in ("raw", "bronze", "silver", "gold"))
 

@@ -28,11 +28,17 @@ def _brute_force_components(links):
     return {frozenset(group) for group in {id(group): group for group in groups.values()}.values()}
 
 
+@pytest.mark.parametrize("edges_per_chunk", [20, 10_000])
 @pytest.mark.parametrize(("graph", "broadcast_limit"), [*((graph, "10MB") for graph in GRAPHS), ("hub", "-1")])
-def test_components_equal_brute_force(spark, graph, broadcast_limit):
+def test_components_equal_brute_force(spark, graph, broadcast_limit, edges_per_chunk):
+    links = spark.createDataFrame(GRAPHS[graph], "node string, neighbour string")
+    limits = {
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "10",
+    }
+    with settings(spark, limits):
+        labels = connected_components(links, edges_per_chunk).collect()
     found = defaultdict(set)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        labels = connected_components(spark.createDataFrame(GRAPHS[graph], "node string, neighbour string")).collect()
     for label in labels:
         found[label.component].add(label.node)
     assert set(map(frozenset, found.values())) == _brute_force_components(GRAPHS[graph])

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import Salting, balanced_join, narrowed_to
+from ledgerloom.operators.joins import balanced_join, narrowed_to, plan_salting
 from tests.support import bag, plan_of
 
 ROWS = 60_000
@@ -24,11 +24,12 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(facts, lookup, as_if_large, how):
-    assert bag(balanced_join(facts, lookup, "key", how, row_id="id")) == bag(facts.join(lookup, "key", how))
+    assert bag(balanced_join(facts, {"key": lookup}, how, row_id="id")) == bag(facts.join(lookup, "key", how))
 
 
 def test_only_heavy_keys_are_hot(facts):
-    assert list(Salting.measure(facts, "key", "id").salts) == ["hot"]
+    skewed, even = plan_salting(facts.withColumn("other", F.expr("string(id)")), ["key", "other"], "id")
+    assert (list(skewed.salts), list(even.salts)) == (["hot"], [])
 
 
 def test_no_task_gets_much_more_than_its_share(facts, lookup, as_if_large):
@@ -36,20 +37,20 @@ def test_no_task_gets_much_more_than_its_share(facts, lookup, as_if_large):
         return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
 
     assert largest_task(facts.join(lookup, "key", "left")) > ROWS / 3
-    assert largest_task(balanced_join(facts, lookup, "key", row_id="id")) < 1.5 * ROWS / 8
+    assert largest_task(balanced_join(facts, {"key": lookup}, row_id="id")) < 1.5 * ROWS / 8
 
 
 def test_a_small_lookup_is_broadcast(spark, facts):
     small = spark.range(5).selectExpr("string(id) AS key")
-    assert "BroadcastHashJoin" in plan_of(balanced_join(facts, small, "key", row_id="id"))
+    assert "BroadcastHashJoin" in plan_of(balanced_join(facts, {"key": small}, row_id="id"))
 
 
 def test_a_large_lookup_is_never_broadcast(spark, facts):
     large = spark.range(10**12).selectExpr("string(id) AS key", "id")
-    assert "Broadcast" not in plan_of(balanced_join(large, large.drop("id"), "key", row_id="id", measured_on=facts))
+    assert "Broadcast" not in plan_of(balanced_join(large, {"key": large.drop("id")}, row_id="id", measured_on=facts))
     assert narrowed_to(facts, large, "key") is facts
 
 
 def test_joins_that_keep_the_lookup_side_are_refused(facts, lookup):
     with pytest.raises(ValueError, match="replicated"):
-        balanced_join(facts, lookup, "key", "full", row_id="id")
+        balanced_join(facts, {"key": lookup}, "full", row_id="id")

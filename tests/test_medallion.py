@@ -5,13 +5,16 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import cli
+from ledgerloom.bronze.deliveries import loaded_table
 from ledgerloom.catalogue import QUERIES
 from ledgerloom.definitions import LIBRARY, Definitions
 from ledgerloom.entities import TRANSACTIONS
+from ledgerloom.incremental.batches import control_table
 from ledgerloom.plans.medallion import DELIVERED_TABLES, run_lakehouse
 from ledgerloom.plans.run_log import finishing_runs, run_history, volume_changes
 from ledgerloom.quality.publishing import QualityGateError
-from tests.odd_tables import odd_tables, write_sources
+from ledgerloom.sources.extracts import read_processed_batches
+from tests.odd_tables import HEADER, odd_tables, write_sources
 from tests.support import assert_equals_sql, stopping_before_publishing
 
 
@@ -83,6 +86,26 @@ def test_the_command_line_reruns_a_finished_lakehouse_from_the_start(spark, lake
     assert sum("/gold/" in line for line in output("superseded", lake.root)) == 5
 
 
+def test_the_command_line_audits_and_feeds_a_lakehouse(spark, lake, source_dir, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    definitions = Definitions(LIBRARY)
+    cli.main(["run", source_dir, lake.root])
+
+    cli.main(["audit", lake.root])
+    for audit in ("health_summary", "null_audit", "metric_sanity", "relationship_audit", "reconciliation"):
+        assert_equals_sql(lake.table("audit", f"gold_{audit}").read(), definitions.sql(f"gold_{audit}"), odd_dir)
+
+    control_table(lake).replace(read_processed_batches(spark, odd_dir))
+    cli.main(["merge", odd_dir, lake.root])
+    merged = f"SELECT * EXCLUDE (batch_id) FROM ({definitions.sql('incremental_silver_merge')})"
+    assert_equals_sql(lake.table("silver", "transactions").read(), merged, odd_dir)
+
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "cards.csv").write_text(f"{HEADER}\nT1,,,,,,,9.5,,,\n")
+    cli.main(["ingest", str(tmp_path / "landing"), lake.root])
+    assert [row.amount for row in loaded_table(lake).read().collect()] == [9.5]
+
+
 def test_the_command_line_lists_and_answers_queries(spark, odd_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["list"])

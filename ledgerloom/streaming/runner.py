@@ -14,10 +14,9 @@ from ledgerloom.sources.tables import Lakehouse, Table
 MICRO_BATCH_BYTES = 64 << 30
 
 # No stream here drops late rows, so state is never evicted and has to live on disk, not on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Keeps both sides of a stream-stream join in one store per partition, in place of four.
@@ -62,8 +61,10 @@ def append_all(lake: Lakehouse, routes: list[tuple[Table, DataFrame]], micro_bat
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the `STATE_SETTINGS` that the session leaves open while a starting stream copies them."""
+    """Apply the open `STATE_SETTINGS` while a starting stream copies them, unless a store has been chosen."""
     unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
+    if STATE_STORE not in unset:
+        unset = []
     for setting in unset:
         spark.conf.set(setting, STATE_SETTINGS[setting])
     try:

@@ -13,6 +13,7 @@ from ledgerloom.functions import utc
 from ledgerloom.functions.measures import is_high, percentage, successful_amount
 
 TOP = 20
+# The usual alert severities, gravest first.
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
 

@@ -59,8 +59,8 @@ def _history(arguments: argparse.Namespace) -> None:
 
 def _superseded(arguments: argparse.Namespace) -> None:
     for table in _lakehouse(arguments).tables():
-        for folder in table.superseded_folders():
-            print(folder)
+        for path in table.superseded_paths():
+            print(path)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     history = command("history", _history, "show the stages of past runs, newest first", "lakehouse")
     history.add_argument("--tolerance-pct", type=float, default=50, help="flag larger changes in record counts")
 
-    command("superseded", _superseded, "list the data folders that no table uses any more", "lakehouse")
+    command("superseded", _superseded, "list the paths that no table uses any more", "lakehouse")
 
     query = command("query", _query, "run one job or report on a folder of raw Parquet extracts")
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -129,6 +129,11 @@ def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.change_summary(read_trusted(spark, data_dir, TRANSACTIONS), _pending_changes(spark, data_dir))
 
 
+def batch_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each batch's transactions arrived, which says how long a period must stay open."""
+    return transactions.lateness(read_batches(spark, data_dir))
+
+
 def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly trend before and after the unprocessed batches, showing which months they restate."""
     first_load = read_trusted(spark, data_dir, TRANSACTIONS)

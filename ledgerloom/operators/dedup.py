@@ -1,7 +1,8 @@
-"""Choosing one whole row per key, the same one whatever the order or partitioning of the input."""
+"""Removing repeats, with the same result whatever the order or partitioning of the input."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,17 @@ def keep_best(rows: DataFrame, keys: Sequence[str], ranking: Ranking = ()) -> Da
         .agg(F.expr("min(_candidate) AS _best"))
         .selectExpr(*(column if column in keys else f"_best.{column}" for column in rows.columns))
     )
+
+
+def drop_streamed_repeats(rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
+    """Let each distinct row of a stream through once, remembering its ``identity`` columns or all of it.
+
+    Spark's streaming deduplication has no map-side step, so all copies of a row would meet in one task.
+    They are therefore thinned out first, within each Arrow batch of the task that read them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(identity or rows.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.execution import cached, materialise
-from ledgerloom.operators.joins import balanced_join, plan_salting
+from ledgerloom.operators.joins import Salting, balanced_join, fits_broadcast, plan_salting
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -118,22 +118,25 @@ def _crossing(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that sends scores from ``source`` to ``target`` in proportion to link weight.
 
-    The links are partitioned and sorted once, with those of hubs salted, so only scores are shuffled.
+    Only scores move at each step. If there are too many senders to broadcast, the links are partitioned
+    and sorted by sender once, with those of hubs salted.
     """
     directed = links.selectExpr(f"{source} AS node", f"{target} AS target", "weight")
-    strengths = directed.groupBy("node").agg(F.sum("weight").alias("strength"))
-    shares = balanced_join(directed, {"node": strengths}, row_id="target").select(
+    strengths = materialise(directed.groupBy("node").agg(F.sum("weight").alias("strength")), "strengths")
+    routes = balanced_join(directed, {"node": strengths}, row_id="target").select(
         "node", "target", (F.col("weight") / F.col("strength") * damping).alias("share")
     )
-    [salting] = plan_salting(directed, ["node"], "target")
-    keys = salting.join_keys if salting.salts else ["node"]
-
-    with cached(salting.scatter(shares, "target").repartition(*keys).sortWithinPartitions(*keys)) as routes:
-
-        def send(scores: DataFrame) -> DataFrame:
-            senders = salting.replicate(scores) if salting.salts else scores
-            return routes.join(senders.hint("merge"), keys).selectExpr(
-                "target AS node", "earlier * share AS earlier", "later * share AS later"
-            )
-
+    keys, strategy, hubs = ["node"], "broadcast", Salting("node", {})
+    if not fits_broadcast(strengths):
+        [hubs] = plan_salting(directed, ["node"], "target")
+        keys, strategy = hubs.join_keys if hubs.salts else keys, "merge"
+        routes = hubs.scatter(routes, "target").repartition(*keys).sortWithinPartitions(*keys)
+
+    def send(scores: DataFrame) -> DataFrame:
+        senders = hubs.replicate(scores) if hubs.salts else scores
+        return routes.join(senders.hint(strategy), keys).selectExpr(
+            "target AS node", "earlier * share AS earlier", "later * share AS later"
+        )
+
+    with cached(routes):
         yield send

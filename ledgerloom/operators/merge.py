@@ -1,8 +1,9 @@
 """Merging changed rows into a stored table that has one row per key.
 
-A scan of the key column finds the files that hold an incoming key, and only those are rewritten, so
-purely new keys cost no rewrite. Null is a key like any other, as it is in the silver layer. Every
-merge can be repeated without changing the table again.
+A scan of the key column finds the stored keys that are contested, and only the files that hold them are
+rewritten. New keys therefore cost no rewrite, and as long as the contested ones are few enough for Spark
+to broadcast, the stored rows are not shuffled. Null is a key like any other, as it is in the silver
+layer. Every merge can be repeated without changing the table again.
 """
 
 from collections.abc import Callable, Sequence
@@ -34,15 +35,14 @@ def revise(
     if not table.exists():
         table.replace(resolve(incoming.limit(0)))
         return
-    incoming_keys = incoming.select(*keys)
     stored_keys = table.read().select(*keys, "_metadata.file_name")
-    touched = join_on_keys(stored_keys, incoming_keys, keys, "left_semi").select("file_name").distinct()
+    with cached(join_on_keys(stored_keys, incoming, keys, "left_semi")) as contested:
 
-    def change(affected: DataFrame) -> DataFrame:
-        matches = join_on_keys(affected, incoming_keys, keys, "left_semi")
-        return join_on_keys(affected, incoming_keys, keys, "left_anti").unionByName(resolve(matches))
+        def change(affected: DataFrame) -> DataFrame:
+            matches = join_on_keys(affected, contested, keys, "left_semi")
+            return join_on_keys(affected, contested, keys, "left_anti").unionByName(resolve(matches))
 
-    table.rewrite([row.file_name for row in touched.collect()], change)
+        table.rewrite([row.file_name for row in contested.select("file_name").distinct().collect()], change)
 
 
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
@@ -58,7 +58,8 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
 
     def with_stored_columns(matches: DataFrame) -> DataFrame:
         kept = [column for column in matches.columns if column not in source.columns]
-        return join_on_keys(source, matches.select(*keys, *kept), keys, "left") if kept else source
+        rows = join_on_keys(source, matches.select(*keys, *kept), keys, "left") if kept else source
+        return rows.hint("rebalance")
 
     revise(table, source, keys, with_stored_columns)
 

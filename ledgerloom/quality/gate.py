@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.measures import STATUS_COUNTS
+from ledgerloom.functions.measures import STATUS_COUNTS, percentage
 
 # The critical row rules in order of precedence: each rejection reason with the rows it applies to.
 ROW_RULES = {
@@ -21,12 +21,16 @@ ROW_RULES = {
 CRITICAL_METRICS = (*(reason.lower() for reason in ROW_RULES), "duplicate_transaction_ids")
 
 
+def _rejection_reason() -> Column:
+    return F.coalesce(*(F.when(F.expr(broken), reason) for reason, broken in ROW_RULES.items()))
+
+
 def split_valid(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split standardised transactions into those that pass the row rules and those that do not.
 
     Rejected rows gain their first ``rejection_reason`` and the time they were ``quarantined_at``.
     """
-    reason = F.coalesce(*(F.when(F.expr(broken), name) for name, broken in ROW_RULES.items()))
+    reason = _rejection_reason()
     rejected = transactions.where(reason.isNotNull()).withColumns(
         {"rejection_reason": reason, "quarantined_at": F.current_timestamp()}
     )
@@ -67,3 +71,19 @@ def batch_verdicts(batches: DataFrame, tolerance_pct: float) -> DataFrame:
         .withColumn("change_pct", F.expr("100 * (total_records - previous_records) / previous_records"))
         .withColumn("is_unexpected", F.coalesce(F.abs("change_pct") > tolerance_pct, F.lit(False)))
     )
+
+
+def source_scorecard(transactions: DataFrame) -> DataFrame:
+    """The faults among each source system's standardised rows, the system with most rejections first."""
+    return (
+        transactions.groupBy("source_system")
+        .agg(
+            F.count("*").alias("total_records"),
+            F.expr("count_if(transaction_timestamp IS NULL) AS undated_records"),
+            F.expr("count_if(amount IS NULL) AS null_amounts"),
+            F.expr("count_if(amount < 0) AS negative_amounts"),
+            F.count(_rejection_reason()).alias("rejected_records"),
+        )
+        .withColumn("rejected_pct", percentage("rejected_records", "total_records"))
+        .orderBy(F.desc("rejected_records"), "source_system")
+    )

@@ -96,6 +96,16 @@ def orphan_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.repair_candidates(read_all_trusted(spark, data_dir))
 
 
+def cross_table_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that contradict their account, and the alerts that contradict their transaction."""
+    return integrity.contradictions(snapshot_trusted(spark, data_dir, (ACCOUNTS, TRANSACTIONS, ALERTS)))
+
+
+def source_system_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty rows that each source system delivers, to show which one to fix first."""
+    return gate.source_scorecard(standardise(read_extract(spark, data_dir, TRANSACTIONS), TRANSACTIONS))
+
+
 def transaction_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the silver transactions against the gate's rules; store and return the verdict."""
     return publishing.record_verdict(Lakehouse.fresh(spark), read_trusted(spark, data_dir, TRANSACTIONS))

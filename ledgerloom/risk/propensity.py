@@ -46,7 +46,8 @@ def fit(examples: DataFrame) -> PipelineModel | None:
     Equal examples are first collapsed into one weighted row. The fit is the same, but its many passes
     then run over a table that stops growing with the number of transactions.
     """
-    cells = materialise(examples.groupBy(*FEATURES, "is_alerted").count(), "weighted-examples")
+    columns = [*FEATURES, "is_alerted"]
+    cells = materialise(examples.groupBy(columns).count().sortWithinPartitions(columns), "weighted-examples")
     [(total,)] = cells.agg(F.sum("count")).collect()
     if not total:
         return None

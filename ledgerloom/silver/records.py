@@ -7,13 +7,10 @@ references all stay, for the quality jobs to measure.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.entities import ENTITIES, Entity, EntityTables
-from ledgerloom.execution import estimated_bytes, map_concurrently, materialise
+from ledgerloom.execution import map_concurrently, materialise
 from ledgerloom.operators.dedup import filled_in_order, keep_best, most_complete
 from ledgerloom.sources.extracts import read_extract
 
-# An input between these sizes is worth several cores but is read in too few splits to occupy them.
-FEW_SPLITS_BYTES = range(1 << 20, 16 << 20)
-
 
 def standardise(raw: DataFrame, entity: Entity) -> DataFrame:
     """Apply the entity's cleaning rules. Other columns, such as lineage, pass through."""
@@ -26,13 +23,7 @@ def preference(entity: Entity) -> list[str]:
 
 
 def trusted_records(raw: DataFrame, entity: Entity) -> DataFrame:
-    """One standardised row per key, in a single shuffle.
-
-    That shuffle normally comes last, after each task has reduced its own copies. For an input of a
-    few megabytes, where no key can be too heavy, it comes first, so that cleaning uses all cores.
-    """
-    if estimated_bytes(raw) in FEW_SPLITS_BYTES:
-        raw = raw.repartition(entity.key)
+    """One standardised row per key, in a single shuffle."""
     return keep_best(standardise(raw, entity), [entity.key], preference(entity))
 
 

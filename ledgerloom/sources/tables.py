@@ -70,10 +70,11 @@ class Table:
         folder = self._write(change(affected).to(current.schema))
         self._publish(paths=[*paths.values(), folder])
 
-    def superseded_folders(self) -> list[str]:
-        """The subfolders without a current row, which a retention policy may expire between runs."""
+    def superseded_paths(self) -> list[str]:
+        """The old listings and the subfolders without a current row, which may be expired between runs."""
         in_use = {path.split("/")[0] for path in self._listing().get("paths", [])}
-        return [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in in_use]
+        folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in in_use]
+        return folders + [f"{self._listings}/{name}" for name in files.list_names(self.spark, self._listings)[:-1]]
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{path}" for path in paths))

@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.entities import ALERTS, CUSTOMERS, MERCHANTS, TRANSACTIONS, EntityTables
 from ledgerloom.execution import cached
 from ledgerloom.gold.marts import flagged_alerts
+from ledgerloom.operators.dedup import drop_streamed_repeats
 from ledgerloom.operators.merge import join_on_keys, revise, upsert_best
 from ledgerloom.silver.records import preference, standardise
 from ledgerloom.sources.tables import Lakehouse, Table
@@ -42,7 +43,7 @@ def maintain_queue(
             flagged = flagged_alerts(current, silver[TRANSACTIONS], silver[CUSTOMERS], silver[MERCHANTS])
             with cached(flagged.select(QUEUE_COLUMNS)) as enriched:
                 urgent = enriched.where("is_high_priority = 1 OR involves_high_risk_party = 1")
-                revise(queue_table(lake), enriched, keys, lambda _: urgent)
+                revise(queue_table(lake), enriched, keys, lambda _: urgent.hint("rebalance"))
 
     return start_stream(lake, "maintain_queue", standardise(arrivals, ALERTS), store, every)
 
@@ -67,25 +68,20 @@ def match_transactions(
     alert meets only the transactions of its own period and the one before.
     """
     longest = int(within.total_seconds())
-    period_seconds = max(longest, 1)
-    payments = (
-        standardise(transactions, TRANSACTIONS)
-        .select("transaction_id", "transaction_timestamp")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("period", F.floor(F.unix_seconds("transaction_timestamp") / period_seconds))
-    )
-    own_period = F.floor(F.unix_seconds("alert_timestamp") / period_seconds)
-    signals = (
-        standardise(alerts, ALERTS)
-        .select("alert_id", "transaction_id", "alert_timestamp")
-        .dropna(subset=["transaction_id", "alert_timestamp"])
-        .dropDuplicates()
-        .withColumn("period", F.explode(F.array(own_period - 1, own_period)))
-    )
+    paid = standardise(transactions, TRANSACTIONS).select("transaction_id", "transaction_timestamp").dropna()
+    raised = standardise(alerts, ALERTS).select("alert_id", "transaction_id", "alert_timestamp")
+    raised = raised.dropna(subset=["transaction_id", "alert_timestamp"])
+
+    def period(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / max(longest, 1))
+
+    periods_before_alert = F.array(period("alert_timestamp") - 1, period("alert_timestamp"))
+    payments = drop_streamed_repeats(paid).withColumn("period", period("transaction_timestamp"))
     lag = F.unix_seconds("alert_timestamp") - F.unix_seconds("transaction_timestamp")
     matches = (
-        signals.join(payments, ["transaction_id", "period"])
+        drop_streamed_repeats(raised)
+        .withColumn("period", F.explode(periods_before_alert))
+        .join(payments, ["transaction_id", "period"])
         .where(lag.between(0, longest))
         .select("alert_id", "transaction_id", "alert_timestamp", "transaction_timestamp", lag.alias("lag_seconds"))
     )

@@ -1,5 +1,6 @@
 """What all streams share: reading arriving files, checkpoints and triggers."""
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     # Keeps both sides of a stream-stream join in one store per partition, in place of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+_STARTING = threading.Lock()
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -50,7 +52,7 @@ def start_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(store).outputMode(output_mode).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
+    with _STARTING, _state_on_disk(rows.sparkSession):
         return writer.start(checkpointLocation=f"{lake.root}/_checkpoints/{name}")
 
 

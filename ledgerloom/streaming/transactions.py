@@ -1,6 +1,6 @@
 """Transaction streams. Their tables end up the same however the input is ordered, cut or restarted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +9,7 @@ from ledgerloom.entities import TRANSACTIONS
 from ledgerloom.execution import cached
 from ledgerloom.functions import utc
 from ledgerloom.functions.measures import or_zero, successful_amount
+from ledgerloom.operators.dedup import drop_streamed_repeats
 from ledgerloom.operators.merge import upsert, upsert_best
 from ledgerloom.quality.gate import split_valid
 from ledgerloom.silver.records import preference, standardise
@@ -90,19 +91,15 @@ def maintain_daily_totals(lake: Lakehouse, arrivals: DataFrame, every: str | Non
     A row that is delivered again counts once. Only its digest is kept to recognise it by.
     """
     keys = ["transaction_date", "channel"]
-    values = (
-        F.unix_micros(column) if column == "transaction_timestamp" else column for column in TRANSACTIONS.columns
+    rows = standardise(arrivals, TRANSACTIONS).select(
+        _row_digest().alias("digest"),
+        utc.day("transaction_timestamp").alias("transaction_date"),
+        "channel",
+        "status",
+        "amount",
     )
     totals = (
-        standardise(arrivals, TRANSACTIONS)
-        .select(
-            F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("digest"),
-            utc.day("transaction_timestamp").alias("transaction_date"),
-            "channel",
-            "status",
-            "amount",
-        )
-        .dropDuplicates(["digest"])
+        drop_streamed_repeats(rows, ["digest"])
         .groupBy(keys)
         .agg(
             F.count("*").alias("transaction_count"),
@@ -116,3 +113,9 @@ def maintain_daily_totals(lake: Lakehouse, arrivals: DataFrame, every: str | Non
             upsert(daily_totals_table(lake), changed, keys)
 
     return start_stream(lake, "maintain_daily_totals", totals, store, every, output_mode="update")
+
+
+def _row_digest() -> Column:
+    """SHA-256 of a standardised transaction, with its time as a number so that no time zone enters."""
+    values = (F.unix_micros(name) if name == "transaction_timestamp" else name for name in TRANSACTIONS.columns)
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

@@ -50,7 +50,8 @@ def assert_equals_sql(result, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert set(result.columns) - set(columns) <= {"ingestion_timestamp", "check_timestamp", "quarantined_at"}
     actual, expected = bag(result.select(columns)), bag(expected)
-    assert actual == expected, f"missing {list(expected - actual)[:3]}, extra {list(actual - expected)[:3]}"
+    missing, extra = list(expected - actual), list(actual - expected)
+    assert actual == expected, f"In {data_dir}, rows such as {missing[:3]} are missing and {extra[:3]} are extra"
 
 
 def plan_of(rows) -> str:

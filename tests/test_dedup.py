@@ -46,12 +46,3 @@ def test_copies_are_reduced_before_the_only_shuffle(spark, odd_dir):
     above, below = plan_of(records.read_trusted(spark, odd_dir, TRANSACTIONS)).split("Exchange")
     assert "partial_min" in below
     assert "partial_min" not in above
-
-
-def test_an_input_of_few_splits_is_shuffled_first_with_the_same_result(spark, odd_dir, monkeypatch):
-    expected = bag(records.read_trusted(spark, odd_dir, TRANSACTIONS))
-    monkeypatch.setattr(records, "FEW_SPLITS_BYTES", range(1 << 30))
-    spread = records.read_trusted(spark, odd_dir, TRANSACTIONS)
-    above, _ = plan_of(spread).split("Exchange")
-    assert "upper" in above
-    assert bag(spread) == expected

@@ -61,22 +61,23 @@ def _brute_force_pagerank(links, bases, iterations, damping):
     return scores
 
 
-@pytest.mark.parametrize("iterations", [1, 2, 7])
-def test_pagerank_equals_brute_force_with_hubs_and_ids_on_both_sides(spark, iterations):
+@pytest.mark.parametrize(("iterations", "broadcast_limit"), [(1, "10MB"), (2, "10MB"), (7, "10MB"), (7, "-1")])
+def test_pagerank_equals_brute_force_with_hubs_and_ids_on_both_sides(spark, iterations, broadcast_limit):
     chance = random.Random(13)
     pairs = {(f"n{chance.randrange(300)}", f"n{chance.randrange(300)}") for _ in range(500)}
     pairs |= {("hub", f"n{n}") for n in range(2000)} | {(f"n{n}", "hub") for n in range(2000)} | {("far", "away")}
     links = [(*pair, chance.randint(1, 9)) for pair in sorted(pairs)]
     bases = {left: 0.5 if left in ("n1", "n2") else 0.0 for left, _ in pairs}
 
-    sides = bipartite_pagerank(
-        spark.createDataFrame(links, "payer string, payee string, weight long"),
-        "payer",
-        "payee",
-        spark.createDataFrame(list(bases.items()), "node string, base double"),
-        iterations,
-        0.85,
-    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        sides = bipartite_pagerank(
+            spark.createDataFrame(links, "payer string, payee string, weight long"),
+            "payer",
+            "payee",
+            spark.createDataFrame(list(bases.items()), "node string, base double"),
+            iterations,
+            0.85,
+        )
     scores = {(name, row.node): row.score for name, side in zip(("left", "right"), sides) for row in side.collect()}
     assert scores == pytest.approx(_brute_force_pagerank(links, bases, iterations, 0.85), abs=1e-14)
     assert sum(scores.values()) == pytest.approx(1)

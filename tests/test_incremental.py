@@ -47,7 +47,8 @@ def test_a_batch_id_is_registered_once(spark, lake, odd_dir):
 
 
 @pytest.mark.parametrize(
-    "stop_at", ["quarantine/batch_transactions", "gold/customer_360", "silver/transactions", "control/processed_batches"]
+    "stop_at",
+    ["quarantine/batch_transactions", "gold/customer_360", "silver/transactions", "control/processed_batches"],
 )
 def test_a_stopped_merge_ends_like_a_rebuild(spark, lake, odd_dir, delivered, stop_at):
     silver = read_all_trusted(spark, odd_dir, CUSTOMER_360.inputs)

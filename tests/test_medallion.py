@@ -83,7 +83,7 @@ def test_the_command_line_reruns_a_finished_lakehouse_from_the_start(spark, lake
 
     assert sorted(output("run", source_dir, lake.root)) == sorted(output("run", source_dir, lake.root))
     assert sum("SUCCEEDED" in line for line in output("history", lake.root)) == 10
-    assert sum("/gold/" in line for line in output("superseded", lake.root)) == 5
+    assert sum("/gold/" in line and "/data-" in line for line in output("superseded", lake.root)) == 5
 
 
 def test_the_command_line_audits_and_feeds_a_lakehouse(spark, lake, source_dir, odd_dir, tmp_path, monkeypatch):

@@ -23,7 +23,8 @@ DECEMBER = date(2024, 12, 1), date(2024, 12, 31)
 
 def _area_under_curve(labels, scores) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / (positives * (len(labels) - positives))
+    ordered_pairs = scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2
+    return ordered_pairs / (positives * (len(labels) - positives))
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
@@ -60,7 +61,8 @@ def test_later_alerts_do_not_move_scores_and_the_saved_model_repeats_them(spark,
 
 def test_alert_scores_without_history_or_without_alerts(spark, odd_dir, empty_dir, tmp_path):
     assert alert_propensity_model(spark, empty_dir).isEmpty()
-    assert bag(alert_propensity_model(spark, odd_dir, cutoff=utc(1800, 1, 1)).select("score").distinct()) == bag([(0.5,)])
+    uninformed = alert_propensity_model(spark, odd_dir, cutoff=utc(1800, 1, 1))
+    assert bag(uninformed.select("score").distinct()) == bag([(0.5,)])
     transactions = TRANSACTION_ANALYTICS.from_silver(read_all_trusted(spark, odd_dir))
     no_alerts = read_trusted(spark, empty_dir, ALERTS)
     scored = propensity.train_and_score(transactions, no_alerts, TRAINING_CUTOFF, str(tmp_path / "model"))

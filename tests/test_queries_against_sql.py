@@ -4,6 +4,7 @@ import pytest
 
 from ledgerloom.catalogue import QUERIES
 from ledgerloom.definitions import LIBRARY, Definitions
+from ledgerloom.execution import map_concurrently
 from tests.support import assert_equals_sql
 
 DEFINITIONS = Definitions(LIBRARY)
@@ -22,11 +23,12 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_equals_sql(QUERIES[name](spark, data_dir), DEFINITIONS.sql(name), data_dir)
+def test_query_equals_its_definition(spark, sample_dir, odd_dir, empty_dir, name):
+    def compare(data_dir):
+        assert_equals_sql(QUERIES[name](spark, data_dir), DEFINITIONS.sql(name), data_dir)
+
+    map_concurrently(spark, compare, [sample_dir, odd_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -68,13 +68,12 @@ def test_a_repeated_micro_batch_is_stored_once_even_after_compaction(spark, tabl
         table.append_once(spark.range(1), micro_batch=0)
 
 
-def test_only_folders_without_current_rows_are_superseded(spark, lake, table):
+def test_everything_but_the_current_folders_and_listing_is_superseded(spark, lake, table):
     [first] = Path(table.path).glob("data-*")
-    table.append(spark.range(1))
-    assert table.superseded_folders() == []
-    table.replace(spark.range(1))
-    assert len(table.superseded_folders()) == 2
-    assert str(first) in table.superseded_folders()
+    table.replace(spark.range(5, 6))
+    table.append(spark.range(6, 7))
+    *old_listings, _ = sorted(Path(table.path).glob("_listings/*.json"))
+    assert list(map(Path, table.superseded_paths())) == [first, *old_listings]
     assert [found.path for found in lake.tables()] == [table.path]
 
 

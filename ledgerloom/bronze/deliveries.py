@@ -17,17 +17,17 @@ def malformed_table(lake: Lakehouse) -> Table:
     return lake.table("quarantine", "malformed_lines")
 
 
-def route_lines(lake: Lakehouse, lines: DataFrame) -> list[tuple[Table, DataFrame]]:
+def route_lines(lake: Lakehouse, lines: DataFrame) -> dict[Table, DataFrame]:
     """Pair the loadable and the malformed among numbered ``lines`` with the table that each belongs in."""
     rows, rejected = parse_lines(lines)
-    return [
-        (loaded_table(lake), rows.withColumn("ingestion_timestamp", F.current_timestamp())),
-        (malformed_table(lake), rejected),
-    ]
+    return {
+        loaded_table(lake): rows.withColumn("ingestion_timestamp", F.current_timestamp()),
+        malformed_table(lake): rejected,
+    }
 
 
 def load_files(lake: Lakehouse, folder: str) -> None:
     """Replace both tables by the content of all CSV files under ``folder``."""
     with numbered(scan_files(lake.spark.read, folder)) as lines:
-        for table, rows in route_lines(lake, lines):
+        for table, rows in route_lines(lake, lines).items():
             table.replace(rows)

@@ -59,6 +59,7 @@ def match_transactions(
     transactions: DataFrame,
     within: timedelta = timedelta(days=7),
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Join two raw streams, storing each alert that follows its transaction ``within`` the given time.
 
@@ -85,4 +86,5 @@ def match_transactions(
         .where(lag.between(0, longest))
         .select("alert_id", "transaction_id", "alert_timestamp", "transaction_timestamp", lag.alias("lag_seconds"))
     )
-    return start_stream(lake, "match_transactions", matches, matches_table(lake).append_once, every)
+    store = matches_table(lake).append_once
+    return start_stream(lake, "match_transactions", matches, store, every, state_partitions=state_partitions)

@@ -1,7 +1,7 @@
 """What all streams share: reading arriving files, checkpoints and triggers."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,35 +42,46 @@ def start_stream(
     rows: DataFrame,
     store: Callable[[DataFrame, int], None],
     every: str | None,
+    *,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start handing each micro-batch of ``rows`` and its number to ``store``.
 
-    With ``every``, such as "1 minute", the stream runs until it is stopped. Without, it ends once it has
-    caught up. Progress is kept in the lakehouse under ``name``, so the next start resumes from there;
-    the last micro-batch may then be handed over again.
+    Progress is kept in the lakehouse under ``name``, so the next start resumes from there. The last
+    micro-batch may then be handed over again.
+
+    Args:
+        every: an interval, such as "1 minute", at which the stream runs until it is stopped. Without one,
+            it ends once it has caught up.
+        state_partitions: how many tasks share the stream's state, by default as many as the session has
+            shuffle partitions. The first start fixes this for good.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(store).outputMode(output_mode).trigger(**trigger)
-    with _STARTING, _state_on_disk(rows.sparkSession):
+    with _STARTING, _state_settings(rows.sparkSession, state_partitions):
         return writer.start(checkpointLocation=f"{lake.root}/_checkpoints/{name}")
 
 
-def append_all(lake: Lakehouse, routes: list[tuple[Table, DataFrame]], micro_batch: int) -> None:
+def append_all(lake: Lakehouse, routes: Mapping[Table, DataFrame], micro_batch: int) -> None:
     """Append the parts of one micro-batch to their tables, each exactly once."""
-    map_concurrently(lake.spark, lambda route: route[0].append_once(route[1], micro_batch), routes)
+    map_concurrently(lake.spark, lambda table: table.append_once(routes[table], micro_batch), routes)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the open `STATE_SETTINGS` while a starting stream copies them, unless a store has been chosen."""
-    unset = [setting for setting in STATE_SETTINGS if spark.conf.get(setting, None) is None]
-    if STATE_STORE not in unset:
-        unset = []
-    for setting in unset:
-        spark.conf.set(setting, STATE_SETTINGS[setting])
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Lend the session its state settings while a starting stream copies them. A chosen store is respected."""
+    chosen = spark.conf.getAll
+    lent = {} if STATE_STORE in chosen else {name: chosen.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if partitions:
+        lent["spark.sql.shuffle.partitions"] = str(partitions)
+    for name, value in lent.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for setting in unset:
-            spark.conf.unset(setting)
+        for name in lent:
+            if name in chosen:
+                spark.conf.set(name, chosen[name])
+            else:
+                spark.conf.unset(name)

@@ -51,7 +51,7 @@ def gate_transactions(lake: Lakehouse, arrivals: DataFrame, every: str | None =
     """Standardise raw ``arrivals`` and append each to the passed table or, with a reason, to the quarantine."""
 
     def store(transactions: DataFrame, micro_batch: int) -> None:
-        append_all(lake, list(zip(_gate_tables(lake), split_valid(transactions))), micro_batch)
+        append_all(lake, dict(zip(_gate_tables(lake), split_valid(transactions))), micro_batch)
 
     return start_stream(lake, "gate_transactions", standardise(arrivals, TRANSACTIONS), store, every)
 
@@ -85,7 +85,9 @@ def daily_totals_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "daily_channel_totals")
 
 
-def maintain_daily_totals(lake: Lakehouse, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_daily_totals(
+    lake: Lakehouse, arrivals: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the daily totals of raw ``arrivals``, counting late rows on the day they happened.
 
     A row that is delivered again counts once. Only its digest is kept to recognise it by.
@@ -112,7 +114,9 @@ def maintain_daily_totals(lake: Lakehouse, arrivals: DataFrame, every: str | Non
         with cached(changed):
             upsert(daily_totals_table(lake), changed, keys)
 
-    return start_stream(lake, "maintain_daily_totals", totals, store, every, output_mode="update")
+    return start_stream(
+        lake, "maintain_daily_totals", totals, store, every, output_mode="update", state_partitions=state_partitions
+    )
 
 
 def _row_digest() -> Column:

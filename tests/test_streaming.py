@@ -21,11 +21,12 @@ from ledgerloom.silver.records import read_all_trusted, read_trusted, standardis
 from ledgerloom.sources.delivery_lines import parse_lines
 from ledgerloom.sources.extracts import read_batches, read_extract, read_file_lines
 from ledgerloom.streaming import alerts, customers, transactions
-from ledgerloom.streaming.runner import STATE_SETTINGS, arriving_rows
+from ledgerloom.streaming.runner import STATE_SETTINGS, STATE_STORE, arriving_rows
 from tests.odd_tables import SCHEMAS, odd_tables
 from tests.support import bag, stopping_before_publishing
 
 WAVES = 3
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 class Feed:
@@ -136,10 +137,14 @@ def test_a_running_stream_takes_a_downgraded_alert_off_the_queue_for_good(spark,
     assert sizes == [1, 0, 0]
 
 
-def test_alerts_meet_their_transactions_whichever_comes_first(spark, lake, odd_dir, tmp_path):
+@pytest.mark.parametrize("chosen_store", [None, HEAP_STORE])
+def test_alerts_meet_their_transactions_whichever_comes_first(spark, lake, odd_dir, tmp_path, chosen_store):
+    if chosen_store:
+        spark = spark.newSession()
+        spark.conf.set(STATE_STORE, chosen_store)
     raised, paid = (Feed(spark, tmp_path, entity.extract) for entity in (ALERTS, TRANSACTIONS))
     play(
-        lambda: alerts.match_transactions(lake, raised.stream, paid.stream),
+        lambda: alerts.match_transactions(lake, raised.stream, paid.stream, state_partitions=3),
         raised.deliver,
         paid.deliver,
         crash_at="gold/alert_matches",
@@ -159,3 +164,4 @@ def test_alerts_meet_their_transactions_whichever_comes_first(spark, lake, odd_d
     ]
     assert expected
     assert bag(alerts.matches_table(lake).read()) == bag(expected)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

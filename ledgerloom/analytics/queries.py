@@ -15,6 +15,7 @@ from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS
 from ledgerloom.execution import map_concurrently
 from ledgerloom.gold import marts
 from ledgerloom.gold.layer import read_gold, store_mart
+from ledgerloom.quality.profiles import row_counts
 from ledgerloom.silver.records import read_trusted, snapshot_trusted
 from ledgerloom.sources.extracts import read_extract, read_extracts
 from ledgerloom.sources.tables import Lakehouse
@@ -49,7 +50,7 @@ def analytics_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = snapshot_trusted(spark, data_dir)
     map_concurrently(spark, lambda mart: store_mart(lake, mart, silver), REPORTED_MARTS)
     build_analytics_layer(lake, read_gold(lake, REPORTED_MARTS))
-    return lake.row_counts({"analytics": REPORTS}).drop("layer")
+    return row_counts(lake, {"analytics": REPORTS}).drop("layer")
 
 
 def transaction_status_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from ledgerloom.execution import cached, materialise
 from ledgerloom.operators.joins import Salting, balanced_join, fits_broadcast, plan_salting
 
+ENDS = ("node", "neighbour")
 STEPS_PER_CHECKPOINT = 5
+# Scores are sent anew at every step, so broadcasting them pays only while they are few.
+MAX_BROADCAST_SCORES = 200_000
 
 
 def connected_components(links: DataFrame, edges_per_chunk: int = 1_000_000) -> DataFrame:
     """Label each ``node`` of the undirected ``links`` (``node``, ``neighbour``) with its ``component``.
 
-    The label is an arbitrary member of the component. Links from a node to itself are ignored.
+    Nodes are text. The label is an arbitrary member of the component. Links from a node to itself are ignored.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Each task works out what its own chunk of edges connects, and every node merges into
@@ -50,33 +53,35 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 
 def _choose_representatives(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    # The helpers are nested so that they travel with the task and executors need not import this package.
-    def roots_within(chunk: pd.DataFrame) -> pd.DataFrame:
-        hashes = pd.Series(np.r_[chunk["node_hash"], chunk["neighbour_hash"]], np.r_[chunk["node"], chunk["neighbour"]])
-        nodes = hashes[~hashes.index.duplicated()].sort_values().index
-        ends = np.array([nodes.get_indexer(chunk["node"]), nodes.get_indexer(chunk["neighbour"])])
-        root = np.arange(len(nodes))
+    """The helpers are nested so that they travel with the task and executors need not import this package."""
+
+    def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+        """Hook the higher root of each edge onto the lower one and shorten the paths, until none differ."""
+        root = np.arange(nodes)
         while (root[ends[0]] != root[ends[1]]).any():
             np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
-        return pd.DataFrame({"node": nodes, "root": nodes[root]})
+        return root
 
     def local_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for first in batches:
-            more = islice(batches, max(edges_per_chunk // len(first) - 1, 0))
-            yield roots_within(pd.concat([first, *more]))
+            chunk = pd.concat([first, *islice(batches, max(edges_per_chunk // len(first) - 1, 0))])
+            hashes = pd.concat(chunk.set_index(end)[f"{end}_hash"] for end in ENDS)
+            by_hash = hashes[~hashes.index.duplicated()].sort_values().index
+            ends = np.array([by_hash.get_indexer(chunk[end]) for end in ENDS])
+            yield pd.DataFrame({"node": by_hash, "root": by_hash[lowest_connected(ends, len(by_hash))]})
 
-    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in ENDS})
     offers = hashed.mapInPandas(local_roots, "node string, root string")
     lowest = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("component")
     return materialise(offers.groupBy("node").agg(lowest), "merges")
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    ends = {"node": merge.toDF("node", "one_end"), "neighbour": merge.toDF("neighbour", "other_end")}
-    both = balanced_join(edges, ends, row_id=F.struct(*ends))
-    return both.selectExpr("one_end AS node", "other_end AS neighbour")
+    lookups = {end: merge.toDF(end, f"merged_{end}") for end in ENDS}
+    merged = balanced_join(edges, lookups, row_id=F.struct(*ENDS))
+    return merged.selectExpr(*(f"merged_{end} AS {end}" for end in ENDS))
 
 
 def bipartite_pagerank(
@@ -126,11 +131,17 @@ def _crossing(
     routes = balanced_join(directed, {"node": strengths}, row_id="target").select(
         "node", "target", (F.col("weight") / F.col("strength") * damping).alias("share")
     )
-    keys, strategy, hubs = ["node"], "broadcast", Salting("node", {})
-    if not fits_broadcast(strengths):
-        [hubs] = plan_salting(directed, ["node"], "target")
-        keys, strategy = hubs.join_keys if hubs.salts else keys, "merge"
-        routes = hubs.scatter(routes, "target").repartition(*keys).sortWithinPartitions(*keys)
+    hubs = Salting("node", {})
+    keys = ["node"]
+    if fits_broadcast(strengths) and strengths.count() <= MAX_BROADCAST_SCORES:
+        strategy = "broadcast"
+    else:
+        strategy = "merge"
+        [hubs] = plan_salting(directed, keys, "target")
+        if hubs.salts:
+            keys = hubs.join_keys
+            routes = hubs.scatter(routes, "target")
+        routes = routes.repartition(*keys).sortWithinPartitions(*keys)
 
     def send(scores: DataFrame) -> DataFrame:
         senders = hubs.replicate(scores) if hubs.salts else scores

@@ -12,6 +12,7 @@ SAMPLE_FRACTION = 0.01
 MAX_HOT_KEYS = 256
 # Salts land in partitions at random, so it takes many small ones to fill them evenly.
 SALTS_PER_PARTITION = 32
+MAX_SALTS_PER_KEY = 100_000
 _SALT = "_salt"
 
 
@@ -76,7 +77,7 @@ def plan_salting(rows: DataFrame, keys: Sequence[str], row_id: Column | str) ->
     for key, value, count in heaviest:
         partitions_filled = partitions * count / sampled
         if value is not None and partitions_filled > 0.5:
-            salts[key][value] = round(partitions_filled * SALTS_PER_PARTITION)
+            salts[key][value] = min(round(partitions_filled * SALTS_PER_PARTITION), MAX_SALTS_PER_KEY)
     return [Salting(key, salts[key]) for key in keys]
 
 

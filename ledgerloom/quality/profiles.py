@@ -1,17 +1,19 @@
-"""Profiles of what the tables hold: missing values, categories, amounts and dates.
+"""Profiles of what the tables hold: rows, missing values, categories, amounts and dates.
 
 Each reads a table once, however many of its columns are profiled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity, EntityTables
+from ledgerloom.execution import map_concurrently
 from ledgerloom.functions.cleaning import money
-from ledgerloom.operators.frames import side_by_side, union_labelled
+from ledgerloom.operators.frames import from_values, side_by_side, union_all, union_labelled
+from ledgerloom.sources.tables import Lakehouse
 
 # Beside its key, the column without which a record is of least use to the business.
 BUSINESS_COLUMNS = {
@@ -38,6 +40,20 @@ CLEAN_CATEGORIES = {
 }
 
 
+def row_counts(lake: Lakehouse, names: Mapping[str, Iterable[str]]) -> DataFrame:
+    """``layer, table_name, row_count`` for the stored tables named per layer, all counted in one job."""
+    tables = [(layer, name) for layer in names for name in names[layer]]
+    stored = map_concurrently(lake.spark, lambda table: lake.table(*table).read(), tables)
+    places = union_all(rows.selectExpr(f"{place} AS place") for place, rows in enumerate(stored))
+    counts = places.groupBy("place").count()
+    labels = from_values(
+        lake.spark,
+        [(place, *table) for place, table in enumerate(tables)],
+        "place int, layer string, table_name string",
+    )
+    return labels.join(counts, "place", "left").selectExpr("layer", "table_name", "coalesce(count, 0) AS row_count")
+
+
 def load_profile(raw: EntityTables) -> DataFrame:
     """Per table: its rows, those without a key, and those without its main business value."""
     profiles = {}

@@ -8,14 +8,13 @@ Each table expects one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.execution import map_concurrently, work_folder
-from ledgerloom.operators.frames import from_values, union_all
+from ledgerloom.execution import work_folder
 from ledgerloom.sources import files
 
 
@@ -135,17 +134,3 @@ class Lakehouse:
             for layer in self.LAYERS
             for name in files.list_names(self.spark, f"{self.root}/{layer}")
         ]
-
-    def row_counts(self, names: Mapping[str, Iterable[str]]) -> DataFrame:
-        """``layer, table_name, row_count`` for the stored tables named per layer, counted in one job."""
-        tables = [(layer, name) for layer in names for name in names[layer]]
-        stored = map_concurrently(self.spark, lambda table: self.table(*table).read(), tables)
-        ones = (rows.selectExpr(f"{place} AS place") for place, rows in enumerate(stored))
-        labels = from_values(
-            self.spark,
-            [(place, *table) for place, table in enumerate(tables)],
-            "place int, layer string, table_name string",
-        )
-        return labels.join(union_all(ones).groupBy("place").count(), "place", "left").selectExpr(
-            "layer", "table_name", "coalesce(count, 0) AS row_count"
-        )

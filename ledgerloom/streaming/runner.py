@@ -13,6 +13,8 @@ from ledgerloom.sources.tables import Lakehouse, Table
 
 # A backlog is worked off in micro-batches of about this size, each committed on its own.
 MICRO_BATCH_BYTES = 64 << 30
+# By default Spark skips a file that arrives with a time stamp a week older than the newest one.
+MAX_FILE_AGE = "36500d"
 
 # No stream here drops late rows, so state is never evicted and has to live on disk, not on the heap.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -28,7 +30,9 @@ _STARTING = threading.Lock()
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for files that keep arriving in a folder or its subfolders."""
-    return spark.readStream.options(maxBytesPerTrigger=MICRO_BATCH_BYTES, recursiveFileLookup=True)
+    return spark.readStream.options(
+        maxBytesPerTrigger=MICRO_BATCH_BYTES, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True
+    )
 
 
 def arriving_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streams end with the tables that batch processing gives, although they are cut, stopped and crashed."""
 
+import os
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import product
 
 import pyarrow as pa
@@ -16,12 +17,13 @@ from ledgerloom.entities import ALERTS, CUSTOMERS, TRANSACTIONS
 from ledgerloom.functions import utc
 from ledgerloom.gold.layer import AML_RISK
 from ledgerloom.incremental.queries import customer_upsert, latest_customer_updates
+from ledgerloom.operators.dedup import drop_streamed_repeats
 from ledgerloom.quality.gate import split_valid
 from ledgerloom.silver.records import read_all_trusted, read_trusted, standardise
 from ledgerloom.sources.delivery_lines import parse_lines
 from ledgerloom.sources.extracts import read_batches, read_extract, read_file_lines
 from ledgerloom.streaming import alerts, customers, transactions
-from ledgerloom.streaming.runner import STATE_SETTINGS, STATE_STORE, arriving_rows
+from ledgerloom.streaming.runner import STATE_SETTINGS, STATE_STORE, arriving_rows, start_stream
 from tests.odd_tables import SCHEMAS, odd_tables
 from tests.support import bag, stopping_before_publishing
 
@@ -63,6 +65,8 @@ def test_each_delivered_line_is_stored_once(spark, lake, odd_dir, tmp_path):
         name = sorted({line["file_name"] for line in lines})[wave]
         text = "".join(line["line_text"] + "\n" for line in lines if line["file_name"] == name)
         (landing / name).write_text(text, encoding="utf-8")
+        months_older_each_wave = (datetime.now() - timedelta(90 * wave)).timestamp()
+        os.utime(landing / name, (months_older_each_wave, months_older_each_wave))
 
     play(lambda: transactions.ingest_files(lake, str(landing)), deliver, crash_at="quarantine/malformed_lines")
 
@@ -165,3 +169,15 @@ def test_alerts_meet_their_transactions_whichever_comes_first(spark, lake, odd_d
     assert expected
     assert bag(alerts.matches_table(lake).read()) == bag(expected)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_copies_of_one_row_are_thinned_out_before_they_reach_the_state(spark, lake, tmp_path):
+    rows = spark.range(90_000).selectExpr("IF(id % 3000 = 0, id, NULL) AS id")
+    rows.write.parquet(str(tmp_path / "copies"))
+    table = lake.table("silver", "distinct")
+    distinct = drop_streamed_repeats(arriving_rows(spark, str(tmp_path / "copies"), rows.schema))
+    stream = start_stream(lake, "distinct", distinct, table.append_once, every=None)
+    stream.awaitTermination()
+
+    assert bag(table.read()) == bag(rows.distinct())
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100

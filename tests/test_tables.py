@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from ledgerloom.operators.keys import DuplicateKeyError, replace_if_unique
+from ledgerloom.quality.profiles import row_counts
 from ledgerloom.sources import files
 from tests.support import bag, stopping_before_publishing
 
@@ -79,7 +80,7 @@ def test_everything_but_the_current_folders_and_listing_is_superseded(spark, lak
 
 def test_row_counts_include_empty_tables(spark, lake, table):
     lake.table("gold", "nothing").replace(spark.range(0))
-    counts = lake.row_counts({"silver": ["numbers"], "gold": ["nothing"]})
+    counts = row_counts(lake, {"silver": ["numbers"], "gold": ["nothing"]})
     assert bag(counts) == bag([("silver", "numbers", 3), ("gold", "nothing", 0)])
 
 

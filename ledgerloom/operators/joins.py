@@ -31,7 +31,7 @@ class Salting:
     """
 
     key: str
-    salts: Mapping[str, int]
+    salts: Mapping[str | int, int]
 
     @property
     def join_keys(self) -> list[str]:

@@ -94,8 +94,11 @@ def as_of_join(events: DataFrame, history: DataFrame, key: str, time: str, *, ro
     timeline = _in_slices(merged.withColumn("_is_event", F.isnull("_version")), [key, time, "_is_event", row_id])
 
     before = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    first_keys = timeline.groupBy(_SLICE).agg(F.min(key).alias(key))
     handovers = (
-        timeline.groupBy(key, _SLICE)
+        timeline.where("NOT _is_event")
+        .unionByName(first_keys, allowMissingColumns=True)
+        .groupBy(key, _SLICE)
         .agg(F.max("_version").alias("_last"))
         .select(key, _SLICE, F.last("_last", ignorenulls=True).over(before).alias("_inherited"))
         .where("_inherited IS NOT NULL")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.execution import materialise
 from ledgerloom.functions.measures import is_high, or_zero
+from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.frames import union_labelled
-from ledgerloom.operators.graph import bipartite_pagerank, connected_components
 from ledgerloom.operators.joins import balanced_join
+from ledgerloom.operators.pagerank import bipartite_pagerank
 
 
 def account_sharing_links(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerloom.operators.graph import bipartite_pagerank, connected_components
+from ledgerloom.operators.components import connected_components
+from ledgerloom.operators.pagerank import bipartite_pagerank
 from tests.support import settings
 
 _chance = random.Random(11)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.execution import map_concurrently
 from ledgerloom.sources.tables import Lakehouse, Table
 
-# A backlog is worked off in micro-batches of about this size, each committed on its own.
+# By default a backlog is worked off in micro-batches of about this size, each committed on its own.
 MICRO_BATCH_BYTES = 64 << 30
 # By default Spark skips a file that arrives with a time stamp a week older than the newest one.
 MAX_FILE_AGE = "36500d"
@@ -28,16 +28,21 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, batch_bytes: int | None = MICRO_BATCH_BYTES) -> DataStreamReader:
     """A reader for files that keep arriving in a folder or its subfolders."""
-    return spark.readStream.options(
-        maxBytesPerTrigger=MICRO_BATCH_BYTES, maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True
-    )
+    reader = spark.readStream.options(maxFileAge=MAX_FILE_AGE, recursiveFileLookup=True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The stream of rows in the Parquet files that arrive under ``folder``."""
-    return file_stream(spark).schema(schema).parquet(folder)
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = MICRO_BATCH_BYTES
+) -> DataFrame:
+    """The stream of rows in the Parquet files that arrive under ``folder``.
+
+    For a stream that merges into a large table, pass ``batch_bytes=None``. Each micro-batch then takes all
+    that has arrived, so a backlog costs one rewrite of the table's files and not one per portion.
+    """
+    return file_stream(spark, batch_bytes).schema(schema).parquet(folder)
 
 
 def start_stream(

@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from ledgerloom.catalogue import QUERIES
 from ledgerloom.gold.audits import store_audits
 from ledgerloom.gold.layer import read_gold
@@ -63,12 +65,19 @@ def _superseded(arguments: argparse.Namespace) -> None:
             print(path)
 
 
+def _show(arguments: argparse.Namespace) -> None:
+    _present(_lakehouse(arguments).table(arguments.layer, arguments.table).read(), arguments.output)
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](build_session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _present(QUERIES[arguments.name](build_session(), arguments.data_dir), arguments.output)
+
+
+def _present(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        result.show(SHOWN_ROWS, truncate=40)
+        rows.show(SHOWN_ROWS, truncate=40)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -104,10 +113,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("superseded", _superseded, "list the paths that no table uses any more", "lakehouse")
 
+    show = command("show", _show, "show or export a stored table", "lakehouse", "layer", "table")
     query = command("query", _query, "run one job or report on a folder of raw Parquet extracts")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
+    for subparser in (show, query):
+        subparser.add_argument("--output", help="write all rows to this new Parquet folder")
 
     command("list", _list, "describe the queries")
     return parser

@@ -1,7 +1,7 @@
 """Incremental jobs run on a folder of raw extracts.
 
-Each job first stores its starting tables in a fresh lakehouse. Jobs that are safe to repeat run twice,
-so that their result also shows that the second run changed nothing.
+Each job first stores its starting tables in a fresh lakehouse. Loads and merges run twice, so that their
+result also shows that the second run changed nothing.
 """
 
 from contextlib import suppress
@@ -115,7 +115,8 @@ def incremental_customer_360_refresh(spark: SparkSession, data_dir: str) -> Data
     store_mart(lake, CUSTOMER_360, {**silver, TRANSACTIONS: _store_first_load(lake, data_dir)})
     mart = lake.table("gold", CUSTOMER_360.name)
     before = mart.read()
-    transactions.merge_pending(lake, read_batches(spark, data_dir))
+    for _ in range(RUNS):
+        transactions.merge_pending(lake, read_batches(spark, data_dir))
 
     metrics = [column for column in before.columns if column not in CUSTOMERS.columns]
     former = before.select(CUSTOMERS.key, F.struct(metrics).alias("former"))

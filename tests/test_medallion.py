@@ -82,6 +82,7 @@ def test_the_command_line_reruns_a_finished_lakehouse_from_the_start(spark, lake
         return capsys.readouterr().out.splitlines()
 
     assert sorted(output("run", source_dir, lake.root)) == sorted(output("run", source_dir, lake.root))
+    assert "success_rate_pct" in output("show", lake.root, "analytics", "transaction_success_rate")[1]
     assert sum("SUCCEEDED" in line for line in output("history", lake.root)) == 10
     assert sum("/gold/" in line and "/data-" in line for line in output("superseded", lake.root)) == 5
 

@@ -1,11 +1,13 @@
 """Every query that has an SQL definition gives the same rows as DuckDB does."""
 
+import re
+
 import pytest
 
 from ledgerloom.catalogue import QUERIES
 from ledgerloom.definitions import LIBRARY, Definitions
 from ledgerloom.execution import map_concurrently
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, plan_of
 
 DEFINITIONS = Definitions(LIBRARY)
 DEFINED = [name for name in QUERIES if name in DEFINITIONS]
@@ -15,6 +17,7 @@ SIZE_DEPENDENT = [
     "gold_transaction_analytics",
     "gold_aml_risk",
     "orphan_row_listing",
+    "cross_table_consistency",
     "incremental_batch_load",
     "incremental_customer_360_refresh",
     "transaction_risk_as_of",
@@ -24,11 +27,14 @@ SIZE_DEPENDENT = [
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_equals_its_definition(spark, sample_dir, odd_dir, empty_dir, name):
+def test_query_equals_its_definition_without_pairing_all_rows(spark, sample_dir, odd_dir, empty_dir, name):
     def compare(data_dir):
-        assert_equals_sql(QUERIES[name](spark, data_dir), DEFINITIONS.sql(name), data_dir)
+        result = QUERIES[name](spark, data_dir)
+        assert_equals_sql(result, DEFINITIONS.sql(name), data_dir)
+        return result
 
-    map_concurrently(spark, compare, [sample_dir, odd_dir, empty_dir])
+    result, *_ = map_concurrently(spark, compare, [sample_dir, odd_dir, empty_dir])
+    assert not re.search("Cartesian|NestedLoop", plan_of(result))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -48,7 +48,13 @@ def test_a_batch_id_is_registered_once(spark, lake, odd_dir):
 
 @pytest.mark.parametrize(
     "stop_at",
-    ["quarantine/batch_transactions", "gold/customer_360", "silver/transactions", "control/processed_batches"],
+    [
+        "quarantine/batch_transactions",
+        "control/stale_customers",
+        "silver/transactions",
+        "gold/customer_360",
+        "control/processed_batches",
+    ],
 )
 def test_a_stopped_merge_ends_like_a_rebuild(spark, lake, odd_dir, delivered, stop_at):
     silver = read_all_trusted(spark, odd_dir, CUSTOMER_360.inputs)
@@ -65,4 +71,5 @@ def test_a_stopped_merge_ends_like_a_rebuild(spark, lake, odd_dir, delivered, st
     assert bag(lake.table("gold", "customer_360").read()) == bag(
         customer_360(silver[CUSTOMERS], silver[ACCOUNTS], merged)
     )
+    assert lake.table("control", "stale_customers").read().isEmpty()
     assert lake.table("quarantine", "batch_transactions").read().count() == rejected.count()

@@ -28,13 +28,14 @@ def _rejection_reason() -> Column:
 def split_valid(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split standardised transactions into those that pass the row rules and those that do not.
 
-    Rejected rows gain their first ``rejection_reason`` and the time they were ``quarantined_at``.
+    Rejected rows gain their first ``rejection_reason`` and the time they were ``quarantined_at``. They are
+    few and scattered, so they are rebalanced; otherwise every task would write a tiny file of them.
     """
     reason = _rejection_reason()
     rejected = transactions.where(reason.isNotNull()).withColumns(
         {"rejection_reason": reason, "quarantined_at": F.current_timestamp()}
     )
-    return transactions.where(reason.isNull()), rejected
+    return transactions.where(reason.isNull()), rejected.hint("rebalance")
 
 
 def _judge(transactions: DataFrame, groups: Sequence[str], *extras: Column) -> DataFrame:

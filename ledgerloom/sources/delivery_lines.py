@@ -63,13 +63,14 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Headers and empty lines are in neither result. A rejected line keeps its position and text, and
     gains a ``rejection_reason``: WRONG_FIELD_COUNT, which includes misplaced quotes, or BAD_AMOUNT.
+    The few rejected lines are rebalanced, so that they are not written as one tiny file per task.
     """
     text = F.col("line_text")
     records = lines.where("line_number <> 1 AND line_text <> ''")
     is_loadable = text.rlike(rf"\A{_LOADABLE}\z")
     reason = F.when(text.rlike(rf"\A{_WELL_FORMED}\z"), "BAD_AMOUNT").otherwise("WRONG_FIELD_COUNT")
     rejected = records.where(~is_loadable).withColumn("rejection_reason", reason)
-    return _as_transactions(records.where(is_loadable)), rejected
+    return _as_transactions(records.where(is_loadable)), rejected.hint("rebalance")
 
 
 def _as_transactions(lines: DataFrame) -> DataFrame:

@@ -60,6 +60,7 @@ def test_quarantine_gives_the_first_reason_and_one_time(spark, lake):
     rows = _transactions(spark, {}, {"transaction_id": None, "status": "?"}, {"account_id": None, "status": None})
     passed, rejected = publishing.quarantine(lake, rows)
     assert passed.count() == 1
+    assert len(rejected.inputFiles()) == 1
     assert bag(rejected.select("rejection_reason")) == bag([("NULL_TRANSACTION_ID",), ("NULL_ACCOUNT_ID",)])
     assert rejected.select("quarantined_at").dropna().distinct().count() == 1
 

@@ -51,12 +51,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """`create_file` for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all, and never over an existing one."""
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

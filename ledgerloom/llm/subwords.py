@@ -1,6 +1,7 @@
 """Subword ids from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.ragged import Ragged, split_words
-from ledgerloom.llm.tasks import text_or_empty, with_computed
+from ledgerloom.llm.tasks import map_partitions, summed_vector, text_or_empty, with_computed
 
 MEMO_BYTES = 32 << 20
 _LIBRARY_BATCH = 2048
@@ -84,3 +85,21 @@ def with_subwords(documents: DataFrame, encoder: SubwordEncoder) -> DataFrame:
         return ids.to_arrow(), ids.lengths
 
     return with_computed(documents, text_or_empty(), encode, "subwords binary, n_tokens long")
+
+
+def count_ids(
+    encoded: DataFrame, encoder: SubwordEncoder, counted: Callable[[Ragged], tuple[np.ndarray, np.ndarray | None]]
+) -> np.ndarray:
+    """A total for each id of the vocabulary, over all rows of the result of `with_subwords`.
+
+    ``counted`` turns a chunk's rows into the ids to count and their weights, or None for weights of one.
+    """
+    size, dtype = encoder.vocabulary_size, encoder.dtype
+
+    def count(chunks: Iterator[pa.RecordBatch]):
+        totals = np.zeros(size)
+        for chunk in chunks:
+            totals += np.bincount(*counted(Ragged.from_arrow(chunk["subwords"], dtype)), minlength=size)
+        yield np.flatnonzero(totals), totals[totals != 0]
+
+    return summed_vector(map_partitions(encoded.select("subwords"), count, "index long, value double", 2 << 20), size)

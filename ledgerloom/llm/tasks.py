@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,3 +139,11 @@ def with_computed(
     computed = F.arrow_udf(run, declared).asNondeterministic()(source)
     fields = {name: F.col(result)[name] for name in declared.names}
     return rows.withColumn(result, computed).withColumns(fields).drop(result)
+
+
+def summed_vector(entries: DataFrame, size: int) -> np.ndarray:
+    """Add up the ``value`` of ``entries`` by ``index`` in Spark. At most ``size`` sums are collected."""
+    sums = entries.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
+    vector = np.zeros(size)
+    vector[sums["index"].to_numpy()] = sums["value"].to_numpy()
+    return vector

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.execution import work_folder
-from ledgerloom.llm import byte_bpe, secret_scan, token_files
+from ledgerloom.llm import byte_bpe, chat, exact_dedup, language_id, packing, secret_scan, simhash, token_files
+from ledgerloom.llm.neighbours import VantageIndex
 from ledgerloom.llm.subwords import SubwordEncoder, tokenizer_file
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -24,6 +25,11 @@ def word_encoder() -> SubwordEncoder:
     return SubwordEncoder(tokenizer_file(WORD_TOKENIZER), END_ID)
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again."""
     vocabulary = byte_bpe.ByteBpe(byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
@@ -53,9 +59,48 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of related ones, and tell where each piece of each document went."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), word_encoder())
+    digest = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset", "seed_score")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language according to a model that never saw the quarter of them that is held out."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(2, 4).alias("held_out"))
+    model = language_id.train(documents.where("NOT held_out"))
+    return language_id.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of its exact copies stays and how many there are."""
+    groups = exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no other continues, rendered for training, with the spans to train on as text."""
+    spans = F.transform("trained_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    chats = chat.format_conversations(read_table(spark, data_dir, "conversations"))
+    return chats.withColumn("trained_spans", F.array_join(spans, ","))
+
+
 def bit_packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of all documents to bit-packed files and describe each document as read back from them."""
     folder = work_folder(spark, "token-files")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), word_encoder(), folder)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VantageIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)

@@ -141,8 +141,11 @@ def scan(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     return with_computed(documents, text_or_empty(), work, f"secrets array<{finding}>")
 
 
-def redact(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Replace each secret that `scan` finds by `REDACTED`. Names, clean or null texts and other columns stay."""
+def redact(documents: DataFrame, min_score: float = MIN_SCORE, length_column: str | None = None) -> DataFrame:
+    """Replace each secret that `scan` finds by `REDACTED`. Names, clean or null texts and other columns stay.
+
+    If ``documents`` has the ``length_column``, it is set to the new length of each text that changes.
+    """
 
     def work(texts: pa.Array):
         changed = {row: _without_secrets(text, findings) for row, text, findings in _scanned(texts, min_score)}
@@ -150,4 +153,7 @@ def redact(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
     redacted = unused_name()
     scanned = with_computed(documents, text_or_empty(), work, f"{redacted} string")
+    if length_column in documents.columns:
+        length = F.length(redacted).cast(documents.schema[length_column].dataType)
+        scanned = scanned.withColumn(length_column, F.coalesce(length, length_column))
     return scanned.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)

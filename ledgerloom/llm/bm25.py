@@ -36,7 +36,7 @@ class CorpusStatistics:
     @classmethod
     def of(cls, encoded: DataFrame, encoder: SubwordEncoder) -> CorpusStatistics:
         """Measure the result of `with_subwords`. A term that is in half of all documents or more weighs nothing."""
-        documents, tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
+        documents, tokens = encoded.agg(F.count("*"), F.sum("n_subwords")).first()
         holders = count_ids(encoded, encoder, lambda ids: (term_frequencies(ids)[0].values, None))
         idf = np.log((documents - holders + 0.5) / (holders + 0.5)).clip(min=0)
         return cls(idf, tokens / documents if documents else 1.0)

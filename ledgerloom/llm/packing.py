@@ -105,11 +105,11 @@ def _routed_segments(
         return stretches[topic], stretches[topic + 1] - stretches[topic]
 
     placed = with_computed(encoded, F.col("subwords"), stretch_of, "stretch_start long, stretch_length long")
-    starts = F.explode(F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(segment_tokens)))
+    starts = F.explode(F.sequence(F.lit(0), F.col("n_subwords") - 1, F.lit(segment_tokens)))
     segment = F.substring("subwords", F.col("start").cast("int") * dtype.itemsize + 1, segment_tokens * dtype.itemsize)
     shard = f"(stretch_start + pmod(xxhash64(doc_id, start, subwords), stretch_length)) div {shard_tokens} AS shard"
     segments = placed.withColumn("start", starts).withColumn("subwords", segment)
-    return segments.selectExpr(shard, "doc_id", "start", "n_tokens", "subwords")
+    return segments.selectExpr(shard, "doc_id", "start", "n_subwords", "subwords")
 
 
 def _retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +139,7 @@ def _cut(segments: pa.RecordBatch, ids: Ragged, scores: np.ndarray, window: int,
         segments["doc_id"].take(owners),
         segments["start"].to_numpy()[owners] + pieces.offsets[:-1] - ids.offsets[owners],
         pieces.lengths,
-        segments["n_tokens"].take(owners),
+        segments["n_subwords"].take(owners),
         first_sequence + sequences,
         offsets,
         pa.array(scores[owners], mask=offsets == 0),

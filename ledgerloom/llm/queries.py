@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.execution import work_folder
-from ledgerloom.llm import byte_bpe, chat, exact_dedup, language_id, packing, secret_scan, simhash, token_files
+from ledgerloom.llm import byte_bpe, chat, exact_dedup, language_id, lm_scoring, packing, secret_scan, simhash, token_files
 from ledgerloom.llm.neighbours import VantageIndex
 from ledgerloom.llm.subwords import SubwordEncoder, tokenizer_file
 
@@ -79,6 +79,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "fingerprint", "component_id")
 
 
+def attention_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under word counts and an attention model, both learned from four fifths of them."""
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), word_encoder(), held_out=in_fold(1, 5))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of its exact copies stays and how many there are."""
     groups = exact_dedup.duplicate_groups(read_table(spark, data_dir, "documents"))

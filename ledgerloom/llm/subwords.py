@@ -77,14 +77,14 @@ class SubwordEncoder:
 
 
 def with_subwords(documents: DataFrame, encoder: SubwordEncoder) -> DataFrame:
-    """Add ``subwords``, the ids of ``text`` (null: empty) as binary of ``encoder.dtype``, and their ``n_tokens``."""
+    """Add ``subwords``, the ids of ``text`` (null: empty) as binary of ``encoder.dtype``, and ``n_subwords``."""
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
     def encode(texts: pa.Array):
         ids = shared.value.encode(texts)
         return ids.to_arrow(), ids.lengths
 
-    return with_computed(documents, text_or_empty(), encode, "subwords binary, n_tokens long")
+    return with_computed(documents, text_or_empty(), encode, "subwords binary, n_subwords long")
 
 
 def count_ids(

@@ -8,67 +8,90 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import utc
 from ledgerloom.functions.measures import or_zero
 
-# Calendar effects are learnt from 52 whole weeks, the current level from the last 13.
-SEASON_DAYS = 364
-LEVEL_DAYS = 91
 # Salaries and standing orders lift the first days of a month.
 MONTH_START_DAYS = 3
 # Each calendar effect counts this many extra average days, which steadies it on a short history.
 PRIOR_DAYS = 2
+# In the backtest, the model must beat the plain mean by this many standard errors.
+CLEAR_WIN = 3
 
+_SERIES = ("source_system", "origin")
 
-def forecast_daily_volume(transactions: DataFrame, first_day: date, last_day: date, tolerance: float) -> DataFrame:
+
+def forecast_daily_volume(
+    transactions: DataFrame,
+    first_day: date,
+    last_day: date,
+    tolerance: float,
+    half_life_days: float = 45,
+    backtests: int = 3,
+) -> DataFrame:
     """Expected and actual counts from ``first_day`` to ``last_day`` for each source seen before then.
 
-    The forecast is a recent level times a weekday effect times a start-of-month effect, all learnt
-    from earlier days only. A day is unexpected if it is off by more than ``tolerance`` times the
-    forecast. After the daily count, a source is one row per day of a fixed calendar.
+    The model is a level times a weekday effect times a start-of-month effect, all learnt from every day since the
+    source's first. The level is a median, which an outage does not drag down, and a day's weight in it halves
+    every ``half_life_days``. The model is first tried on the last ``backtests`` periods before ``first_day``, each
+    forecast from the days before it. Unless it clearly beats the mean of those days, the forecast is the plain mean.
+
+    A day is unexpected if it is off by more than ``tolerance`` times the forecast. After the daily count, a
+    source is one row per calendar day and period.
     """
-    is_past = F.col("transaction_date") < first_day
-    is_recent = is_past & (F.col("transaction_date") >= first_day - timedelta(LEVEL_DAYS))
-    weekday = _effect(F.dayofweek("transaction_date"))
-    month_start = _effect(F.dayofmonth("transaction_date") <= MONTH_START_DAYS)
+    period = max((last_day - first_day).days + 1, 28)
+    origins = [first_day - timedelta(period * back) for back in range(backtests + 1)]
+    day, actual, origin = F.col("transaction_date"), F.col("actual_count"), F.col("origin")
+    series = _calendar(transactions, first_day, last_day).withColumn("origin", F.explode(F.lit(origins)))
+    forecasts = _with_forecasts(series, half_life_days).where(F.datediff(day, origin).between(0, period - 1))
+
+    gain = F.when(origin < first_day, F.abs(actual - F.col("mean")) - F.abs(actual - F.col("modelled")))
     source = Window.partitionBy("source_system")
-    level = F.try_divide(
-        F.sum(F.when(is_recent, F.col("known_count"))).over(source),
-        F.sum(F.when(is_recent, F.col("effect"))).over(source),
-    )
-    error = F.abs(F.col("actual_count") - F.col("expected_count"))
+    wins = F.sum(gain).over(source) > CLEAR_WIN * F.stddev(gain).over(source) * F.sqrt(F.count(gain).over(source))
+    expected = F.col("expected_count")
     return (
-        _calendar(transactions, first_day - timedelta(SEASON_DAYS), first_day, last_day)
-        .withColumn("known_count", F.when(is_past, F.col("actual_count")))
-        .withColumn("effect", weekday * month_start)
-        .withColumn("expected_count", or_zero(level * F.col("effect")))
-        .where(~is_past)
-        .withColumn("is_unexpected", error > F.col("expected_count") * tolerance)
-        .drop("known_count", "effect")
+        forecasts.withColumn("expected_count", F.when(wins, F.col("modelled")).otherwise(F.col("mean")))
+        .where(origin == first_day)
+        .select("source_system", day, actual, expected)
+        .withColumn("is_unexpected", F.abs(actual - expected) > expected * tolerance)
     )
 
 
-def _calendar(transactions: DataFrame, start: date, first_day: date, last_day: date) -> DataFrame:
-    """One row per source and day from ``start``, or its later first day, with 0 for silent days."""
+def _calendar(transactions: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One row per source and day from its own first day to ``last_day``, with 0 for silent days."""
     day = F.col("transaction_date")
     daily = (
         transactions.dropna(subset=["source_system", "transaction_timestamp"])
         .groupBy("source_system", utc.day("transaction_timestamp").alias("transaction_date"))
         .count()
+        .where(day <= last_day)
     )
-    in_calendar = F.when(day.between(start, last_day), F.struct(day, "count"))
-    sources = daily.groupBy("source_system").agg(
-        F.greatest(F.min(day), F.lit(start)).alias("since"),
-        F.map_from_entries(F.collect_list(in_calendar)).alias("counts"),
+    in_order = Window.partitionBy("source_system").orderBy(day)
+    until = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), F.lit(last_day))
+    return (
+        daily.withColumns({"since": F.min(day).over(in_order), "until": until})
+        .where(F.col("since") < first_day)
+        .select("source_system", "count", F.posexplode(F.sequence(day, "until")).alias("silence", "transaction_date"))
+        .selectExpr("source_system", "transaction_date", "IF(silence = 0, count, 0) AS actual_count")
     )
+
+
+def _with_forecasts(series: DataFrame, half_life_days: float) -> DataFrame:
+    """Add the plain ``mean`` and the ``modelled`` count, both learnt from the days before each row's ``origin``."""
+    age, whole = F.datediff("origin", "transaction_date"), Window.partitionBy(*_SERIES)
+    weekday = _effect(F.dayofweek("transaction_date"))
+    month_start = _effect(F.dayofmonth("transaction_date") <= MONTH_START_DAYS)
+    # The weights of a median must be whole numbers.
+    weight = F.ceil(1e9 * F.pow(0.5, F.abs(age) / half_life_days))
+    level = F.percentile(F.try_divide("known_count", "effect"), 0.5, weight).over(whole)
     return (
-        sources.where(F.col("since") < first_day)
-        .withColumn("transaction_date", F.explode(F.sequence("since", F.lit(last_day))))
-        .select("source_system", day, or_zero(F.try_element_at("counts", day)).alias("actual_count"))
+        series.withColumn("known_count", F.when(age > 0, F.col("actual_count")))
+        .withColumn("mean", F.avg("known_count").over(whole))
+        .withColumn("effect", weekday * month_start)
+        .withColumn("modelled", or_zero(level * F.col("effect")))
     )
 
 
 def _effect(kind_of_day: Column) -> Column:
     """How many times an average day's volume a source has on this kind of day."""
-    mean = F.avg("known_count").over(Window.partitionBy("source_system"))
-    alike = Window.partitionBy("source_system", kind_of_day)
+    mean, alike = F.col("mean"), Window.partitionBy(*_SERIES, kind_of_day)
     return F.try_divide(
         or_zero(F.sum("known_count").over(alike)) + mean * PRIOR_DAYS,
         mean * (F.count("known_count").over(alike) + PRIOR_DAYS),

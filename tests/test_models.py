@@ -119,6 +119,35 @@ def test_forecast_learns_the_week_from_the_past_alone_and_flags_an_outage(spark)
     assert bag(blind.select(*expectations)) == bag(forecast.select(*expectations))
 
 
+def _december_forecasts(spark, volumes):
+    """The forecasts for made-up sources whose daily ``volumes`` run up to the end of 2024."""
+    days = [
+        (source, utc(2024, 12, 31) - timedelta(age), int(count))
+        for source, counts in volumes.items()
+        for age, count in enumerate(reversed(counts))
+    ]
+    daily = spark.createDataFrame(days, "source_system string, transaction_timestamp timestamp, count int")
+    transactions = daily.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "count")))
+    forecast = forecast_daily_volume(transactions, *DECEMBER, tolerance=0.5).toPandas().sort_values("transaction_date")
+    return {source: days.expected_count.to_numpy() for source, days in forecast.groupby("source_system")}
+
+
+def test_forecast_is_no_worse_than_the_mean_for_flat_sources_and_after_an_outage(spark):
+    volumes = {f"FLAT_{seed}": np.random.default_rng(seed).poisson(150, 366) for seed in range(20)}
+    for start in (305, 312, 321):
+        volumes[f"OUTAGE_{start}"] = np.array([0 if start <= day < start + 14 else 200 for day in range(366)])
+    for source, expected in _december_forecasts(spark, volumes).items():
+        past, december = np.split(volumes[source], [-31])
+        assert np.abs(december - expected).mean() <= np.abs(december - past.mean()).mean() + 1e-9, source
+
+
+def test_forecast_learns_from_days_of_more_than_a_year_ago(spark):
+    last_year = np.random.default_rng(0).poisson(150, 400).tolist()
+    volumes = {"OLD": [170] * 20 + last_year, "YOUNG": last_year}
+    for source, expected in _december_forecasts(spark, volumes).items():
+        assert expected == pytest.approx(np.mean(volumes[source][:-31]))
+
+
 def test_forecast_is_finite_on_odd_tables(spark, odd_dir, empty_dir):
     expected = daily_volume_forecast(spark, odd_dir).toPandas().expected_count
     assert len(expected) > 0

@@ -1,9 +1,10 @@
 """Inspecting the six CSV sources of a full load and storing them unchanged."""
 
 import posixpath
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import CUSTOMERS, ENTITIES, Entity, EntityTables
@@ -11,8 +12,8 @@ from ledgerloom.execution import map_concurrently
 from ledgerloom.operators.frames import from_values
 from ledgerloom.quality.profiles import load_profile
 from ledgerloom.sources import files
-from ledgerloom.sources.csv_sources import read_header, read_source, source_path
-from ledgerloom.sources.tables import Lakehouse
+from ledgerloom.sources.csv_sources import MALFORMED, read_header, read_source, source_path
+from ledgerloom.sources.tables import Lakehouse, Table
 
 # The batch id under which the first full load is known.
 FIRST_BATCH = "BATCH_001"
@@ -37,24 +38,51 @@ def require_sources(spark: SparkSession, source_dir: str) -> None:
         raise FileNotFoundError(f"Not delivered: {', '.join(missing)}")
 
 
-def probe_customers(lake: Lakehouse, source_dir: str) -> CustomerProbe:
+def probe_customers(lake: Lakehouse, source_dir: str, single_line: bool = False) -> CustomerProbe:
     """Prepare the lakehouse's folders and inspect the customer source, noting the result in the audit layer."""
     lake.create_layers()
     path = source_path(source_dir, CUSTOMERS)
     columns = read_header(lake.spark, path)
     if columns != CUSTOMERS.columns:
         raise ValueError(f"{path} has the columns {columns}, not {CUSTOMERS.columns}")
-    rows = read_source(lake.spark, path, CUSTOMERS)
+    rows = read_source(lake.spark, path, CUSTOMERS, single_line).drop(MALFORMED)
     probe = CustomerProbe(columns, rows.count(), rows.where("kyc_status IS NULL"))
     report = from_values(lake.spark, [(path, columns, probe.row_count)], PROBE_SCHEMA)
     lake.table("audit", "source_probes").append(report.withColumn("probed_at", F.current_timestamp()))
     return probe
 
 
-def load_source(lake: Lakehouse, path: str, entity: Entity) -> DataFrame:
-    """Replace an entity's bronze table by the source at ``path``, stamped with one load time."""
-    rows = read_source(lake.spark, path, entity).withColumn("ingestion_timestamp", F.current_timestamp())
-    return lake.table("bronze", entity.name).replace(rows)
+def malformed_records(lake: Lakehouse, entity: Entity) -> Table:
+    """The records that an entity's latest load set aside. The table exists once any load has had to."""
+    return lake.table("quarantine", f"malformed_{entity.name}")
+
+
+def count_malformed(lake: Lakehouse) -> int:
+    """The number of `malformed_records` of all entities."""
+    tables = (malformed_records(lake, entity) for entity in ENTITIES)
+    return sum(table.read().count() for table in tables if table.exists())
+
+
+def _load(lake: Lakehouse, records: DataFrame, entity: Entity, lineage: Mapping[str, Column]) -> DataFrame:
+    """A clean source is read once. Only one with malformed records is read again, to set those aside."""
+    seen, quarantine = Observation(), malformed_records(lake, entity)
+    sound = records.observe(seen, F.count(MALFORMED).alias("malformed")).where(F.isnull(MALFORMED)).drop(MALFORMED)
+    with lake.table("bronze", entity.name).replacing(sound.withColumns(lineage)) as stored:
+        if seen.get["malformed"]:
+            malformed = records.select("*", "_metadata.file_path").where(F.isnotnull(MALFORMED))
+            quarantine.replace(malformed.hint("rebalance"))
+        elif quarantine.exists():
+            quarantine.replace(quarantine.read().limit(0))
+        return stored
+
+
+def load_source(lake: Lakehouse, path: str, entity: Entity, single_line: bool = False) -> DataFrame:
+    """Replace an entity's bronze table by the source at ``path``, stamped with one load time.
+
+    A malformed record is never partly loaded: it goes to `malformed_records`. See `read_source` for ``single_line``.
+    """
+    records = read_source(lake.spark, path, entity, single_line)
+    return _load(lake, records, entity, {"ingestion_timestamp": F.current_timestamp()})
 
 
 def load_with_lineage(lake: Lakehouse, path: str, entity: Entity, batch_id: str = FIRST_BATCH) -> DataFrame:
@@ -64,7 +92,7 @@ def load_with_lineage(lake: Lakehouse, path: str, entity: Entity, batch_id: str
         "ingestion_timestamp": F.current_timestamp(),
         "batch_id": F.lit(batch_id),
     }
-    return lake.table("bronze", entity.name).replace(read_source(lake.spark, path, entity).withColumns(lineage))
+    return _load(lake, read_source(lake.spark, path, entity), entity, lineage)
 
 
 def read_bronze(lake: Lakehouse) -> EntityTables:
@@ -72,7 +100,14 @@ def read_bronze(lake: Lakehouse) -> EntityTables:
     return {entity: lake.table("bronze", entity.name).read() for entity in ENTITIES}
 
 
-def build_bronze_layer(lake: Lakehouse, source_dir: str) -> DataFrame:
-    """Replace the six bronze tables; store and return their data quality profile."""
-    map_concurrently(lake.spark, lambda entity: load_source(lake, source_path(source_dir, entity), entity), ENTITIES)
+def build_bronze_layer(lake: Lakehouse, source_dir: str, single_line: Collection[str] = ()) -> DataFrame:
+    """Replace the six bronze tables; store and return their data quality profile.
+
+    ``single_line`` names the entities whose values never hold a line break, so that their files can be split.
+    """
+
+    def load(entity: Entity) -> None:
+        load_source(lake, source_path(source_dir, entity), entity, entity.name in single_line)
+
+    map_concurrently(lake.spark, load, ENTITIES)
     return lake.table("bronze", PROFILE_TABLE).replace(load_profile(read_bronze(lake)))

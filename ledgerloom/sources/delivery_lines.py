@@ -44,13 +44,18 @@ def numbered(scanned: DataFrame) -> Iterator[DataFrame]:
     Each split counts its own lines and is shifted by the length of the splits before it, so even a
     single huge file is read in parallel and never sorted. The scan is cached for the length of the
     block because both steps must see the same splits.
+
+    A long file may come in pieces of the same name, each in a folder ``first_line=<number>`` that says where
+    in the whole it begins. Only the first piece then has the header.
     """
+    first_line = F.regexp_extract("file_path", r"/first_line=(\d+)/[^/]*\z", 1).try_cast("long")
+    lines_before = F.coalesce(first_line - 1, F.lit(0))
     earlier = Window.partitionBy("file_path").orderBy("split_start")
     with cached(scanned.withColumn("position", F.monotonically_increasing_id())) as lines:
         splits = (
             lines.groupBy("file_path", "split_start")
             .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-            .withColumn("shift", F.sum("lines").over(earlier) - F.col("last_position"))
+            .withColumn("shift", lines_before + F.sum("lines").over(earlier) - F.col("last_position"))
         )
         with cached(splits):
             yield lines.join(splits, ["file_path", "split_start"], "left").selectExpr(

@@ -51,6 +51,59 @@ def test_a_source_with_its_columns_in_another_order_is_not_loaded(lake, tmp_path
     assert not lake.table("bronze", BRANCHES.name).exists()
 
 
+def _write_transactions(path: Path, *records: str, ending: str = "\n") -> str:
+    path.write_bytes("".join(line + ending for line in (HEADER, *records)).encode())
+    return str(path)
+
+
+@pytest.mark.parametrize("ending", ["\r\n", "\n", "\r"])
+def test_line_breaks_within_quotes_survive_whatever_ends_the_lines(lake, tmp_path, ending):
+    values = ["a\r\nb", "a\nb", "a\rb", "\r\n", "a\r", "\n\n", 'a"\r\n"', "plain", None]
+    rows = [(f"B{number}", value, "Elm", None, last) for number, value in enumerate(values) for last in values]
+    (tmp_path / "branches").mkdir()
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        with open(tmp_path / "branches" / f"{quoting}.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=ending, quoting=quoting).writerows([BRANCHES.columns, *rows])
+    stored = layer.load_source(lake, str(tmp_path / "branches"), BRANCHES)
+    assert bag(stored.select(BRANCHES.columns)) == bag(rows * 2)
+
+
+@pytest.mark.parametrize("endings", [("\n", "\r\n"), ("\r\n", "\n")])
+def test_a_source_whose_files_end_their_lines_differently_is_not_loaded(lake, tmp_path, endings):
+    (tmp_path / "mixed").mkdir()
+    for size, ending in enumerate(endings, start=1):
+        _write_transactions(tmp_path / "mixed" / f"{size}.csv", *["T1,,,,,,,1,,,ATM"] * size, ending=ending)
+    with pytest.raises(Exception, match="header"):
+        layer.load_source(lake, str(tmp_path / "mixed"), TRANSACTIONS)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_malformed_records_are_set_aside_whole_until_a_clean_source_comes(lake, tmp_path, ending):
+    sound, malformed = "T1,,,,,,,9.5,,,", ["T2,,,,,,,1,,,,extra", "T3,,short", 'T4,,,,,,,"12,75",,,']
+    path = _write_transactions(tmp_path / "dirty.csv", malformed[0], sound, *malformed[1:], ending=ending)
+    assert bag(layer.load_source(lake, path, TRANSACTIONS).select("transaction_id", "amount")) == bag([("T1", 9.5)])
+    set_aside = layer.malformed_records(lake, TRANSACTIONS).read().collect()
+    assert sorted(row.malformed_record.strip() for row in set_aside) == malformed
+    assert all(row.file_path.endswith("dirty.csv") for row in set_aside) and layer.count_malformed(lake) == 3
+
+    layer.load_source(lake, _write_transactions(tmp_path / "clean.csv", sound), TRANSACTIONS)
+    assert layer.count_malformed(lake) == 0
+
+
+def test_a_single_line_source_is_read_by_many_tasks_and_fails_on_a_broken_promise(spark, lake, tmp_path):
+    records = [f'T{number},,"a,""b""",,,,,{number},,,' for number in range(2000)]
+    path = _write_transactions(tmp_path / "large.csv", *records, ending="\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        whole, split = (layer.load_source(lake, path, TRANSACTIONS, single_line) for single_line in (False, True))
+    assert len(whole.inputFiles()) == 1 and len(split.inputFiles()) > 5
+    assert bag(split.select(TRANSACTIONS.columns)) == bag(whole.select(TRANSACTIONS.columns))
+
+    broken = _write_transactions(tmp_path / "broken.csv", 'T1,,,,,,,1,,,"two\nlines"')
+    with pytest.raises(Exception, match="MALFORMED"):
+        layer.load_source(lake, broken, TRANSACTIONS, single_line=True)
+    assert lake.table("bronze", TRANSACTIONS.name).read().count() == 2000
+
+
 def _split_strictly(line: str) -> list[str] | None:
     """A line's fields, or None unless quoting them again in the same places gives the line back."""
     fields, rest = next(csv.reader([line])), line + ","

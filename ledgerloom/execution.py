@@ -67,3 +67,8 @@ def map_concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """`map_concurrently` for jobs that differ in kind."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerloom.sources.key_ranges import KeyRanges
 from ledgerloom.sources.tables import Table
 
 
@@ -12,12 +13,13 @@ class DuplicateKeyError(ValueError):
     """A table that must have one row per key has several for some."""
 
 
-def key_counts(rows: DataFrame, key: str) -> DataFrame:
-    """One row with ``total_rows``, the distinct non-null ``unique_keys`` and the rows with ``null_keys``."""
+def key_counts(rows: DataFrame, key: str, *further: str) -> DataFrame:
+    """One row: ``total_rows``, the distinct non-null ``unique_keys``, ``null_keys`` and any ``further`` aggregates."""
     return rows.selectExpr(
         "count(*) AS total_rows",
         f"count(DISTINCT {key}) AS unique_keys",
         f"count_if({key} IS NULL) AS null_keys",
+        *further,
     )
 
 
@@ -34,13 +36,13 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows
 
 
-def replace_if_unique(table: Table, rows: DataFrame, key: str) -> Row:
+def replace_if_unique(table: Table, rows: DataFrame, key: str, ranges: KeyRanges | None = None) -> Row:
     """Replace ``table`` by ``rows`` and return the `key_counts` of what was written.
 
     The written files are audited before readers can see them. If a key repeats, the table stays as
     it was and `DuplicateKeyError` is raised.
     """
-    with table.replacing(rows) as written:
+    with table.replacing(rows, ranges) as written:
         [counts] = key_counts(written, key).collect()
         if counts.total_rows != counts.unique_keys + min(counts.null_keys, 1):
             raise DuplicateKeyError(f"{table.path} would repeat a {key}")

@@ -1,9 +1,8 @@
 """Merging changed rows into a stored table that has one row per key.
 
-A scan of the key column finds the stored keys that are contested, and only the files that hold them are
-rewritten. New keys therefore cost no rewrite, and as long as the contested ones are few enough for Spark
-to broadcast, the stored rows are not shuffled. Null is a key like any other, as it is in the silver
-layer. Every merge can be repeated without changing the table again.
+The table is kept in folders by ranges of its first key column, and only the ranges of the incoming keys are read
+and rewritten. Null is a key like any other, as it is in the silver layer. Every merge can be repeated without
+changing the table again.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.execution import cached
+from ledgerloom.execution import cached, estimated_bytes
 from ledgerloom.operators.dedup import Ranking, keep_best
 from ledgerloom.operators.keys import require_unique
+from ledgerloom.sources.key_ranges import MIN_RANGES, KeyRanges
 from ledgerloom.sources.tables import Table
 
+# The share by which a table may grow at its end before a merge rewrites it whole, in equal ranges again.
+GROWTH_BEFORE_RECUT = 0.25
+
 
 def join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the key columns of ``rows`` only."""
@@ -32,17 +35,36 @@ def revise(
     A key that ``resolve`` leaves out is no longer in the table. A table that does not exist yet is
     created. ``incoming`` is read several times, so it should be stored or cached.
     """
+    key = keys[0]
     if not table.exists():
-        table.replace(resolve(incoming.limit(0)))
+        table.replace(resolve(incoming.limit(0)), KeyRanges.measure(incoming, key))
         return
-    stored_keys = table.read().select(*keys, "_metadata.file_name")
-    with cached(join_on_keys(stored_keys, incoming, keys, "left_semi")) as contested:
 
-        def change(affected: DataFrame) -> DataFrame:
-            matches = join_on_keys(affected, contested, keys, "left_semi")
-            return join_on_keys(affected, contested, keys, "left_anti").unionByName(resolve(matches))
+    def revised(stored: DataFrame) -> DataFrame:
+        matches, others = (join_on_keys(stored, incoming.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
+        return others.unionByName(resolve(matches)).to(stored.schema)
+
+    ranges = table.ranges()
+    if ranges and ranges.key == key and not _has_outgrown(table, ranges):
+        if touched := ranges.holding(incoming):
+            table.replace_ranges(touched, revised(table.read(touched)))
+    else:
+        whole = table.read()
+        table.replace(revised(whole), KeyRanges.measure(whole.select(key).union(incoming.select(key)), key))
+
+
+def _has_outgrown(table: Table, ranges: KeyRanges) -> bool:
+    """Whether to cut the table anew. Its ranges began equal, and new ids pile up in the last."""
+    count = len(ranges.bounds) + 1
+    first, last = (estimated_bytes(table.read([number])) for number in (0, count - 1))
+    return 2 * count < MIN_RANGES or last - first > GROWTH_BEFORE_RECUT * count * first
+
 
-        table.rewrite([row.file_name for row in contested.select("file_name").distinct().collect()], change)
+def look_up(table: Table, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` with a ``key`` among those of ``wanted``, read only from the ranges that can hold them."""
+    ranges = table.ranges()
+    candidates = table.read(ranges.holding(wanted) if ranges and ranges.key == key else None)
+    return join_on_keys(candidates, wanted.select(key).distinct(), [key], "left_semi")
 
 
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
@@ -58,8 +80,7 @@ def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:
 
     def with_stored_columns(matches: DataFrame) -> DataFrame:
         kept = [column for column in matches.columns if column not in source.columns]
-        rows = join_on_keys(source, matches.select(*keys, *kept), keys, "left") if kept else source
-        return rows.hint("rebalance")
+        return join_on_keys(source, matches.select(*keys, *kept), keys, "left") if kept else source
 
     revise(table, source, keys, with_stored_columns)
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_to_first(spark: SparkSession, folder: str, suffix: str) -> Iterator[str]:
+    """The files with ``suffix`` below ``folder``, by descending path. A subfolder is listed only once it is reached."""
+    for name in reversed(list_names(spark, folder)):
+        path = f"{folder}/{name}"
+        yield from [path] if name.endswith(suffix) else last_to_first(spark, path, suffix)
+
+
+def all_but(spark: SparkSession, folder: str, kept: Collection[str]) -> list[str]:
+    """The fewest paths that cover everything visible in ``folder`` except the relative paths ``kept``."""
+    others = []
+    for name in list_names(spark, folder):
+        if kept_below := [path.removeprefix(f"{name}/") for path in kept if path.startswith(f"{name}/")]:
+            others += all_but(spark, f"{folder}/{name}", kept_below)
+        elif name not in kept:
+            others.append(f"{folder}/{name}")
+    return others
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -1,21 +1,22 @@
 """Stored Parquet tables whose readers never see a half-finished write.
 
-Every write is an ordinary Spark write into a new subfolder of the table. It takes effect when a
-short listing of the table's current paths is created after it. A job can therefore stop at any
-point, or read the table that it is replacing, without harm. Nothing is overwritten or deleted.
-Each table expects one writer at a time.
+Every write is an ordinary Spark write into a new subfolder of the table. It takes effect when a short listing
+of the table's current folders is created after it. A job can therefore stop at any point, or read the table that
+it is replacing, without harm. Nothing is overwritten or deleted. Each table expects one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.execution import work_folder
 from ledgerloom.sources import files
+from ledgerloom.sources.key_ranges import KeyRanges, range_of
 
 
 class Table:
@@ -24,34 +25,53 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._listings = f"{path}/_listings"
+        self._newest_listings = partial(files.last_to_first, spark, f"{path}/_listings", ".json")
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(files.list_names(self.spark, self._listings))
+        return any(self._newest_listings())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
+    def ranges(self) -> KeyRanges | None:
+        """How the table is cut into folders by its key, if it is."""
+        return KeyRanges(**stored) if (stored := self._listing().get("ranges")) else None
+
+    def read(self, numbers: Collection[int] | None = None) -> DataFrame:
+        """The table, or its ranges with these ``numbers``, as it is now. Later writes do not change the rows."""
         listing = self._listing()
         if not listing:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._scan(listing["paths"], StructType.fromJson(listing["schema"]))
+        paths = [path for path in listing["paths"] if numbers is None or range_of(path) in numbers]
+        return self._scan(paths, StructType.fromJson(listing["schema"]))
 
     @contextmanager
-    def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def replacing(self, rows: DataFrame, ranges: KeyRanges | None = None) -> Iterator[DataFrame]:
         """Write ``rows`` and yield them for auditing. They replace the table unless the block raises."""
-        folder = self._write(rows)
-        yield self._scan([folder], rows.schema)
-        self._publish(paths=[folder], schema=rows.schema.jsonValue())
+        paths = self._write(rows, ranges)
+        yield self._scan(paths, rows.schema)
+        self._publish(self._listing(), paths=paths, schema=rows.schema.jsonValue(), ranges=ranges and vars(ranges))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        with self.replacing(rows) as stored:
+    def replace(self, rows: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, cut into ``ranges`` if given, and return them as stored."""
+        with self.replacing(rows, ranges) as stored:
             return stored
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add all of ``rows`` or none, matching columns by name, and return them as stored."""
-        return self._append(rows)
+    def replace_ranges(self, numbers: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the content of the ranges with these ``numbers``, leaving the other folders alone."""
+        listing = self._listing()
+        untouched = [path for path in listing["paths"] if range_of(path) not in numbers]
+        self._publish(listing, paths=untouched + self._write(rows, KeyRanges(**listing["ranges"])))
+
+    def append(self, rows: DataFrame, **notes: int) -> DataFrame:
+        """Add all of ``rows`` or none, matching columns by name, and return them as stored. This undoes any ranges."""
+        listing = self._listing()
+        if listing:
+            schema = StructType.fromJson(listing["schema"])
+            if set(rows.columns) != set(schema.names):
+                raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
+            rows = rows.to(schema.toNullable())
+        paths = listing.get("paths", []) + self._write(rows, None)
+        self._publish(listing, paths=paths, schema=rows.schema.jsonValue(), ranges=None, **notes)
+        return self._scan(paths[-1:], rows.schema)
 
     def append_once(self, rows: DataFrame, micro_batch: int) -> None:
         """Append a stream's micro-batch, unless Spark is repeating it after a restart."""
@@ -59,49 +79,31 @@ class Table:
         if micro_batch < last:
             raise ValueError(f"{self.path} is ahead of the checkpoint of the stream that feeds it")
         if micro_batch > last:
-            self._append(rows, micro_batch=micro_batch)
-
-    def rewrite(self, file_names: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of the named data files by ``change`` of them, leaving other files alone."""
-        current = self.read()
-        paths = {uri.split("/")[-1]: "/".join(uri.split("/")[-2:]) for uri in current.inputFiles()}
-        affected = self._scan([paths.pop(name) for name in file_names], current.schema)
-        folder = self._write(change(affected).to(current.schema))
-        self._publish(paths=[*paths.values(), folder])
+            self.append(rows, micro_batch=micro_batch)
 
     def superseded_paths(self) -> list[str]:
-        """The old listings and the subfolders without a current row, which may be expired between runs."""
-        in_use = {path.split("/")[0] for path in self._listing().get("paths", [])}
-        folders = [f"{self.path}/{name}" for name in files.list_names(self.spark, self.path) if name not in in_use]
-        return folders + [f"{self._listings}/{name}" for name in files.list_names(self.spark, self._listings)[:-1]]
+        """The subfolders without a current row and the old listings, which may be expired between runs."""
+        unused = files.all_but(self.spark, self.path, self._listing().get("paths", []))
+        return unused + sorted(self._newest_listings())[:-1]
 
     def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{path}" for path in paths))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, ranges: KeyRanges | None) -> list[str]:
         folder = f"data-{uuid.uuid4().hex}"
+        if ranges:
+            return [f"{folder}/{name}" for name in ranges.write(rows, f"{self.path}/{folder}")]
         rows.write.parquet(f"{self.path}/{folder}")
-        return folder
-
-    def _append(self, rows: DataFrame, **notes) -> DataFrame:
-        listing = self._listing()
-        if listing:
-            schema = StructType.fromJson(listing["schema"])
-            if set(rows.columns) != set(schema.names):
-                raise ValueError(f"{self.path} has the columns {schema.names}, not {rows.columns}")
-            rows = rows.to(schema.toNullable())
-        folder = self._write(rows)
-        self._publish(paths=[*listing.get("paths", []), folder], schema=rows.schema.jsonValue(), **notes)
-        return self._scan([folder], rows.schema)
+        return [folder]
 
     def _listing(self) -> dict:
-        names = files.list_names(self.spark, self._listings)
-        return json.loads(files.read_text(self.spark, f"{self._listings}/{names[-1]}")) if names else {}
+        return next((json.loads(files.read_text(self.spark, path)) for path in self._newest_listings()), {})
 
-    def _publish(self, **changes) -> None:
-        listing = self._listing()
-        listing.update(changes, number=listing.get("number", 0) + 1)
-        files.create_text(self.spark, f"{self._listings}/{listing['number']:010d}.json", json.dumps(listing))
+    def _publish(self, listing: dict, **changes) -> None:
+        """Listings are filed by hundreds and ten thousands, so that finding the newest never walks through all."""
+        number = listing.get("number", 0) + 1
+        path = f"{self.path}/_listings/from-{number // 10_000:06d}/{number // 100:08d}/{number:010d}.json"
+        files.create_text(self.spark, path, json.dumps({**listing, **changes, "number": number}))
 
 
 class Lakehouse:
@@ -129,8 +131,5 @@ class Lakehouse:
 
     def tables(self) -> list[Table]:
         """Every table that has been written to."""
-        return [
-            self.table(layer, name)
-            for layer in self.LAYERS
-            for name in files.list_names(self.spark, f"{self.root}/{layer}")
-        ]
+        names = {layer: files.list_names(self.spark, f"{self.root}/{layer}") for layer in self.LAYERS}
+        return [self.table(layer, name) for layer in names for name in names[layer]]

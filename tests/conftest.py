@@ -26,16 +26,22 @@ def spark():
     return session
 
 
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample extracts at scale 0.01."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The sample extracts at scale 0.1, which have enough history to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,10 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from ledgerloom.sources import files
 
@@ -61,6 +63,29 @@ def plan_of(rows) -> str:
     return plan.getvalue()
 
 
+def declared_columns(folder: Path) -> dict[str, str]:
+    """Each query's columns in order and with their types, from the ``query_columns.txt`` of ``folder``."""
+    return dict(line.split(": ") for line in (folder / "query_columns.txt").read_text().splitlines())
+
+
+def columns_of(rows) -> str:
+    """The columns of a DataFrame in the form of `declared_columns`."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
+@contextmanager
+def plans_of_writes():
+    """Yield a list that receives the physical plan of everything written as Parquet within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 @contextmanager
 def stopping_before_publishing(table_path: str):
     """Within the block, a write to the table whose path ends so leaves its files and then fails."""
@@ -86,3 +111,17 @@ def settings(spark, overrides: dict):
     finally:
         for name, value in former.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def unreadable(rows):
+    """Within the block, the Parquet files behind ``rows`` are corrupted on purpose, so that reading one fails."""
+    contents = {path: path.read_bytes() for path in (Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles())}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

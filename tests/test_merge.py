@@ -3,9 +3,9 @@
 import pytest
 
 from ledgerloom.operators.keys import DuplicateKeyError
-from ledgerloom.operators.merge import revise, upsert, upsert_best
+from ledgerloom.operators.merge import look_up, revise, upsert, upsert_best
 from ledgerloom.sources.tables import Table
-from tests.support import bag
+from tests.support import bag, unreadable
 
 SCHEMA = "id string, city string, score int"
 STORED = [("a", "Ash", 1), ("b", "Birch", 2), (None, "Nowhere", 3)]
@@ -39,11 +39,29 @@ def test_a_source_with_a_repeated_key_is_refused_as_a_whole(spark, table):
     assert set(table.read().inputFiles()) == before
 
 
-@pytest.mark.parametrize(("key", "rewritten"), [("new", 0), ("b", 1)])
-def test_only_files_that_hold_an_incoming_key_are_rewritten(spark, table, key, rewritten):
-    before = set(table.read().inputFiles())
-    upsert(table, spark.createDataFrame([(key, "Cedar", 0)], SCHEMA), ["id"])
-    assert len(before - set(table.read().inputFiles())) == rewritten
+def _numbered(spark, start, stop, city):
+    return spark.range(start, stop).selectExpr("format_string('T%05d', id) AS id", f"'{city}' AS city")
+
+
+def test_recent_corrections_leave_older_ranges_unread_and_unwritten(spark, lake):
+    table = lake.table("silver", "ranged")
+    upsert(table, _numbered(spark, 0, 4000, "Old"), ["id"])
+    before, older = set(table.read().inputFiles()), table.read(range(12))
+    with unreadable(older):
+        upsert(table, _numbered(spark, 3990, 4010, "New"), ["id"])
+        assert look_up(table, _numbered(spark, 3980, 4020, "Any"), "id").count() == 30
+
+    assert len(before) == 16 and len(before - set(table.read().inputFiles())) == 1
+    assert sum("key_range=" in path for path in table.superseded_paths()) == 1
+    assert bag(table.read()) == bag(_numbered(spark, 0, 3990, "Old")) + bag(_numbered(spark, 3990, 4010, "New"))
+
+
+def test_a_table_that_grows_at_its_end_is_cut_anew(spark, lake):
+    table = lake.table("silver", "growing")
+    for start, stop in ((0, 100), (100, 20_000), (20_000, 20_001)):
+        upsert(table, _numbered(spark, start, stop, "Elm"), ["id"])
+    assert table.read().count() == 20_001
+    assert table.read([len(table.ranges().bounds)]).count() < 3000
 
 
 def test_an_arrival_replaces_the_stored_row_only_if_it_ranks_higher(spark, table):

@@ -73,11 +73,26 @@ def test_everything_but_the_current_folders_and_listing_is_superseded(spark, lak
     [first] = Path(table.path).glob("data-*")
     table.replace(spark.range(5, 6))
     table.append(spark.range(6, 7))
-    *old_listings, _ = sorted(Path(table.path).glob("_listings/*.json"))
+    *old_listings, _ = sorted(Path(table.path).rglob("[0-9]*.json"))
     assert list(map(Path, table.superseded_paths())) == [first, *old_listings]
     assert [found.path for found in lake.tables()] == [table.path]
 
 
+def test_the_newest_listing_is_found_without_walking_the_older_ones(spark, table, monkeypatch):
+    [first] = Path(table.path).rglob("[0-9]*.json")
+    for number in range(2, 10_001):
+        path = Path(table.path, "_listings", f"from-{number // 10_000:06d}", f"{number // 100:08d}", f"{number:010d}.json")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        if number < 10_000:
+            path.write_text(first.read_text().replace('"number": 1', f'"number": {number}'))
+    table.append(spark.range(3, 4))
+
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *place: listed.extend(list_names(*place)) or list_names(*place))
+    assert _ids(table.read()) == [0, 1, 2, 3]
+    assert path.exists() and len(listed) < 10
+
+
 def test_row_counts_include_empty_tables(spark, lake, table):
     lake.table("gold", "nothing").replace(spark.range(0))
     counts = row_counts(lake, {"silver": ["numbers"], "gold": ["nothing"]})

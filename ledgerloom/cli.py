@@ -8,14 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.catalogue import QUERIES
+from ledgerloom.entities import ENTITIES
 from ledgerloom.gold.audits import store_audits
 from ledgerloom.gold.layer import read_gold
-from ledgerloom.incremental.transactions import merge_pending
+from ledgerloom.plans.catch_up import apply_batches, apply_customer_updates, gold_inputs
 from ledgerloom.plans.medallion import run_lakehouse
 from ledgerloom.plans.run_log import run_history, volume_changes
+from ledgerloom.quality.metrics import metric_changes
 from ledgerloom.session import build_session
-from ledgerloom.silver.layer import read_silver
-from ledgerloom.sources.extracts import read_batches
+from ledgerloom.sources.extracts import read_batches, read_customer_updates
 from ledgerloom.sources.tables import Lakehouse
 from ledgerloom.streaming.transactions import ingest_files
 
@@ -34,13 +35,20 @@ def _run(arguments: argparse.Namespace) -> None:
         retries=arguments.retries,
         resume=not arguments.from_start,
         enforce_gate=arguments.enforce_gate,
+        quarantine=arguments.quarantine,
+        single_line=arguments.single_line,
     )
     tables.show(SHOWN_ROWS, truncate=False)
 
 
 def _merge(arguments: argparse.Namespace) -> None:
     lake = _lakehouse(arguments)
-    merge_pending(lake, read_batches(lake.spark, arguments.data_dir))
+    apply_batches(lake, read_batches(lake.spark, arguments.data_dir)).show(SHOWN_ROWS, truncate=False)
+
+
+def _update_customers(arguments: argparse.Namespace) -> None:
+    lake = _lakehouse(arguments)
+    apply_customer_updates(lake, read_customer_updates(lake.spark, arguments.data_dir)).show(SHOWN_ROWS, truncate=False)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -49,7 +57,7 @@ def _ingest(arguments: argparse.Namespace) -> None:
 
 def _audit(arguments: argparse.Namespace) -> None:
     lake = _lakehouse(arguments)
-    for name, report in store_audits(lake, read_silver(lake), read_gold(lake)).items():
+    for name, report in store_audits(lake, gold_inputs(lake), read_gold(lake)).items():
         print(name)
         report.show(SHOWN_ROWS, truncate=False)
 
@@ -59,6 +67,11 @@ def _history(arguments: argparse.Namespace) -> None:
     history.orderBy("started_at", ascending=False).show(SHOWN_ROWS, truncate=60)
 
 
+def _metrics(arguments: argparse.Namespace) -> None:
+    changes = metric_changes(_lakehouse(arguments), arguments.tolerance_pct)
+    changes.orderBy("run_number", "table_name", ascending=[False, True]).show(SHOWN_ROWS, truncate=False)
+
+
 def _superseded(arguments: argparse.Namespace) -> None:
     for table in _lakehouse(arguments).tables():
         for path in table.superseded_paths():
@@ -100,8 +113,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--retries", type=int, default=0, help="further attempts for a failed stage")
     run.add_argument("--from-start", action="store_true", help="redo the stages that an unfinished run completed")
     run.add_argument("--enforce-gate", action="store_true", help="stop before gold if the quality gate fails")
+    run.add_argument("--quarantine", action="store_true", help="set unfit transactions aside and build on the rest")
+    run.add_argument(
+        "--single-line",
+        action="append",
+        default=[],
+        choices=[entity.name for entity in ENTITIES],
+        help="promise that this source's values hold no line break, so that many tasks can read one file",
+    )
 
-    command("merge", _merge, "apply unprocessed batches to silver and the customer mart", "data_dir", "lakehouse")
+    command("merge", _merge, "apply unprocessed batches to silver, marts and reports", "data_dir", "lakehouse")
+    command("update-customers", _update_customers, "apply the customer change feed likewise", "data_dir", "lakehouse")
 
     ingest = command("ingest", _ingest, "load newly arrived transaction files into bronze", "landing_dir", "lakehouse")
     ingest.add_argument("--every", help='keep running and look for files at this interval, such as "1 minute"')
@@ -109,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, "check the stored marts and reconcile them with silver", "lakehouse")
 
     history = command("history", _history, "show the stages of past runs, newest first", "lakehouse")
-    history.add_argument("--tolerance-pct", type=float, default=50, help="flag larger changes in record counts")
+    metrics = command("metrics", _metrics, "show each table's counts from run to run, newest first", "lakehouse")
+    for subparser in (history, metrics):
+        subparser.add_argument("--tolerance-pct", type=float, default=50, help="flag larger changes in record counts")
 
     command("superseded", _superseded, "list the paths that no table uses any more", "lakehouse")
 

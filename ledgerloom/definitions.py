@@ -20,9 +20,13 @@ class Definitions:
     def __contains__(self, name: str) -> bool:
         return name in self._texts
 
-    def sql(self, name: str) -> str:
-        """One statement for ``name`` that needs only the raw tables."""
-        steps = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in dict.fromkeys(self._steps(name)))
+    def sql(self, name: str, **stand_ins: str) -> str:
+        """One statement for ``name`` that needs only the raw tables.
+
+        ``stand_ins`` are whole statements that take the place of some definitions, by name.
+        """
+        texts = {**self._texts, **stand_ins}
+        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(self._steps(name)))
         return f"WITH {steps}\nSELECT * FROM {name}"
 
     def _steps(self, name: str) -> list[str]:

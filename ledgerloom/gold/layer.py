@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity, EntityTables
-from ledgerloom.execution import map_concurrently
+from ledgerloom.execution import map_concurrently, materialise
 from ledgerloom.gold import marts
 from ledgerloom.operators.frames import from_values
+from ledgerloom.operators.joins import balanced_join, narrowed_to
 from ledgerloom.operators.keys import replace_if_unique
+from ledgerloom.operators.merge import upsert
 from ledgerloom.sources.tables import Lakehouse
 
 
@@ -22,12 +24,14 @@ class Mart:
         build: computes it from the silver tables of ``inputs``.
         inputs: the entities it needs. It has one row per record of the first.
         audited: the columns whose nulls are monitored.
+        metric: what its number of rows is called in the health summary.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[Entity, ...]
     audited: tuple[str, ...]
+    metric: str
 
     @property
     def key(self) -> str:
@@ -45,30 +49,35 @@ CUSTOMER_360 = Mart(
     build=marts.customer_360,
     inputs=(CUSTOMERS, ACCOUNTS, TRANSACTIONS),
     audited=("customer_id", "customer_segment", "risk_rating"),
+    metric="Customers",
 )
 TRANSACTION_ANALYTICS = Mart(
     name="transaction_analytics",
     build=marts.transaction_analytics,
     inputs=(TRANSACTIONS, CUSTOMERS, ACCOUNTS, MERCHANTS),
     audited=("transaction_id", "customer_id", "account_id"),
+    metric="Transactions",
 )
 AML_RISK = Mart(
     name="aml_risk",
     build=marts.aml_risk,
     inputs=(ALERTS, TRANSACTIONS, CUSTOMERS, ACCOUNTS, MERCHANTS),
     audited=("alert_id", "customer_id", "transaction_id"),
+    metric="AML Alerts",
 )
 ACCOUNT_ANALYTICS = Mart(
     name="account_analytics",
     build=marts.account_analytics,
     inputs=(ACCOUNTS, TRANSACTIONS),
     audited=("account_id", "customer_id", "branch_id"),
+    metric="Accounts",
 )
 BRANCH_PERFORMANCE = Mart(
     name="branch_performance",
     build=marts.branch_performance,
     inputs=(BRANCHES, ACCOUNTS, TRANSACTIONS),
     audited=("branch_id", "city", "state"),
+    metric="Branches",
 )
 MARTS = (CUSTOMER_360, TRANSACTION_ANALYTICS, AML_RISK, ACCOUNT_ANALYTICS, BRANCH_PERFORMANCE)
 
@@ -78,6 +87,25 @@ def store_mart(lake: Lakehouse, mart: Mart, silver: EntityTables) -> Row:
     return replace_if_unique(lake.table("gold", mart.name), mart.from_silver(silver), mart.key)
 
 
+def refresh_mart(lake: Lakehouse, mart: Mart, silver: EntityTables, changed: DataFrame) -> None:
+    """Recompute and upsert only the rows of a stored mart that bear one of the ``changed`` ids.
+
+    ``changed`` has one column, without repeats: the mart's key, or a reference of the entity whose rows it has.
+    """
+    [column] = changed.columns
+    own, *others = mart.inputs
+    inputs = {**silver, own: balanced_join(silver[own], {column: changed}, "left_semi", row_id=own.key)}
+    for entity in others:
+        if column in entity.columns and column in (mart.key, entity.key):
+            inputs[entity] = narrowed_to(silver[entity], changed, column)
+    upsert(lake.table("gold", mart.name), materialise(mart.from_silver(inputs), mart.name), [mart.key])
+
+
+def stored_marts(lake: Lakehouse, entity: Entity) -> list[Mart]:
+    """The marts in ``lake`` that a change to ``entity`` can affect."""
+    return [mart for mart in MARTS if entity in mart.inputs and lake.table("gold", mart.name).exists()]
+
+
 def read_gold(lake: Lakehouse, wanted: tuple[Mart, ...] = MARTS) -> MartTables:
     """Stored marts, by default all five."""
     return {mart: lake.table("gold", mart.name).read() for mart in wanted}

@@ -2,21 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS
+from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS, EntityTables
+from ledgerloom.execution import map_concurrently
 from ledgerloom.gold import audits, layer, marts
-from ledgerloom.silver.records import read_all_trusted, read_trusted, snapshot_trusted
+from ledgerloom.operators.joins import balanced_join
+from ledgerloom.silver.records import read_all_trusted, read_trusted, snapshot_trusted, trusted_records
+from ledgerloom.sources.extracts import read_extracts
 from ledgerloom.sources.tables import Lakehouse
 
 
-def _stored(spark: SparkSession, data_dir: str, mart: layer.Mart) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, mart: layer.Mart, narrowed: EntityTables | None = None) -> DataFrame:
     lake = Lakehouse.fresh(spark)
-    layer.store_mart(lake, mart, read_all_trusted(spark, data_dir, mart.inputs))
+    layer.store_mart(lake, mart, {**read_all_trusted(spark, data_dir, mart.inputs), **(narrowed or {})})
     return lake.table("gold", mart.name).read()
 
 
-def _mart_rows(spark: SparkSession, data_dir: str) -> layer.MartTables:
-    """Each mart's rows with the columns it takes unchanged from silver, which include all audited ones."""
-    return {mart: read_trusted(spark, data_dir, mart.inputs[0]) for mart in layer.MARTS}
+def _marts_to_audit(spark: SparkSession, data_dir: str) -> layer.MartTables:
+    """The five marts, stored without the check of their grain, so that an audit can show a faulty build."""
+    lake, silver = Lakehouse.fresh(spark), snapshot_trusted(spark, data_dir)
+    map_concurrently(spark, lambda mart: lake.table("gold", mart.name).replace(mart.from_silver(silver)), layer.MARTS)
+    return layer.read_gold(lake)
 
 
 def gold_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +36,11 @@ def gold_transaction_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_aml_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert with the parties involved, flagged for priority and for high-risk parties."""
-    return _stored(spark, data_dir, layer.AML_RISK)
+    raw = read_extracts(spark, data_dir, (TRANSACTIONS, ALERTS))
+    alerted = {TRANSACTIONS.key: raw[ALERTS].select(TRANSACTIONS.key).distinct()}
+    placed = raw[TRANSACTIONS].select("*", "_metadata.row_index")
+    flagged = balanced_join(placed, alerted, "left_semi", row_id="row_index").drop("row_index")
+    return _stored(spark, data_dir, layer.AML_RISK, {TRANSACTIONS: trusted_records(flagged, TRANSACTIONS)})
 
 
 def gold_account_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +60,12 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each mart, as a first sign that a build went well."""
-    return audits.health_summary(_mart_rows(spark, data_dir))
+    return audits.health_summary(_marts_to_audit(spark, data_dir))
 
 
 def gold_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in the important columns of the five marts."""
-    return audits.null_audit(_mart_rows(spark, data_dir))
+    return audits.null_audit(_marts_to_audit(spark, data_dir))
 
 
 def gold_metric_sanity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,9 @@ def control_table(lake: Lakehouse) -> Table:
 
 @dataclass(frozen=True)
 class Pending:
-    """The ``rows`` of all unprocessed batches, and a filter on ``batch_id`` whose ``span`` covers them."""
+    """The ``batch_ids`` and ``rows`` of all unprocessed batches, and a filter on the id whose ``span`` covers them."""
 
+    batch_ids: DataFrame
     rows: DataFrame
     span: Column
 
@@ -61,7 +62,7 @@ def process_pending(batches: DataFrame, control: Table, store: Callable[[Pending
         if first is None:
             return
         span = F.col("batch_id").between(first, last)
-        store(Pending(_by_batch(batches.where(span), waiting, "left_semi"), span))
+        store(Pending(waiting, _by_batch(batches.where(span), waiting, "left_semi"), span))
         control.append(waiting.withColumn("processed_at", F.current_timestamp()).hint("rebalance"))
 
 

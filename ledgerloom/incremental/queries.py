@@ -1,7 +1,7 @@
 """Incremental jobs run on a folder of raw extracts.
 
-Each job first stores its starting tables in a fresh lakehouse. Loads and merges run twice, so that their
-result also shows that the second run changed nothing.
+Each job first stores its starting tables in a fresh lakehouse. Loads and merges of one table run twice, so
+that their result also shows that the second run changed nothing.
 """
 
 from contextlib import suppress
@@ -9,15 +9,25 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.bronze.layer import FIRST_BATCH
-from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from ledgerloom.gold.layer import CUSTOMER_360, store_mart
+from ledgerloom.analytics.layer import build_analytics_layer
+from ledgerloom.entities import CUSTOMERS, TRANSACTIONS
+from ledgerloom.execution import map_concurrently
+from ledgerloom.gold.layer import CUSTOMER_360, MARTS, Mart, MartTables, read_gold, store_mart
 from ledgerloom.incremental import batches, customers, transactions
 from ledgerloom.operators.keys import DuplicateKeyError, repeated_keys, require_unique
 from ledgerloom.operators.merge import join_on_keys, upsert
-from ledgerloom.silver.records import read_all_trusted, read_trusted
+from ledgerloom.plans.catch_up import apply_batches
+from ledgerloom.silver.layer import read_silver, store_all_silver, store_silver
+from ledgerloom.silver.records import read_trusted
 from ledgerloom.sources.delivery_lines import parse_lines
-from ledgerloom.sources.extracts import read_batches, read_customer_updates, read_file_lines, read_processed_batches
+from ledgerloom.sources.extracts import (
+    read_batches,
+    read_customer_updates,
+    read_extract,
+    read_extracts,
+    read_file_lines,
+    read_processed_batches,
+)
 from ledgerloom.sources.tables import Lakehouse, Table
 
 RUNS = 2
@@ -29,9 +39,12 @@ def _with_control_table(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
-def _store_first_load(lake: Lakehouse, data_dir: str) -> DataFrame:
-    first_load = read_trusted(lake.spark, data_dir, TRANSACTIONS).withColumn("batch_id", F.lit(FIRST_BATCH))
-    return lake.table("silver", TRANSACTIONS.name).replace(first_load)
+def _store_marts(lake: Lakehouse, data_dir: str, marts: tuple[Mart, ...]) -> MartTables:
+    """Store ``marts`` and the silver tables behind them."""
+    entities = tuple(dict.fromkeys(entity for mart in marts for entity in mart.inputs))
+    store_all_silver(lake, read_extracts(lake.spark, data_dir, entities))
+    map_concurrently(lake.spark, lambda mart: store_mart(lake, mart, read_silver(lake, mart.inputs)), marts)
+    return read_gold(lake, marts)
 
 
 def _store_customer_details(lake: Lakehouse, data_dir: str) -> Table:
@@ -102,19 +115,17 @@ def control_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the valid rows of unprocessed batches into the silver transactions, and return those."""
     lake = _with_control_table(spark, data_dir)
-    _store_first_load(lake, data_dir)
+    store_silver(lake, read_extract(spark, data_dir, TRANSACTIONS), TRANSACTIONS)
     for _ in range(RUNS):
         transactions.merge_pending(lake, read_batches(spark, data_dir))
-    return lake.table("silver", TRANSACTIONS.name).read()
+    return lake.table("silver", TRANSACTIONS.name).read().drop("ingestion_timestamp")
 
 
 def incremental_customer_360_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored customer mart up to date with the unprocessed batches, and show who changed."""
     lake = _with_control_table(spark, data_dir)
-    silver = read_all_trusted(spark, data_dir, (CUSTOMERS, ACCOUNTS))
-    store_mart(lake, CUSTOMER_360, {**silver, TRANSACTIONS: _store_first_load(lake, data_dir)})
+    before = _store_marts(lake, data_dir, (CUSTOMER_360,))[CUSTOMER_360]
     mart = lake.table("gold", CUSTOMER_360.name)
-    before = mart.read()
     for _ in range(RUNS):
         transactions.merge_pending(lake, read_batches(spark, data_dir))
 
@@ -125,6 +136,13 @@ def incremental_customer_360_refresh(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def medallion_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the unprocessed batches through silver, all marts and all reports; compare each table before and after."""
+    lake = _with_control_table(spark, data_dir)
+    build_analytics_layer(lake, _store_marts(lake, data_dir, MARTS))
+    return apply_batches(lake, read_batches(spark, data_dir))
+
+
 def merge_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before merging: how many transactions each unprocessed batch would insert, update or leave as is."""
     return transactions.change_summary(read_trusted(spark, data_dir, TRANSACTIONS), _pending_changes(spark, data_dir))
@@ -156,6 +174,16 @@ def customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return require_unique(target.read(), [CUSTOMERS.key])
 
 
+def customer_update_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the customer changes into silver and the marts that repeat them, and list the mart rows that change."""
+    lake, marts = Lakehouse.fresh(spark), tuple(mart for mart in MARTS if CUSTOMERS in mart.inputs)
+    before = _store_marts(lake, data_dir, marts)
+    customers.merge_updates(lake, read_customer_updates(spark, data_dir))
+    after = read_gold(lake, marts)
+    map_concurrently(spark, lambda mart: require_unique(after[mart], [mart.key]), marts)
+    return customers.changed_mart_rows(before, after)
+
+
 def upsert_duplicate_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the unreduced change feed to the merge, and list the repeated keys for which it is refused."""
     target = _store_customer_details(Lakehouse.fresh(spark), data_dir)

@@ -40,29 +40,50 @@ CLEAN_CATEGORIES = {
 }
 
 
-def row_counts(lake: Lakehouse, names: Mapping[str, Iterable[str]]) -> DataFrame:
-    """``layer, table_name, row_count`` for the stored tables named per layer, all counted in one job."""
+def table_totals(lake: Lakehouse, names: Mapping[str, Iterable[str]]) -> DataFrame:
+    """``layer, table_name, row_count, control_total`` for the tables named per layer, as they are now, in one job.
+
+    The control total adds up a table's first amount column. Bronze tables, which are not yet cleaned, have none.
+    """
+
+    def amounts(place: int) -> tuple[DataFrame, bool]:
+        layer, name = tables[place]
+        rows = lake.table(layer, name).read()
+        amount = next((column for column in rows.columns if column.endswith("amount") and layer != "bronze"), None)
+        return rows.selectExpr(f"{place} AS place", f"CAST({amount or 'NULL'} AS DECIMAL(38, 2)) AS amount"), bool(amount)
+
     tables = [(layer, name) for layer in names for name in names[layer]]
-    stored = map_concurrently(lake.spark, lambda table: lake.table(*table).read(), tables)
-    places = union_all(rows.selectExpr(f"{place} AS place") for place, rows in enumerate(stored))
-    counts = places.groupBy("place").count()
+    stored, are_totalled = zip(*map_concurrently(lake.spark, amounts, range(len(tables))))
+    totals = union_all(stored).groupBy("place").agg(F.count("*").alias("count"), F.sum("amount").alias("total"))
     labels = from_values(
         lake.spark,
-        [(place, *table) for place, table in enumerate(tables)],
-        "place int, layer string, table_name string",
+        [(place, *table, are_totalled[place]) for place, table in enumerate(tables)],
+        "place int, layer string, table_name string, is_totalled boolean",
+    )
+    return labels.join(totals, "place", "left").selectExpr(
+        "layer", "table_name", "nvl(count, 0) AS row_count", "IF(is_totalled, nvl(total, 0), NULL) AS control_total"
     )
-    return labels.join(counts, "place", "left").selectExpr("layer", "table_name", "coalesce(count, 0) AS row_count")
+
+
+def row_counts(lake: Lakehouse, names: Mapping[str, Iterable[str]]) -> DataFrame:
+    """`table_totals` without the control total, for which no column has to be read."""
+    return table_totals(lake, names).drop("control_total")
+
+
+def null_business_records(entity: Entity) -> str:
+    """The aggregate that counts an entity's rows without their main business value."""
+    lacks_value = f"{BUSINESS_COLUMNS[entity]} IS NULL" if entity in BUSINESS_COLUMNS else "false"
+    return f"count_if({lacks_value}) AS null_business_records"
 
 
 def load_profile(raw: EntityTables) -> DataFrame:
     """Per table: its rows, those without a key, and those without its main business value."""
     profiles = {}
     for entity, rows in raw.items():
-        lacks_value = f"{BUSINESS_COLUMNS[entity]} IS NULL" if entity in BUSINESS_COLUMNS else "false"
         profiles[entity.name] = rows.selectExpr(
             "count(*) AS total_records",
             f"count_if({entity.key} IS NULL) AS null_key_records",
-            f"count_if({lacks_value}) AS null_business_records",
+            null_business_records(entity),
         )
     return union_labelled("table_name", profiles)
 

@@ -3,12 +3,14 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.bronze.layer import FIRST_BATCH
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from ledgerloom.execution import materialise
 from ledgerloom.gold.layer import TRANSACTION_ANALYTICS
 from ledgerloom.operators.frames import union_labelled
-from ledgerloom.quality import duplicates, gate, integrity, profiles, publishing
+from ledgerloom.quality import duplicates, gate, integrity, profiles, publishing, resolution
 from ledgerloom.silver.records import read_all_trusted, read_trusted, snapshot_trusted, standardise
 from ledgerloom.sources.extracts import read_batches, read_extract, read_extracts
 from ledgerloom.sources.tables import Lakehouse
@@ -118,6 +120,14 @@ def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return passed.unionByName(rejected, allowMissingColumns=True)
 
 
+def quarantine_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which quarantined transactions a later valid delivery corrects, and which still lack any valid version."""
+    first_load = read_trusted(spark, data_dir, TRANSACTIONS).withColumn("batch_id", F.lit(FIRST_BATCH))
+    later = standardise(read_batches(spark, data_dir), TRANSACTIONS)
+    deliveries = later.unionByName(materialise(first_load, TRANSACTIONS.name), allowMissingColumns=True)
+    return resolution.follow_up(Lakehouse.fresh(spark), deliveries)
+
+
 def gated_gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back the transaction mart while the gate fails, quarantine the bad rows and publish the rest."""
     silver = snapshot_trusted(spark, data_dir, TRANSACTION_ANALYTICS.inputs)

@@ -3,50 +3,81 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.entities import ENTITIES, Entity, EntityTables
-from ledgerloom.execution import map_concurrently
-from ledgerloom.operators.frames import from_values
-from ledgerloom.operators.keys import replace_if_unique
-from ledgerloom.quality.duplicates import key_readiness
+from ledgerloom.bronze.layer import FIRST_BATCH
+from ledgerloom.entities import ENTITIES, TRANSACTIONS, Entity, EntityTables
+from ledgerloom.execution import map_concurrently, run_concurrently
+from ledgerloom.operators.frames import from_values, union_labelled
+from ledgerloom.operators.keys import key_counts, replace_if_unique
 from ledgerloom.quality.integrity import integrity_summary
+from ledgerloom.quality.metrics import record_metrics
+from ledgerloom.quality.profiles import null_business_records
 from ledgerloom.silver.records import trusted_records
+from ledgerloom.sources.key_ranges import KeyRanges
 from ledgerloom.sources.tables import Lakehouse
 
+_FIGURES = """
+    table_name string, total_records bigint, received_keys bigint, null_key_records bigint,
+    null_business_records bigint, silver_rows bigint, silver_keys bigint
+"""
+
 
 def store_silver(lake: Lakehouse, raw: DataFrame, entity: Entity) -> Row:
     """Replace an entity's silver table and return its audited key counts.
 
-    Rows keep the load time they have from bronze; rows straight from an extract are stamped now.
+    Rows keep the load time they have from bronze; rows straight from an extract are stamped now. Transactions
+    are readied for later merges: they bear the id of the first batch and are stored by ranges of their own id.
     """
-    records = trusted_records(raw, entity)
+    records, ranges = trusted_records(raw, entity), None
     if "ingestion_timestamp" not in records.columns:
         records = records.withColumn("ingestion_timestamp", F.current_timestamp())
-    return replace_if_unique(lake.table("silver", entity.name), records, entity.key)
+    if entity is TRANSACTIONS:
+        records, ranges = records.withColumn("batch_id", F.lit(FIRST_BATCH)), KeyRanges.measure(raw, entity.key)
+    return replace_if_unique(lake.table("silver", entity.name), records, entity.key, ranges)
+
 
+def store_all_silver(lake: Lakehouse, raw: EntityTables) -> dict[str, Row]:
+    """`store_silver` for several entities side by side, with the counts by table name."""
+    counts = map_concurrently(lake.spark, lambda entity: store_silver(lake, raw[entity], entity), raw)
+    return {entity.name: count for entity, count in zip(raw, counts)}
 
-def read_silver(lake: Lakehouse) -> EntityTables:
-    """The six stored silver tables."""
-    return {entity: lake.table("silver", entity.name).read() for entity in ENTITIES}
+
+def read_silver(lake: Lakehouse, entities: tuple[Entity, ...] = ENTITIES) -> EntityTables:
+    """Stored silver tables, by default all six."""
+    return {entity: lake.table("silver", entity.name).read() for entity in entities}
 
 
 def build_silver_layer(lake: Lakehouse, raw: EntityTables) -> DataFrame:
     """Replace the six silver tables and return how many records each lost as repeats.
 
     The audit layer receives that report, the state of the keys before deduplication, and the count of
-    broken references, which are reported but not removed.
+    broken references, which are reported but not removed. Last, each table's figures join those of earlier builds.
     """
-    readiness = lake.table("audit", "key_readiness").replace(key_readiness(raw))
-    counts = map_concurrently(lake.spark, lambda entity: store_silver(lake, raw[entity], entity), ENTITIES)
-    lake.table("audit", "integrity_summary").replace(integrity_summary(read_silver(lake)))
-
-    stored = from_values(
-        lake.spark,
-        [(entity.name, count.total_rows, count.unique_keys) for entity, count in zip(ENTITIES, counts)],
-        "table_name string, total_rows bigint, unique_keys bigint",
+    profiles = {entity.name: key_counts(rows, entity.key, null_business_records(entity)) for entity, rows in raw.items()}
+    received, stored = run_concurrently(
+        lake.spark, union_labelled("table_name", profiles).collect, lambda: store_all_silver(lake, raw)
+    )
+    measured = [(*row, stored[row.table_name].total_rows, stored[row.table_name].unique_keys) for row in received]
+    figures = from_values(lake.spark, measured, _FIGURES)
+    figures = figures.withColumn("duplicate_records", F.expr("total_records - received_keys"))
+    readiness = figures.selectExpr(
+        "table_name",
+        "total_records AS total_rows",
+        "received_keys AS unique_keys",
+        "null_key_records AS null_keys",
+        "duplicate_records",
     )
-    losses = (
-        readiness.selectExpr("table_name", "total_rows AS source_records")
-        .join(stored, "table_name")
-        .withColumn("records_removed", F.expr("source_records - total_rows"))
+    losses = figures.selectExpr(
+        "table_name",
+        "total_records AS source_records",
+        "silver_rows AS total_rows",
+        "silver_keys AS unique_keys",
+        "total_records - silver_rows AS records_removed",
+    )
+    *_, stored_losses = run_concurrently(
+        lake.spark,
+        lambda: lake.table("audit", "integrity_summary").replace(integrity_summary(read_silver(lake))),
+        lambda: lake.table("audit", "key_readiness").replace(readiness),
+        lambda: lake.table("audit", "silver_records").replace(losses),
     )
-    return lake.table("audit", "silver_records").replace(losses)
+    record_metrics(lake, figures)
+    return stored_losses

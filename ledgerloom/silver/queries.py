@@ -26,7 +26,7 @@ def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most complete standardised record of each transaction."""
-    return _stored(spark, data_dir, TRANSACTIONS)
+    return _stored(spark, data_dir, TRANSACTIONS).drop("batch_id")
 
 
 def silver_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.definitions import LIBRARY, Definitions
 from ledgerloom.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from ledgerloom.gold.layer import CUSTOMER_360, store_mart
+from ledgerloom.gold.layer import AML_RISK, CUSTOMER_360, TRANSACTION_ANALYTICS, store_mart
 from ledgerloom.gold.marts import customer_360
 from ledgerloom.incremental import batches, transactions
-from ledgerloom.silver.layer import store_silver
+from ledgerloom.incremental.queries import customer_update_propagation
+from ledgerloom.silver.layer import store_all_silver
 from ledgerloom.silver.records import read_all_trusted
-from ledgerloom.sources.extracts import read_batches, read_extract
-from tests.support import bag, plan_of, stopping_before_publishing, utc
+from ledgerloom.sources.extracts import read_batches, read_extract, read_extracts
+from tests.support import bag, plan_of, run_sql, stopping_before_publishing, utc
 
 
 @pytest.fixture
@@ -50,7 +52,7 @@ def test_a_batch_id_is_registered_once(spark, lake, odd_dir):
     "stop_at",
     [
         "quarantine/batch_transactions",
-        "control/stale_customers",
+        "control/stale_ids",
         "silver/transactions",
         "gold/customer_360",
         "control/processed_batches",
@@ -58,7 +60,7 @@ def test_a_batch_id_is_registered_once(spark, lake, odd_dir):
 )
 def test_a_stopped_merge_ends_like_a_rebuild(spark, lake, odd_dir, delivered, stop_at):
     silver = read_all_trusted(spark, odd_dir, CUSTOMER_360.inputs)
-    store_silver(lake, read_extract(spark, odd_dir, TRANSACTIONS), TRANSACTIONS)
+    store_all_silver(lake, read_extracts(spark, odd_dir, CUSTOMER_360.inputs))
     store_mart(lake, CUSTOMER_360, silver)
     with pytest.raises(InterruptedError), stopping_before_publishing(stop_at):
         transactions.merge_pending(lake, delivered)
@@ -71,5 +73,20 @@ def test_a_stopped_merge_ends_like_a_rebuild(spark, lake, odd_dir, delivered, st
     assert bag(lake.table("gold", "customer_360").read()) == bag(
         customer_360(silver[CUSTOMERS], silver[ACCOUNTS], merged)
     )
-    assert lake.table("control", "stale_customers").read().isEmpty()
+    assert lake.table("control", "stale_ids").read().isEmpty()
     assert lake.table("quarantine", "batch_transactions").read().count() == rejected.count()
+
+
+def test_the_listed_mart_rows_are_those_that_a_rebuild_from_merged_customers_changes(spark, odd_dir):
+    definitions, expected = Definitions(LIBRARY), []
+    for mart in (CUSTOMER_360, TRANSACTION_ANALYTICS, AML_RISK):
+        columns, old_rows = run_sql(definitions.sql(f"gold_{mart.name}"), odd_dir)
+        merged = definitions.sql(f"gold_{mart.name}", silver_customers=definitions.sql("merged_customers"))
+        risk = "risk_rating" if mart is CUSTOMER_360 else "customer_risk_rating"
+        risks = {row[0]: row[columns.index(risk)] for row in old_rows}
+        for row in set(run_sql(merged, odd_dir)[1]) - set(old_rows):
+            new, change = dict(zip(columns, row)), "UPDATED" if row[0] in risks else "INSERTED"
+            further = (new.get(name) for name in (risk, "total_transactions", "involves_high_risk_party"))
+            expected.append((mart.name, row[0], change, new["customer_id"], risks.get(row[0]), *further))
+    assert {row[2] for row in expected} == {"UPDATED", "INSERTED"}
+    assert bag(customer_update_propagation(spark, odd_dir)) == bag(expected)

@@ -9,13 +9,20 @@ from ledgerloom.bronze.deliveries import loaded_table
 from ledgerloom.catalogue import QUERIES
 from ledgerloom.definitions import LIBRARY, Definitions
 from ledgerloom.entities import TRANSACTIONS
+from ledgerloom.execution import map_concurrently
+from ledgerloom.gold.audits import reconciliation
+from ledgerloom.gold.layer import read_gold
 from ledgerloom.incremental.batches import control_table
-from ledgerloom.plans.medallion import DELIVERED_TABLES, run_lakehouse
+from ledgerloom.incremental.transactions import batch_footprint
+from ledgerloom.plans.catch_up import apply_batches, apply_customer_updates, gold_inputs
+from ledgerloom.plans.medallion import DELIVERED_TABLES, run_lakehouse, run_through_gate
 from ledgerloom.plans.run_log import finishing_runs, run_history, volume_changes
 from ledgerloom.quality.publishing import QualityGateError
-from ledgerloom.sources.extracts import read_processed_batches
+from ledgerloom.sources.extracts import read_batches, read_customer_updates, read_processed_batches
 from tests.odd_tables import HEADER, odd_tables, write_sources
-from tests.support import assert_equals_sql, stopping_before_publishing
+from tests.support import assert_equals_sql, bag, run_sql, stopping_before_publishing
+
+DEFINITIONS = Definitions(LIBRARY)
 
 
 @pytest.fixture
@@ -31,6 +38,15 @@ def _files(lake, *layers):
     return {(path, path.stat().st_mtime_ns) for layer in layers for path in Path(lake.root, layer).rglob("*")}
 
 
+def _assert_layers_equal_sql(lake, data_dir, layers, **stand_ins):
+    def compare(table):
+        layer, name = table
+        definition = DEFINITIONS.sql(name if layer == "analytics" else f"{layer}_{name}", **stand_ins)
+        assert_equals_sql(lake.table(layer, name).read().drop("batch_id"), definition, data_dir)
+
+    map_concurrently(lake.spark, compare, [(layer, name) for layer in layers for name in DELIVERED_TABLES[layer]])
+
+
 def test_a_run_stopped_in_gold_is_resumed_there_and_ends_with_the_right_tables(spark, lake, source_dir, odd_dir):
     with pytest.raises(InterruptedError), stopping_before_publishing("gold/aml_risk"):
         run_lakehouse(spark, source_dir, lake.root)
@@ -44,10 +60,53 @@ def test_a_run_stopped_in_gold_is_resumed_there_and_ends_with_the_right_tables(s
     assert _statuses(lake, 2) == ["SKIPPED", "SKIPPED", "SKIPPED", "SUCCEEDED", "SUCCEEDED"]
     finishers = dict(finishing_runs(run_history(lake)).collect())
     assert finishers == {"ingestion": 1, "bronze": 1, "silver": 1, "gold": 2, "analytics": 2}
-    definitions = Definitions(LIBRARY)
-    for layer, prefix in {"silver": "silver_", "gold": "gold_", "analytics": ""}.items():
-        for name in DELIVERED_TABLES[layer]:
-            assert_equals_sql(lake.table(layer, name).read(), definitions.sql(prefix + name), odd_dir)
+    _assert_layers_equal_sql(lake, odd_dir, ["silver", "gold", "analytics"])
+
+
+def test_a_reload_and_replay_that_are_both_stopped_end_like_one_merge(spark, lake, source_dir, odd_dir):
+    batches, processed = read_batches(spark, odd_dir), read_processed_batches(spark, odd_dir)
+    control_table(lake).replace(processed)
+    run_lakehouse(spark, source_dir, lake.root)
+    changes = {row.table_name: row for row in apply_batches(lake, batches).collect()}
+    after_first_merge = bag(batch_footprint(lake))
+    assert len(changes) == 26 and changes["transactions"].rows_after > changes["transactions"].rows_before
+    assert changes["transactions"][2:] == changes["transaction_analytics"][2:]
+
+    with pytest.raises(InterruptedError), stopping_before_publishing("control/merged_batches"):
+        run_lakehouse(spark, source_dir, lake.root)
+    run_lakehouse(spark, source_dir, lake.root)
+    assert bag(control_table(lake).read()) == bag(processed)
+    with pytest.raises(InterruptedError), stopping_before_publishing("gold/branch_performance"):
+        apply_batches(lake, batches)
+    apply_batches(lake, batches)
+
+    assert bag(batch_footprint(lake)) == after_first_merge
+    merged = DEFINITIONS.sql("merged_transactions")
+    _assert_layers_equal_sql(lake, odd_dir, ["silver", "gold", "analytics"], silver_transactions=merged)
+    totals = reconciliation(gold_inputs(lake), read_gold(lake)).collect()
+    assert [row.silver_amount - row.mart_amount - row.unattributed_amount for row in totals] == [0, 0, 0]
+
+
+def test_a_quarantining_run_builds_on_passed_rows_and_later_changes_keep_it_so(spark, lake, source_dir, odd_dir):
+    tables = {row[:2]: row[2:] for row in run_through_gate(spark, source_dir, lake.root).collect()}
+    passed = DEFINITIONS.sql("passed_transactions")
+    _, [totals] = run_sql(f"SELECT count(*), sum(amount), 'PASS' FROM ({passed})", odd_dir)
+    assert len(tables) == 35 and tables["bronze", "transactions"][1] is tables["silver", "branches"][1] is None
+    assert tables["gate", "transaction_quality_passed"] == tables["gold", "transaction_analytics"] == totals
+    assert bag(lake.table("audit", "gate_verdicts").read().select("gate_status")) == bag([("FAIL",), ("PASS",)])
+
+    control_table(lake).replace(read_processed_batches(spark, odd_dir))
+    apply_batches(lake, read_batches(spark, odd_dir))
+    apply_customer_updates(lake, read_customer_updates(spark, odd_dir))
+    valid = DEFINITIONS.sql("passed_transactions", silver_transactions=DEFINITIONS.sql("merged_transactions"))
+    stand_ins = {"silver_transactions": valid, "silver_customers": DEFINITIONS.sql("merged_customers")}
+    _assert_layers_equal_sql(lake, odd_dir, ["gold", "analytics"], **stand_ins)
+
+
+def test_a_quarantining_run_without_any_passed_row_reports_the_failure(spark, lake, tmp_path):
+    source_dir = write_sources(tmp_path / "unfit", {**odd_tables(), TRANSACTIONS.extract: [{"transaction_id": "T1"}]})
+    assert bag(run_through_gate(spark, source_dir, lake.root).select("gate_status")) == {("FAIL",): 15}
+    assert not _files(lake, "gold", "analytics")
 
 
 def test_a_missing_source_is_retried_and_then_blocks_everything(spark, lake, tmp_path):
@@ -84,22 +143,21 @@ def test_the_command_line_reruns_a_finished_lakehouse_from_the_start(spark, lake
     assert sorted(output("run", source_dir, lake.root)) == sorted(output("run", source_dir, lake.root))
     assert "success_rate_pct" in output("show", lake.root, "analytics", "transaction_success_rate")[1]
     assert sum("SUCCEEDED" in line for line in output("history", lake.root)) == 10
+    assert sum("merchants" in line for line in output("metrics", lake.root)) == 2
     assert sum("/gold/" in line and "/data-" in line for line in output("superseded", lake.root)) == 5
 
 
 def test_the_command_line_audits_and_feeds_a_lakehouse(spark, lake, source_dir, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    definitions = Definitions(LIBRARY)
     cli.main(["run", source_dir, lake.root])
 
     cli.main(["audit", lake.root])
     for audit in ("health_summary", "null_audit", "metric_sanity", "relationship_audit", "reconciliation"):
-        assert_equals_sql(lake.table("audit", f"gold_{audit}").read(), definitions.sql(f"gold_{audit}"), odd_dir)
+        assert_equals_sql(lake.table("audit", f"gold_{audit}").read(), DEFINITIONS.sql(f"gold_{audit}"), odd_dir)
 
     control_table(lake).replace(read_processed_batches(spark, odd_dir))
     cli.main(["merge", odd_dir, lake.root])
-    merged = f"SELECT * EXCLUDE (batch_id) FROM ({definitions.sql('incremental_silver_merge')})"
-    assert_equals_sql(lake.table("silver", "transactions").read(), merged, odd_dir)
+    assert_equals_sql(lake.table("silver", "transactions").read(), DEFINITIONS.sql("incremental_silver_merge"), odd_dir)
 
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "cards.csv").write_text(f"{HEADER}\nT1,,,,,,,9.5,,,\n")

@@ -1,16 +1,17 @@
 """Alert streams. Their tables end up the same however the input is ordered, cut or restarted."""
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerloom.entities import ALERTS, CUSTOMERS, MERCHANTS, TRANSACTIONS, EntityTables
+from ledgerloom.entities import ALERTS, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity
 from ledgerloom.execution import cached
 from ledgerloom.gold.marts import flagged_alerts
-from ledgerloom.operators.dedup import drop_streamed_repeats
-from ledgerloom.operators.merge import join_on_keys, revise, upsert_best
+from ledgerloom.operators.dedup import drop_streamed_repeats, keep_best
+from ledgerloom.operators.merge import look_up, revise
 from ledgerloom.silver.records import preference, standardise
 from ledgerloom.sources.tables import Lakehouse, Table
 from ledgerloom.streaming.runner import start_stream
@@ -26,28 +27,40 @@ def queue_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "alert_queue")
 
 
-def maintain_queue(
-    lake: Lakehouse, arrivals: DataFrame, silver: EntityTables, every: str | None = None
-) -> StreamingQuery:
-    """Enrich raw alert ``arrivals`` from the static ``silver`` tables and keep the urgent ones in the queue.
+def maintain_queue(lake: Lakehouse, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Enrich raw alert ``arrivals`` from the silver tables of ``lake`` and keep the urgent ones in the queue.
 
     The best copy of every alert is stored beside the queue. A better copy can therefore add an alert to
-    the queue, change it or remove it, and a worse one that comes later cannot undo that.
+    the queue, change it or remove it, and a worse one that comes later cannot undo that. A micro-batch first
+    fetches the few silver rows that it names, from their id ranges alone, and all joins work on those.
     """
     keys = [ALERTS.key]
     best_copies = lake.table("silver", "live_alerts")
 
+    def named(entity: Entity, by: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(look_up(lake.table("silver", entity.name), by.dropna(subset=entity.key), entity.key))
+
     def store(alerts: DataFrame, _: int) -> None:
-        upsert_best(best_copies, alerts, keys, preference(ALERTS))
-        with cached(join_on_keys(best_copies.read(), alerts.select(keys).distinct(), keys, "left_semi")) as current:
-            flagged = flagged_alerts(current, silver[TRANSACTIONS], silver[CUSTOMERS], silver[MERCHANTS])
-            with cached(flagged.select(QUEUE_COLUMNS)) as enriched:
-                urgent = enriched.where("is_high_priority = 1 OR involves_high_risk_party = 1")
-                revise(queue_table(lake), enriched, keys, lambda _: urgent.hint("rebalance"))
+        with (
+            cached(keep_best(alerts, keys, preference(ALERTS))) as arrived,
+            cached(_best_so_far(best_copies, arrived)) as current,
+            named(TRANSACTIONS, by=current) as transactions,
+            named(CUSTOMERS, by=current) as customers,
+            named(MERCHANTS, by=transactions) as merchants,
+        ):
+            enriched = flagged_alerts(current, transactions, customers, merchants).select(QUEUE_COLUMNS)
+            urgent = enriched.where("is_high_priority = 1 OR involves_high_risk_party = 1")
+            revise(best_copies, current, keys, lambda _: current)
+            revise(queue_table(lake), current, keys, lambda _: urgent)
 
     return start_stream(lake, "maintain_queue", standardise(arrivals, ALERTS), store, every)
 
 
+def _best_so_far(best_copies: Table, arrived: DataFrame) -> DataFrame:
+    earlier = look_up(best_copies, arrived, ALERTS.key) if best_copies.exists() else arrived.limit(0)
+    return keep_best(arrived.unionByName(earlier), [ALERTS.key], preference(ALERTS))
+
+
 def matches_table(lake: Lakehouse) -> Table:
     """Pairs of an alert and the transaction it followed, with the ``lag_seconds`` between them."""
     return lake.table("gold", "alert_matches")
@@ -60,29 +73,33 @@ def match_transactions(
     within: timedelta = timedelta(days=7),
     every: str | None = None,
     state_partitions: int | None = None,
+    salts: int = 64,
 ) -> StreamingQuery:
     """Join two raw streams, storing each alert that follows its transaction ``within`` the given time.
 
     Either side may arrive first and by any margin, so there is no watermark. Repeats are dropped before
-    the join, where they would multiply. Time is cut into periods as long as the allowed lag, and the
-    period is part of the join key: an id that is reused all year is then spread over many tasks, and an
-    alert meets only the transactions of its own period and the one before.
+    the join, where they would multiply. Time is cut into periods of four times the allowed lag, and an
+    alert meets only the transactions of the periods that its lag reaches. Within a period, a transaction takes one
+    of ``salts`` by a hash of its time, and the far fewer alerts are copied to all. So an id is spread over many
+    tasks, whether it is reused all year or all day. ``within`` and ``salts`` must not change after the first start.
     """
     longest = int(within.total_seconds())
     paid = standardise(transactions, TRANSACTIONS).select("transaction_id", "transaction_timestamp").dropna()
     raised = standardise(alerts, ALERTS).select("alert_id", "transaction_id", "alert_timestamp")
     raised = raised.dropna(subset=["transaction_id", "alert_timestamp"])
 
-    def period(time: str) -> Column:
-        return F.floor(F.unix_seconds(time) / max(longest, 1))
+    def period(seconds: Column) -> Column:
+        return F.floor(seconds / max(4 * longest, 1))
 
-    periods_before_alert = F.array(period("alert_timestamp") - 1, period("alert_timestamp"))
-    payments = drop_streamed_repeats(paid).withColumn("period", period("transaction_timestamp"))
-    lag = F.unix_seconds("alert_timestamp") - F.unix_seconds("transaction_timestamp")
+    raised_at, paid_at = F.unix_seconds("alert_timestamp"), F.unix_seconds("transaction_timestamp")
+    salt = F.pmod(F.hash(paid_at), F.lit(salts))
+    payments = drop_streamed_repeats(paid).withColumns({"period": period(paid_at), "salt": salt})
+    lag = raised_at - paid_at
     matches = (
         drop_streamed_repeats(raised)
-        .withColumn("period", F.explode(periods_before_alert))
-        .join(payments, ["transaction_id", "period"])
+        .withColumn("period", F.explode(F.sequence(period(raised_at - longest), period(raised_at))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(payments, ["transaction_id", "period", "salt"])
         .where(lag.between(0, longest))
         .select("alert_id", "transaction_id", "alert_timestamp", "transaction_timestamp", lag.alias("lag_seconds"))
     )

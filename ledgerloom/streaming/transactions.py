@@ -51,7 +51,8 @@ def gate_transactions(lake: Lakehouse, arrivals: DataFrame, every: str | None =
     """Standardise raw ``arrivals`` and append each to the passed table or, with a reason, to the quarantine."""
 
     def store(transactions: DataFrame, micro_batch: int) -> None:
-        append_all(lake, dict(zip(_gate_tables(lake), split_valid(transactions))), micro_batch)
+        with cached(transactions):
+            append_all(lake, dict(zip(_gate_tables(lake), split_valid(transactions))), micro_batch)
 
     return start_stream(lake, "gate_transactions", standardise(arrivals, TRANSACTIONS), store, every)
 
@@ -70,13 +71,15 @@ def maintain_silver(lake: Lakehouse, arrivals: DataFrame, every: str | None = No
     """Keep the best copy of each transaction among raw ``arrivals`` in the silver table.
 
     The table itself is the memory of what has been seen, so a better copy wins however late it comes.
+    Streamed rows belong to no batch.
     """
     target = lake.table("silver", TRANSACTIONS.name)
 
     def store(transactions: DataFrame, _: int) -> None:
         upsert_best(target, transactions, [TRANSACTIONS.key], preference(TRANSACTIONS))
 
-    stamped = standardise(arrivals, TRANSACTIONS).withColumn("ingestion_timestamp", F.current_timestamp())
+    lineage = {"ingestion_timestamp": F.current_timestamp(), "batch_id": F.lit(None).cast("string")}
+    stamped = standardise(arrivals, TRANSACTIONS).withColumns(lineage)
     return start_stream(lake, "maintain_silver", stamped, store, every)
 
 

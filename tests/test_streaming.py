@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.bronze.deliveries import loaded_table, malformed_table
-from ledgerloom.entities import ALERTS, CUSTOMERS, TRANSACTIONS
+from ledgerloom.entities import ALERTS, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from ledgerloom.functions import utc
 from ledgerloom.gold.layer import AML_RISK
 from ledgerloom.incremental.queries import customer_upsert, latest_customer_updates
 from ledgerloom.operators.dedup import drop_streamed_repeats
 from ledgerloom.quality.gate import split_valid
+from ledgerloom.silver.layer import store_all_silver
 from ledgerloom.silver.records import read_all_trusted, read_trusted, standardise
 from ledgerloom.sources.delivery_lines import parse_lines
-from ledgerloom.sources.extracts import read_batches, read_extract, read_file_lines
+from ledgerloom.sources.extracts import read_batches, read_extract, read_extracts, read_file_lines
 from ledgerloom.streaming import alerts, customers, transactions
 from ledgerloom.streaming.runner import STATE_SETTINGS, STATE_STORE, arriving_rows, start_stream
 from tests.odd_tables import SCHEMAS, odd_tables
-from tests.support import bag, stopping_before_publishing
+from tests.support import bag, stopping_before_publishing, unreadable
 
 WAVES = 3
 HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -120,7 +121,8 @@ def test_an_older_change_never_overwrites_a_newer_one(spark, lake, odd_dir, tmp_
 
 def test_the_queue_holds_the_urgent_rows_of_the_alert_mart(spark, lake, odd_dir, tmp_path):
     feed, silver = Feed(spark, tmp_path, ALERTS.extract), read_all_trusted(spark, odd_dir)
-    play(lambda: alerts.maintain_queue(lake, feed.stream, silver), feed.deliver, crash_at="gold/alert_queue")
+    store_all_silver(lake, read_extracts(spark, odd_dir, (TRANSACTIONS, CUSTOMERS, MERCHANTS)))
+    play(lambda: alerts.maintain_queue(lake, feed.stream), feed.deliver, crash_at="gold/alert_queue")
     urgent = AML_RISK.from_silver(silver).where("is_high_priority + involves_high_risk_party > 0")
     assert bag(alerts.queue_table(lake).read()) == bag(urgent.select(alerts.QUEUE_COLUMNS))
 
@@ -129,7 +131,8 @@ def test_a_running_stream_takes_a_downgraded_alert_off_the_queue_for_good(spark,
     sketchy = {"alert_id": "L1", "severity": "HIGH"}
     complete = {"alert_id": "L1", "severity": "LOW", "case_status": "CLEARED"}
     feed = Feed(spark, tmp_path, ALERTS.extract, [sketchy, complete, sketchy])
-    stream = alerts.maintain_queue(lake, feed.stream, read_all_trusted(spark, odd_dir), every="100 milliseconds")
+    store_all_silver(lake, read_extracts(spark, odd_dir, (TRANSACTIONS, CUSTOMERS, MERCHANTS)))
+    stream = alerts.maintain_queue(lake, feed.stream, every="100 milliseconds")
     sizes = []
     try:
         for wave in range(WAVES):
@@ -141,6 +144,31 @@ def test_a_running_stream_takes_a_downgraded_alert_off_the_queue_for_good(spark,
     assert sizes == [1, 0, 0]
 
 
+def test_enriching_recent_alerts_reads_no_older_transactions(spark, lake, sample_dir, tmp_path):
+    store_all_silver(lake, read_extracts(spark, sample_dir, (TRANSACTIONS, CUSTOMERS, MERCHANTS)))
+    silver = lake.table("silver", TRANSACTIONS.name)
+    last_range = len(silver.ranges().bounds)
+    recent = silver.read([last_range]).where("amount > 0").first()
+    raised = [{"alert_id": "L1", "severity": "HIGH", "transaction_id": recent.transaction_id}]
+    feed = Feed(spark, tmp_path, ALERTS.extract, raised)
+    feed.deliver(0)
+    with unreadable(silver.read(range(last_range))):
+        alerts.maintain_queue(lake, feed.stream).awaitTermination()
+    assert [alert.transaction_amount for alert in alerts.queue_table(lake).read().collect()] == [recent.amount]
+
+
+def test_an_id_that_is_reused_all_day_is_matched_by_all_tasks(spark, lake, tmp_path):
+    times = [f"{datetime(2024, 5, 1) + timedelta(seconds=second)}" for second in range(8000)]
+    payments = [{"transaction_id": "T1", "transaction_timestamp": time} for time in times]
+    alert = {"alert_id": "L1", "transaction_id": "T1", "alert_timestamp": "2024-05-02 00:00:00"}
+    raised, paid = Feed(spark, tmp_path, ALERTS.extract, [alert]), Feed(spark, tmp_path, TRANSACTIONS.extract, payments)
+    for feed, wave in product([raised, paid], range(WAVES)):
+        feed.deliver(wave)
+    alerts.match_transactions(lake, raised.stream, paid.stream, state_partitions=8).awaitTermination()
+    per_task = [count for _, count in alerts.matches_table(lake).read().groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 8000 and max(per_task) < 2 * 8000 / 8
+
+
 @pytest.mark.parametrize("chosen_store", [None, HEAP_STORE])
 def test_alerts_meet_their_transactions_whichever_comes_first(spark, lake, odd_dir, tmp_path, chosen_store):
     if chosen_store:

@@ -67,11 +67,17 @@ def active_customers(transactions: DataFrame) -> DataFrame:
     """Per month and channel, about how many customers and accounts made a successful transaction."""
     return (
         transactions.where("status = 'SUCCESS'")
-        .groupBy(utc.month_start("transaction_timestamp").alias("transaction_month"), "channel")
+        .groupBy(utc.month_start("transaction_timestamp").alias("transaction_month"), "channel", _lane())
         .agg(
-            F.count("*").alias("transaction_count"),
-            F.hll_sketch_estimate(_distinct_sketch("customer_id")).alias("active_customers"),
-            F.hll_sketch_estimate(_distinct_sketch("account_id")).alias("active_accounts"),
+            F.count("*").alias("transactions"),
+            _distinct_sketch("customer_id").alias("customers"),
+            _distinct_sketch("account_id").alias("accounts"),
+        )
+        .groupBy("transaction_month", "channel")
+        .agg(
+            F.sum("transactions").alias("transaction_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"),
+            F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("active_accounts"),
         )
     )
 

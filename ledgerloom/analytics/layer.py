@@ -1,8 +1,8 @@
 """The standing reports, and storing them."""
 
 from ledgerloom.analytics import reports
-from ledgerloom.execution import map_concurrently
-from ledgerloom.gold.layer import AML_RISK, BRANCH_PERFORMANCE, CUSTOMER_360, TRANSACTION_ANALYTICS, MartTables
+from ledgerloom.execution import map_concurrently, materialise
+from ledgerloom.gold.layer import AML_RISK, BRANCH_PERFORMANCE, CUSTOMER_360, TRANSACTION_ANALYTICS, Mart, MartTables
 from ledgerloom.sources.tables import Lakehouse
 
 # Each table of the analytics layer, with the mart it is answered from and the report that does so.
@@ -27,10 +27,13 @@ REPORTED_MARTS = tuple(dict.fromkeys(mart for mart, _ in REPORTS.values()))
 
 
 def build_analytics_layer(lake: Lakehouse, gold: MartTables) -> None:
-    """Replace all standing reports, answering them from the same marts."""
+    """Replace all standing reports, answering them from the same marts. The largest mart is scanned only once."""
 
-    def store(name: str) -> None:
-        mart, report = REPORTS[name]
-        lake.table("analytics", name).replace(report(gold[mart]))
+    def store_reports(mart: Mart) -> None:
+        rows = gold[mart]
+        if mart is TRANSACTION_ANALYTICS:
+            rows = materialise(reports.transaction_summary(rows), "transaction-summary")
+        own = {name: report for name, (source, report) in REPORTS.items() if source is mart}
+        map_concurrently(lake.spark, lambda name: lake.table("analytics", name).replace(own[name](rows)), own)
 
-    map_concurrently(lake.spark, store, REPORTS)
+    map_concurrently(lake.spark, store_reports, REPORTED_MARTS)

@@ -10,35 +10,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import utc
-from ledgerloom.functions.measures import is_high, percentage, successful_amount
+from ledgerloom.functions.measures import flag, is_high, mean_amount, percentage
 
 TOP = 20
 # The usual alert severities, gravest first.
 SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 
 
+def transaction_summary(transactions: DataFrame) -> DataFrame:
+    """The transaction mart reduced, in one scan, to what its eight standing reports group by and add up.
+
+    Each of those reports accepts this summary in place of the mart.
+    """
+    groups = "transaction_month transaction_status channel transaction_type merchant_category".split()
+    measures = ("transactions", "priced", "amount", "is_negative_amount")
+    return (
+        _additive(transactions)
+        .groupBy(*groups, "is_successful", "is_unmapped_merchant")
+        .agg(*(F.sum(measure).alias(measure) for measure in measures))
+    )
+
+
+def _additive(transactions: DataFrame) -> DataFrame:
+    """A summary as it is, or mart rows as summaries of one transaction each."""
+    if "priced" in transactions.columns:
+        return transactions
+    month = utc.month_start("transaction_timestamp")
+    return transactions.withColumns(
+        {"transaction_month": month, "transactions": F.lit(1), "priced": flag(F.isnotnull("amount"))}
+    )
+
+
+def _count() -> Column:
+    return F.sum("transactions").alias("transaction_count")
+
+
+def _total(amount: str = "amount") -> Column:
+    return F.expr(f"CAST(sum({amount}) AS DECIMAL(28, 2))")
+
+
 def _successful_value() -> Column:
     """Unsuccessful rows add 0, so the value is null only if it rests on missing amounts alone."""
-    return F.expr("sum(CASE WHEN is_successful = 1 THEN amount ELSE 0 END)")
+    return _total("IF(is_successful = 1, amount, 0)")
 
 
-def _volume_and_value(transactions: DataFrame, group: Column | str, value_name: str) -> DataFrame:
-    return transactions.groupBy(group).agg(
-        F.count("*").alias("transaction_count"),
-        _successful_value().alias(value_name),
-        F.avg(successful_amount("transaction_status")).alias("average_successful_amount"),
+def _volume_and_value(transactions: DataFrame, group: str, value_name: str) -> DataFrame:
+    return (
+        _additive(transactions)
+        .groupBy(group)
+        .agg(_count(), _successful_value().alias(value_name), F.expr("sum(is_successful * priced) AS priced"))
+        .withColumn("average_successful_amount", mean_amount(value_name, "priced"))
+        .drop("priced")
     )
 
 
 def by_transaction_status(transactions: DataFrame) -> DataFrame:
     """Count, total and average amount per status, busiest first."""
     return (
-        transactions.groupBy("transaction_status")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.sum("amount").alias("total_amount"),
-            F.avg("amount").alias("average_amount"),
-        )
+        _additive(transactions)
+        .groupBy("transaction_status")
+        .agg(_count(), _total().alias("total_amount"), F.sum("priced").alias("priced"))
+        .withColumn("average_amount", mean_amount("total_amount", "priced"))
+        .drop("priced")
         .orderBy(F.desc("transaction_count"), "transaction_status")
     )
 
@@ -57,8 +90,7 @@ def by_transaction_type(transactions: DataFrame) -> DataFrame:
 
 def by_month(transactions: DataFrame) -> DataFrame:
     """Volume and successful value per UTC month, oldest first; undated transactions come last."""
-    month = utc.month_start("transaction_timestamp").alias("transaction_month")
-    report = _volume_and_value(transactions, month, "successful_transaction_amount")
+    report = _volume_and_value(transactions, "transaction_month", "successful_transaction_amount")
     return report.orderBy(F.asc_nulls_last("transaction_month"))
 
 
@@ -71,20 +103,22 @@ def by_merchant_category(transactions: DataFrame) -> DataFrame:
 
 def success_rate(transactions: DataFrame) -> DataFrame:
     """One row with the share of all transactions that succeeded."""
-    return transactions.agg(
-        F.count("*").alias("total_transactions"), F.sum("is_successful").alias("successful_transactions")
-    ).withColumn("success_rate_pct", percentage("successful_transactions", "total_transactions"))
+    totals = _additive(transactions).selectExpr(
+        "nvl(sum(transactions), 0) AS total_transactions", "sum(is_successful * transactions) AS successful_transactions"
+    )
+    return totals.withColumn("success_rate_pct", percentage("successful_transactions", "total_transactions"))
 
 
 def financial_risk(transactions: DataFrame) -> DataFrame:
     """Negative amounts, missing amounts and unmapped merchants per status, busiest first."""
     return (
-        transactions.groupBy("transaction_status")
+        _additive(transactions)
+        .groupBy("transaction_status")
         .agg(
-            F.count("*").alias("transaction_count"),
+            _count(),
             F.sum("is_negative_amount").alias("negative_amount_transactions"),
-            F.count_if(F.isnull("amount")).alias("null_amount_transactions"),
-            F.sum("is_unmapped_merchant").alias("unmapped_merchant_transactions"),
+            F.expr("sum(transactions - priced) AS null_amount_transactions"),
+            F.expr("sum(is_unmapped_merchant * transactions) AS unmapped_merchant_transactions"),
         )
         .orderBy(F.desc("transaction_count"), "transaction_status")
     )
@@ -93,10 +127,11 @@ def financial_risk(transactions: DataFrame) -> DataFrame:
 def unmapped_merchant_impact(transactions: DataFrame) -> DataFrame:
     """The volume and value with unknown merchants (1) beside all the rest (0)."""
     return (
-        transactions.groupBy("is_unmapped_merchant")
+        _additive(transactions)
+        .groupBy("is_unmapped_merchant")
         .agg(
-            F.count("*").alias("transaction_count"),
-            F.sum("amount").alias("total_transaction_amount"),
+            _count(),
+            _total().alias("total_transaction_amount"),
             _successful_value().alias("successful_transaction_amount"),
         )
         .orderBy("is_unmapped_merchant")

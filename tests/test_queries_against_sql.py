@@ -1,16 +1,19 @@
-"""Every query that has an SQL definition gives the same rows as DuckDB does."""
+"""Every query that has an SQL definition gives the same rows as DuckDB does, and all keep their columns."""
 
 import re
+from pathlib import Path
 
 import pytest
 
 from ledgerloom.catalogue import QUERIES
 from ledgerloom.definitions import LIBRARY, Definitions
 from ledgerloom.execution import map_concurrently
-from tests.support import assert_equals_sql, plan_of
+from tests.support import assert_equals_sql, columns_of, declared_columns, plan_of, plans_of_writes
 
 DEFINITIONS = Definitions(LIBRARY)
 DEFINED = [name for name in QUERIES if name in DEFINITIONS]
+COLUMNS = declared_columns(Path(__file__).parent)
+PAIRING = re.compile("Cartesian|NestedLoop")
 
 # The queries that are planned differently once their tables are too large to broadcast.
 SIZE_DEPENDENT = [
@@ -33,8 +36,24 @@ def test_query_equals_its_definition_without_pairing_all_rows(spark, sample_dir,
         assert_equals_sql(result, DEFINITIONS.sql(name), data_dir)
         return result
 
-    result, *_ = map_concurrently(spark, compare, [sample_dir, odd_dir, empty_dir])
-    assert not re.search("Cartesian|NestedLoop", plan_of(result))
+    with plans_of_writes() as plans:
+        result, *_ = map_concurrently(spark, compare, [sample_dir, odd_dir, empty_dir])
+    assert columns_of(result) == COLUMNS[name]
+    assert not any(map(PAIRING.search, [*plans, plan_of(result)]))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_query_without_a_definition_has_its_declared_columns(spark, empty_dir, name):
+    with plans_of_writes() as plans:
+        result = QUERIES[name](spark, empty_dir)
+    assert columns_of(result) == COLUMNS[name]
+    assert not any(map(PAIRING.search, [*plans, plan_of(result)]))
+
+
+def test_pairing_all_rows_is_noticed_behind_a_stored_table(spark, lake):
+    with plans_of_writes() as plans:
+        stored = lake.table("gold", "pairs").replace(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert PAIRING.search(plans[0]) and not PAIRING.search(plan_of(stored))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +50,12 @@ class Ragged:
     offsets: np.ndarray
 
     @classmethod
-    def from_lists(cls, rows: Sequence[Sequence[int]], dtype: np.dtype) -> Ragged:
-        offsets = offsets_of([len(row) for row in rows])
-        return cls(np.fromiter(chain.from_iterable(rows), dtype, offsets[-1]), offsets)
+    def from_lists(cls, rows: Iterable[Iterable[int]], dtype: np.dtype) -> Ragged:
+        values, offsets = array(np.dtype(dtype).char), array("q", [0])
+        for row in rows:
+            values.extend(row)
+            offsets.append(len(values))
+        return cls(np.array(values, dtype), np.array(offsets, np.int64))
 
     @classmethod
     def from_arrow(cls, column: pa.Array, dtype: np.dtype = np.uint8) -> Ragged:

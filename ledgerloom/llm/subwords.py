@@ -1,7 +1,7 @@
 """Subword ids from a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,10 @@ from ledgerloom.llm.ragged import Ragged, split_words
 from ledgerloom.llm.tasks import map_partitions, summed_vector, text_or_empty, with_computed
 
 MEMO_BYTES = 32 << 20
-_LIBRARY_BATCH = 2048
 _SPACING_PROBE = " One  word,\tanother\n\nand 12 3 it 's. "
+# The letters of the Latin, Greek and Cyrillic scripts, and the marks that commonly follow a word.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str) -> str:
@@ -22,6 +24,46 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class _PlainWords:
+    """Hands words of plain letters, with at most a mark after them, straight to the tokenizer's model.
+
+    The library spends most of its time normalising and splitting. It is asked once what these steps do to each
+    letter and mark. Only those that it respells one by one, or splits off, count as plain.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        respelt = {letter: "".join(self._pieces(letter)) for letter in _LETTERS}
+        letters = [old for old, new in respelt.items() if self._pieces(f"a{old}{old}a") == [f"a{new}{new}a"]]
+        marks = [mark for mark in _MARKS if self._pieces(f"a{mark}") == ["a", mark]]
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= {*letters, *marks} for token in added):
+            letters = []
+        self._letters = frozenset(letters)
+        self._respelling = {ord(letter): respelt[letter] for letter in letters}
+        self._mark_ids = {mark: _whole_ids(tokenizer, mark) for mark in marks}
+
+    def ids(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each of the non-empty ``words``, plain or not."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            ending = self._mark_ids.get(word[-1], [])
+            stem = word[:-1] if ending else word
+            if stem and self._letters.issuperset(stem):
+                yield [token.id for token in tokenize(stem.translate(self._respelling))] + ending
+            else:
+                yield _whole_ids(self._tokenizer, word)
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _whole_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class SubwordEncoder:
     """Encodes whole texts, without special tokens, and closes each with ``end_id``.
 
@@ -37,44 +79,33 @@ class SubwordEncoder:
         self.end_id = end_id
         self.vocabulary_size = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.dtype = np.min_scalar_type(self.vocabulary_size - 1).newbyteorder("<")
-        whole, *by_word = (
-            self._tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_SPACING_PROBE, *_SPACING_PROBE.split())
-        )
-        self._word_by_word = whole == sum(by_word, [])
+        whole, *by_word = (_whole_ids(self._tokenizer, text) for text in (_SPACING_PROBE, *_SPACING_PROBE.split()))
+        self._plain_words = _PlainWords(self._tokenizer) if whole == sum(by_word, []) else None
         self._memo_words = pa.array([], pa.string())
         self._memo_ids = Ragged.from_lists([], self.dtype)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each of ``texts``, which hold no null."""
-        if not self._word_by_word:
-            return self._ask_library(texts).ending_with(self.end_id)
-        words, offsets = split_words(texts)
-        distinct = words.dictionary_encode()
-        return self._spell(distinct.dictionary).take(distinct.indices).joined(offsets).ending_with(self.end_id)
+        if self._plain_words is None:
+            ids = Ragged.from_lists((_whole_ids(self._tokenizer, text.as_py()) for text in texts), self.dtype)
+        else:
+            words, offsets = split_words(texts)
+            distinct = words.dictionary_encode()
+            ids = self._spell(distinct.dictionary.cast(pa.string())).take(distinct.indices).joined(offsets)
+        return ids.ending_with(self.end_id)
 
     def _spell(self, words: pa.Array) -> Ragged:
-        words = words.cast(pa.string())
         matches = pc.index_in(self._memo_words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
         rows[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new_words = words.filter(rows < 0)
         rows[rows < 0] = len(self._memo_ids) + np.arange(len(new_words))
-        ids = Ragged.concatenate(self._memo_ids, self._ask_library(new_words))
+        new_ids = self._plain_words.ids(new_words.to_numpy(zero_copy_only=False))
+        ids = Ragged.concatenate(self._memo_ids, Ragged.from_lists(new_ids, self.dtype))
         if self._memo_words.nbytes + new_words.nbytes + ids.values.nbytes <= MEMO_BYTES:
             self._memo_words, self._memo_ids = pa.concat_arrays([self._memo_words, new_words]), ids
         return ids.take(rows)
 
-    def _ask_library(self, texts: pa.Array) -> Ragged:
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        parts = [Ragged.from_lists([], self.dtype)]
-        for start in range(0, len(texts), _LIBRARY_BATCH):
-            batch = texts[start : start + _LIBRARY_BATCH].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(Ragged.from_lists([encoding.ids for encoding in encodings], self.dtype))
-        return Ragged.concatenate(*parts)
-
 
 def with_subwords(documents: DataFrame, encoder: SubwordEncoder) -> DataFrame:
     """Add ``subwords``, the ids of ``text`` (null: empty) as binary of ``encoder.dtype``, and ``n_subwords``."""

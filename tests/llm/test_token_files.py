@@ -19,7 +19,8 @@ def test_the_encoder_equals_the_library_whatever_it_remembers(monkeypatch, name,
     monkeypatch.setattr(subwords, "MEMO_BYTES", memo_bytes)
     path = subwords.tokenizer_file(name)
     encoder, library = subwords.SubwordEncoder(path, end_id=1), Tokenizer.from_file(path)
-    for texts in ([text or "" for _, text in ODD_ROWS], [""], [prose(1, 500), prose(2, 500)]):
+    scripts = [f"{letter} {letter}b{letter}, A{letter}{chr(ord(letter) + 1)}." for letter in map(chr, range(0x600))]
+    for texts in ([text or "" for _, text in ODD_ROWS], [""], [prose(1, 500), prose(2, 500)], scripts):
         ids = encoder.encode(pa.array(texts))
         expected = [[*library.encode(text, add_special_tokens=False).ids, 1] for text in texts]
         assert [ids[row].tolist() for row in range(len(ids))] == expected

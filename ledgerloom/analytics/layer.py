@@ -1,7 +1,7 @@
 """The standing reports, and storing them."""
 
 from ledgerloom.analytics import reports
-from ledgerloom.execution import map_concurrently, materialise
+from ledgerloom.execution import map_concurrently, materialise, releasing_scratch
 from ledgerloom.gold.layer import AML_RISK, BRANCH_PERFORMANCE, CUSTOMER_360, TRANSACTION_ANALYTICS, Mart, MartTables
 from ledgerloom.sources.tables import Lakehouse
 
@@ -36,4 +36,5 @@ def build_analytics_layer(lake: Lakehouse, gold: MartTables) -> None:
         own = {name: report for name, (source, report) in REPORTS.items() if source is mart}
         map_concurrently(lake.spark, lambda name: lake.table("analytics", name).replace(own[name](rows)), own)
 
-    map_concurrently(lake.spark, store_reports, REPORTED_MARTS)
+    with releasing_scratch(lake.spark):
+        map_concurrently(lake.spark, store_reports, REPORTED_MARTS)

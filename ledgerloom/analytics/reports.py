@@ -104,7 +104,8 @@ def by_merchant_category(transactions: DataFrame) -> DataFrame:
 def success_rate(transactions: DataFrame) -> DataFrame:
     """One row with the share of all transactions that succeeded."""
     totals = _additive(transactions).selectExpr(
-        "nvl(sum(transactions), 0) AS total_transactions", "sum(is_successful * transactions) AS successful_transactions"
+        "nvl(sum(transactions), 0) AS total_transactions",
+        "sum(is_successful * transactions) AS successful_transactions",
     )
     return totals.withColumn("success_rate_pct", percentage("successful_transactions", "total_transactions"))
 

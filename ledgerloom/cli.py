@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.catalogue import QUERIES
 from ledgerloom.entities import ENTITIES
+from ledgerloom.execution import releasing_scratch
 from ledgerloom.gold.audits import store_audits
 from ledgerloom.gold.layer import read_gold
 from ledgerloom.plans.catch_up import apply_batches, apply_customer_updates, gold_inputs
@@ -83,7 +84,9 @@ def _show(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    _present(QUERIES[arguments.name](build_session(), arguments.data_dir), arguments.output)
+    spark = build_session()
+    with releasing_scratch(spark):
+        _present(QUERIES[arguments.name](spark, arguments.data_dir), arguments.output)
 
 
 def _present(rows: DataFrame, output: str | None) -> None:

@@ -5,17 +5,22 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 T = TypeVar("T")
 R = TypeVar("R")
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder inside the shared one that ``spark.checkpoint.dir`` points to.
@@ -40,9 +45,26 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _scratch_folders.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, delete the folders that `materialise` made within it, and nothing else.
+
+    Whatever rests on them must be stored or collected by then.
+    """
+    made: list[str] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            files.delete_folder(spark, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once and keep them, with their measured size, until the block ends."""
@@ -65,7 +87,7 @@ def map_concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable
     All jobs have ended by the time this returns or raises the first failure.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
 
 

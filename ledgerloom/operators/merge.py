@@ -41,7 +41,7 @@ def revise(
         return
 
     def revised(stored: DataFrame) -> DataFrame:
-        matches, others = (join_on_keys(stored, incoming.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
+        matches, others = (join_on_keys(stored, incoming, keys, how) for how in ("left_semi", "left_anti"))
         return others.unionByName(resolve(matches)).to(stored.schema)
 
     ranges = table.ranges()

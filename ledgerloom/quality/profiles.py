@@ -50,7 +50,8 @@ def table_totals(lake: Lakehouse, names: Mapping[str, Iterable[str]]) -> DataFra
         layer, name = tables[place]
         rows = lake.table(layer, name).read()
         amount = next((column for column in rows.columns if column.endswith("amount") and layer != "bronze"), None)
-        return rows.selectExpr(f"{place} AS place", f"CAST({amount or 'NULL'} AS DECIMAL(38, 2)) AS amount"), bool(amount)
+        placed = rows.selectExpr(f"{place} AS place", f"CAST({amount or 'NULL'} AS DECIMAL(38, 2)) AS amount")
+        return placed, amount is not None
 
     tables = [(layer, name) for layer in names for name in names[layer]]
     stored, are_totalled = zip(*map_concurrently(lake.spark, amounts, range(len(tables))))

@@ -44,7 +44,7 @@ def resolutions(passed: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def follow_up(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
-    """Quarantine the unfit among standardised ``deliveries``; store their `resolutions` beside them and return those."""
+    """Quarantine the unfit among standardised ``deliveries``; store and return their `resolutions`."""
     passed, unfit = split_valid(deliveries)
     rejected = lake.table("quarantine", "deliveries").replace(unfit)
     return lake.table("quarantine", "resolutions").replace(resolutions(passed, rejected))

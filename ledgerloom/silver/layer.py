@@ -52,7 +52,7 @@ def build_silver_layer(lake: Lakehouse, raw: EntityTables) -> DataFrame:
     The audit layer receives that report, the state of the keys before deduplication, and the count of
     broken references, which are reported but not removed. Last, each table's figures join those of earlier builds.
     """
-    profiles = {entity.name: key_counts(rows, entity.key, null_business_records(entity)) for entity, rows in raw.items()}
+    profiles = {entity.name: key_counts(raw[entity], entity.key, null_business_records(entity)) for entity in raw}
     received, stored = run_concurrently(
         lake.spark, union_labelled("table_name", profiles).collect, lambda: store_all_silver(lake, raw)
     )

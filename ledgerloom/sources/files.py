@@ -24,6 +24,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds. This is only for scratch folders that the caller has just made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

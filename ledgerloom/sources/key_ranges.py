@@ -43,7 +43,7 @@ class KeyRanges:
         return sorted(number for (number,) in rows.select(self._number(0, len(self.bounds))).distinct().collect())
 
     def write(self, rows: DataFrame, path: str) -> list[str]:
-        """Write ``rows`` to one subfolder of ``path`` per range, in files of the advised size, and name those folders."""
+        """Write ``rows`` to one subfolder of ``path`` per range, in files of the advised size; name the folders."""
         numbered = rows.withColumn(FOLDER_COLUMN, self._number(0, len(self.bounds)))
         numbered.hint("rebalance", FOLDER_COLUMN).write.partitionBy(FOLDER_COLUMN).parquet(path)
         return files.list_names(rows.sparkSession, path)

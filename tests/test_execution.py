@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 
-from ledgerloom.execution import cached, map_concurrently, materialise, work_folder
+from ledgerloom.execution import cached, map_concurrently, materialise, releasing_scratch, work_folder
 from tests.support import bag, plan_of
 
 
@@ -57,3 +57,14 @@ def test_concurrent_jobs_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, job, range(20))
     assert len(ended) == 19
+
+
+def test_only_the_scratch_of_a_block_is_released_with_it(spark):
+    def folder_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    earlier = materialise(spark.range(3), "kept")
+    with releasing_scratch(spark):
+        own = map_concurrently(spark, lambda label: folder_of(materialise(earlier, label)), ["one", "two"])
+        assert all(folder.exists() for folder in own)
+    assert earlier.count() == 3 and not any(folder.exists() for folder in own)

@@ -165,7 +165,7 @@ def test_an_id_that_is_reused_all_day_is_matched_by_all_tasks(spark, lake, tmp_p
     for feed, wave in product([raised, paid], range(WAVES)):
         feed.deliver(wave)
     alerts.match_transactions(lake, raised.stream, paid.stream, state_partitions=8).awaitTermination()
-    per_task = [count for _, count in alerts.matches_table(lake).read().groupBy("_metadata.file_name").count().collect()]
+    per_task = bag(alerts.matches_table(lake).read().select("_metadata.file_name")).values()
     assert sum(per_task) == 8000 and max(per_task) < 2 * 8000 / 8
 
 

@@ -81,7 +81,7 @@ def test_everything_but_the_current_folders_and_listing_is_superseded(spark, lak
 def test_the_newest_listing_is_found_without_walking_the_older_ones(spark, table, monkeypatch):
     [first] = Path(table.path).rglob("[0-9]*.json")
     for number in range(2, 10_001):
-        path = Path(table.path, "_listings", f"from-{number // 10_000:06d}", f"{number // 100:08d}", f"{number:010d}.json")
+        path = Path(table.path, f"_listings/from-{number // 10_000:06d}/{number // 100:08d}/{number:010d}.json")
         path.parent.mkdir(parents=True, exist_ok=True)
         if number < 10_000:
             path.write_text(first.read_text().replace('"number": 1', f'"number": {number}'))

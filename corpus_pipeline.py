@@ -7,7 +7,7 @@ that they came with, so a stage can be run on its own, left out or repeated.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.execution import materialise
+from ledgerloom.execution import releasing_scratch, work_folder
 from ledgerloom.llm import exact_dedup, language_id, packing, secret_scan, simhash
 from ledgerloom.llm.queries import in_fold, read_table, word_encoder
 
@@ -50,5 +50,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all `STAGES` to the ``documents`` of ``sf_dir``. Each reads the Parquet that its predecessor wrote."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        folder = work_folder(spark, name)
+        with releasing_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs

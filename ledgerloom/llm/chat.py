@@ -22,8 +22,9 @@ _IN_ORDER = ["turn", "digest"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as ``opening``, role, ``after_role``, text, ``closing``, ``separator``. The default is ChatML."""
+    """A turn is rendered as ``opening``, role, ``after_role``, text, ``closing``, ``separator``."""
 
+    # The defaults are the markers of ChatML.
     opening: str = "<|im_start|>"
     after_role: str = "\n"
     closing: str = "<|im_end|>"
@@ -104,8 +105,9 @@ def _render(messages: DataFrame, template: ChatTemplate) -> DataFrame:
     placed = messages.dropDuplicates([*_PART, *_IN_ORDER]).withColumns(
         {"rendered": rendered, "span": F.struct((end - F.length(body)).alias("start"), end.alias("end"))}
     )
+    trained_span = F.when(F.col("role") == template.trained_role, F.col("span"))
     return placed.groupBy(*_PART, "copies").agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("span", "rendered")))["rendered"], "").alias("rendered"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, F.col("span")))).alias("trained_spans"),
+        F.sort_array(F.collect_list(trained_span)).alias("trained_spans"),
     )

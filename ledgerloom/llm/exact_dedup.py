@@ -79,7 +79,8 @@ class DigestIndex:
             function = PerfectHash.build(keys)
             by_slot = np.argsort(function.slots(keys))
             winners = pa.ListArray.from_arrays([0, len(keys)], members["winner"].take(by_slot))
-            yield [shard], [shards], [function.level_sizes], [function.words.tobytes()], [keys[by_slot].tobytes()], winners
+            words, slot_keys = function.words.tobytes(), keys[by_slot].tobytes()
+            yield [shard], [shards], [function.level_sizes], [words], [slot_keys], winners
 
         schema = "shard long, shards long, level_sizes array<long>, words binary, keys binary, winners array<string>"
         members = _keyed(_first_per(entries, "digest"), shards).drop("digest")
@@ -156,10 +157,8 @@ def drop_duplicates(documents: DataFrame) -> DataFrame:
 
 def _judge(entries: DataFrame, index: DigestIndex, texts: DataFrame) -> DataFrame:
     members = materialise(index.look_up(entries), "members")
-    strangers = _first_per(entries, "digest").join(members.select("digest", "winner").toDF("digest", "known"), "digest", "left")
-    winners = members.withColumn("in_history", F.lit(True)).unionByName(
-        strangers.where("known IS NULL").select("digest", "winner", F.lit(False).alias("in_history"))
-    )
+    strangers = _first_per(entries, "digest").join(members, "digest", "left_anti")
+    winners = members.withColumn("in_history", F.lit(True)).union(strangers.withColumn("in_history", F.lit(False)))
     claims = materialise(balanced_join(entries, {"digest": winners}, row_id="locator"), "claims")
     corrections = _corrections(claims.where("locator <> winner"), texts).withColumnRenamed("winner", "true_winner")
     checked = claims.join(corrections, "locator", "left").withColumn("winner", F.coalesce("true_winner", "winner"))

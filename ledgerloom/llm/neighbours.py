@@ -43,7 +43,7 @@ class VantageIndex:
         def build_trees(shard: int, chunks: Iterator[pa.RecordBatch]):
             for ids, vectors in _matrices(chunks):
                 tree = VantageTree.build(ids, vectors)
-                yield [shard], [vectors.shape[1]], [tree.ids.tobytes()], [tree.vectors.tobytes()], [tree.radii.tobytes()]
+                yield [shard], [vectors.shape[1]], *([part.tobytes()] for part in (tree.ids, tree.vectors, tree.radii))
 
         schema = "shard long, dimensions int, ids binary, vectors binary, radii binary"
         return cls(materialise(_in_portions(embeddings, shard_values, build_trees, schema), "vantage-trees"))
@@ -74,7 +74,8 @@ class VantageIndex:
         def search_tiles(chunks: Iterator[pa.RecordBatch]):
             for tile in (row for chunk in chunks for row in chunk.to_pylist()):
                 ids, query_ids = (np.frombuffer(tile[name], np.int64) for name in ("ids", "query_ids"))
-                vectors, block = (np.frombuffer(tile[name]).reshape(-1, tile["dimensions"]) for name in ("vectors", "queries"))
+                shape = (-1, tile["dimensions"])
+                vectors, block = (np.frombuffer(tile[name]).reshape(shape) for name in ("vectors", "queries"))
                 tree = VantageTree(ids, vectors, np.frombuffer(tile["radii"]))
                 yield tree.search(query_ids, block, k, relaxation).found()
 

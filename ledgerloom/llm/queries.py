@@ -7,7 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.execution import work_folder
-from ledgerloom.llm import byte_bpe, chat, exact_dedup, language_id, lm_scoring, packing, secret_scan, simhash, token_files
+from ledgerloom.llm import (
+    byte_bpe,
+    chat,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    packing,
+    secret_scan,
+    simhash,
+    token_files,
+)
 from ledgerloom.llm.neighbours import VantageIndex
 from ledgerloom.llm.subwords import SubwordEncoder, tokenizer_file
 
@@ -68,7 +78,7 @@ def retrieval_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language according to a model that never saw the quarter of them that is held out."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", in_fold(2, 4).alias("held_out"))
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
     model = language_id.train(documents.where("NOT held_out"))
     return language_id.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 

@@ -76,7 +76,7 @@ def _value_weight(text: str, value: Constant) -> float:
         return 0.0
     is_deliberate = value.quoted and " " not in value.characters
     is_unlike_a_word = any(not character.isalpha() and character not in " .-!?" for character in value.characters)
-    return (20 + 30 * is_deliberate + 30 * is_unlike_a_word + 10 * (value.length >= 8) + 10 * (value.length >= 16)) / 100
+    return (2 + 3 * is_deliberate + 3 * is_unlike_a_word + (value.length >= 8) + (value.length >= 16)) / 10
 
 
 def _base_findings(text: str) -> Iterator[Finding]:

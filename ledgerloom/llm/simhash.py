@@ -76,7 +76,7 @@ def near_duplicate_groups(
     distinct = materialise(rows.groupBy("bits").agg(F.min("locator").alias("first")), "fingerprints")
 
     pairs = links(distinct.select("bits"), max_distance)
-    labels = connected_components(pairs.select(hex_digits("bits").alias("node"), hex_digits("other").alias("neighbour")))
+    labels = connected_components(pairs.select(hex_digits("bits"), hex_digits("other")).toDF("node", "neighbour"))
     linked = materialise(distinct.join(labels, hex_digits("bits") == F.col("node")).drop("node"), "linked")
     winners = linked.groupBy("component").agg(F.min("first").alias("winner"))
     grouped = balanced_join(linked, {"component": winners}, row_id="bits").select("bits", "winner")

@@ -13,6 +13,7 @@ writes under fresh names and only finished attempts reach the manifest, so a los
 that nobody reads. Files go through ``pyarrow.fs``: a shared mount, HDFS, S3, GCS or Azure.
 """
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -125,10 +126,15 @@ class TokenFile:
         return Ragged(self.ids(positions[0], positions[-1]), positions - positions[0])
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """Spark calls S3 ``s3a``, and Arrow calls it ``s3``."""
+    return FileSystem.from_uri(re.sub(r"\As3a://", "s3://", folder))
+
+
 @contextmanager
 def open_token_file(folder: str, file_name: str) -> Iterator[TokenFile]:
     """Open a file that the manifest of ``folder`` names."""
-    file_system, root = FileSystem.from_uri(folder)
+    file_system, root = _locate(folder)
     with file_system.open_input_file(f"{root}/shards/{file_name}") as source:
         yield TokenFile(source)
 
@@ -144,7 +150,7 @@ def write_token_files(documents: DataFrame, encoder: SubwordEncoder, folder: str
     bits = max((encoder.vocabulary_size - 1).bit_length(), 1)
 
     def write_range(chunks: Iterator[pa.RecordBatch]):
-        file_system, root = FileSystem.from_uri(folder)
+        file_system, root = _locate(folder)
         part = TaskContext.get().partitionId()
         for piece, first_chunk in enumerate(chunks):
             file_system.create_dir(f"{root}/shards")

@@ -60,7 +60,8 @@ def test_odd_turns_have_defined_results(spark):
         *[(4, 0, "user", "y"), (4, 0, "user", "x"), (4, None, "system", "s")],
         (None, 0, "user", "belongs nowhere"),
     ]
-    turns = spark.createDataFrame(rows, SCHEMA).coalesce(2).withColumns(dict.fromkeys(["part", "digest", "copies"], F.lit(9)))
+    clashing = dict.fromkeys(["part", "digest", "copies"], F.lit(9))
+    turns = spark.createDataFrame(rows, SCHEMA).coalesce(2).withColumns(clashing)
     first, tied = sorted(chat.format_conversations(turns, chat.ChatTemplate("[", "] ", "#", "|")).collect())
     assert first[:5] == (1, 0, 1, 4, f"[user] hi#|[assistant] {long}#|[unknown] #|[assistant] #|")
     assert [first.rendered[start:end] for start, end in first.trained_spans] == [f"{long}#", "#"]

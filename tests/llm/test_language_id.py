@@ -25,7 +25,8 @@ def model(labelled):
 
 
 def test_held_out_sample_documents_are_recognised(spark, sample_dir):
-    truth = queries.read_table(spark, sample_dir, "documents").selectExpr("doc_id", "lang", "crc32(string(doc_id)) % 4 AS fold")
+    documents = queries.read_table(spark, sample_dir, "documents")
+    truth = documents.selectExpr("doc_id", "lang", "crc32(string(doc_id)) % 4 AS fold")
     rows = queries.predicted_languages(spark, sample_dir).join(truth, "doc_id").collect()
     assert len(rows) == truth.count() and all(row.held_out == (row.fold == 2) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.97

@@ -42,7 +42,7 @@ def documents_of(*rows):
     return Ragged.from_lists(rows, np.uint16).ending_with(1)
 
 
-def test_sample_documents_have_the_base_score_and_a_model_that_uses_context(spark, sample_dir, sample_texts, library_ids):
+def test_the_sample_has_its_base_scores_and_a_model_that_uses_context(spark, sample_dir, sample_texts, library_ids):
     training = {doc_id: text for doc_id, text in sample_texts.items() if crc32(str(doc_id).encode()) % 5 != 1}
     base = base_scorer(training.values())
     rows = queries.attention_lm_scores(spark, sample_dir).collect()

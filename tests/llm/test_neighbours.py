@@ -30,7 +30,8 @@ def test_recall_on_the_sample_is_at_least_nine_in_ten(spark, request, folder):
     exact = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
     found = queries.nearest_embeddings(spark, data_dir).collect()
     assert bag(row[:2] for row in found) == bag(row[:2] for row in exact)
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-14) for row in found)
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-14)
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.9 * len(exact)
 
 
@@ -40,7 +41,8 @@ def test_factor_one_is_exact_across_shards_blocks_and_ties(spark, as_if_large):
     vectors = dict(enumerate(points.tolist()))
     embeddings = spark.createDataFrame(list(vectors.items()), SCHEMA).coalesce(2)
     index, asked = VantageIndex.build(embeddings, shard_values=1000), embeddings.where("vec_id % 10 = 0")
-    assert bag(index.search(asked, k=7, relaxation=1, block_values=100)) == bag(brute_force(vectors, range(0, 900, 10), 7))
+    found = index.search(asked, k=7, relaxation=1, block_values=100)
+    assert bag(found) == bag(brute_force(vectors, range(0, 900, 10), 7))
     assert 0.5 < index.recall(asked, k=40, relaxation=1000) < 1
 
 
@@ -55,7 +57,8 @@ def test_odd_vectors_have_defined_results(spark, tmp_path):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [2.0**127, -1.0], 4: [0.0, 2.0], 5: [1.0, 2.0, 3.0], 6: [1.0, 2.0, 5.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [*usable.items(), (1, [1.0, 0.0]), (4, [9.0, 9.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
-    embeddings = spark.createDataFrame(rows, SCHEMA).coalesce(2).withColumns(dict.fromkeys(["portion", "score"], F.lit("clash")))
+    clashing = dict.fromkeys(["portion", "score"], F.lit("clash"))
+    embeddings = spark.createDataFrame(rows, SCHEMA).coalesce(2).withColumns(clashing)
     VantageIndex.build(embeddings).save(str(tmp_path / "index"))
     index = VantageIndex.load(spark, str(tmp_path / "index"))
     assert bag(index.search(embeddings)) == bag(brute_force(usable, usable, 10))

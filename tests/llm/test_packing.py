@@ -76,8 +76,8 @@ def test_a_flood_of_copies_is_spread_over_shards(spark, encoder):
 def test_odd_rows_are_all_packed_and_assembled(odd_documents, encoder, library_ids):
     packed = packing.pack(odd_documents, encoder, window=100, shard_tokens=20_000)
     pieces = packed.collect()
-    packed_ids = [(piece.doc_id, *placed) for piece in pieces for placed in enumerate(ids_of(piece.token_ids), piece.start)]
-    assert Counter(packed_ids) == Counter((i, *placed) for i, text in ODD_ROWS for placed in enumerate(library_ids(text)))
+    placed = [(piece.doc_id, *pair) for piece in pieces for pair in enumerate(ids_of(piece.token_ids), piece.start)]
+    assert Counter(placed) == Counter((i, *pair) for i, text in ODD_ROWS for pair in enumerate(library_ids(text)))
 
     sequences, assembled = sequences_of(pieces, 100), packing.assemble(packed, pad_id=7, window=100).collect()
     assert len(assembled) == len(sequences)

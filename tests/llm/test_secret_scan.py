@@ -9,7 +9,7 @@ from ledgerloom.llm import queries, secret_scan
 from tests.llm.corpus import ODD_ROWS, SCHEMA
 from tests.support import bag
 
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def base_spans(text):
@@ -21,7 +21,7 @@ def base_spans(text):
 
 def added(text):
     findings = secret_scan.find_secrets(text)
-    return [(found.kind, text[found.start : found.end]) for found in findings if found.kind not in secret_scan.BASE_KINDS]
+    return [(kind, text[start:end]) for kind, start, end, *_ in findings if kind not in secret_scan.BASE_KINDS]
 
 
 def test_sample_documents_keep_every_base_span(spark, sample_dir, sample_texts):

@@ -35,10 +35,11 @@ def expected_groups(rows):
     prints = [(doc_id, fingerprint(text)) for doc_id, text in rows]
     values = {value for _, value in prints}
     groups = reachable(values, near_pairs(values, 4))
-    return [
-        (doc_id, f"{value:016x}", min((i for i, other in prints if other in groups[value] and i is not None), default=None))
-        for doc_id, value in prints
-    ]
+
+    def smallest_id(group):
+        return min((doc_id for doc_id, value in prints if value in group and doc_id is not None), default=None)
+
+    return [(doc_id, f"{value:016x}", smallest_id(groups[value])) for doc_id, value in prints]
 
 
 def test_sample_documents_equal_brute_force(spark, sample_dir, sample_texts):

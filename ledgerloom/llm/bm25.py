@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,18 +45,24 @@ class InvertedIndex:
     """For each term, the documents of a shard that hold it and its BM25 weight in each."""
 
     def __init__(self, documents: Ragged, statistics: CorpusStatistics):
-        self._terms, frequencies = term_frequencies(documents)
-        terms, holders = self._terms.values, self._terms.owners()
+        terms, frequencies = term_frequencies(documents)
+        weighty = np.flatnonzero(statistics.idf[terms.values])
+        values, holders, frequencies = terms.values[weighty], terms.owners()[weighty], frequencies[weighty]
+        self._queries = Ragged(values, np.searchsorted(weighty, terms.offsets))
         damping = K1 * (1 - B + B * documents.lengths / statistics.mean_length)
-        weights = statistics.idf[terms] * frequencies * (K1 + 1) / (frequencies + damping[holders])
-        weighty = np.flatnonzero(weights)
-        by_term = weighty[np.argsort(terms[weighty], kind="stable")]
-        postings = np.empty(len(by_term), _POSTING)
-        postings["document"], postings["weight"] = holders[by_term], weights[by_term]
-        list_lengths = np.bincount(terms[weighty], minlength=len(statistics.idf))
-        self._posting_lists: pa.Array = Ragged(postings, offsets_of(list_lengths)).to_arrow()
+        postings = np.empty(len(weighty), _POSTING)
+        postings["document"] = holders
+        postings["weight"] = statistics.idf[values] * frequencies * (K1 + 1) / (frequencies + damping[holders])
+        list_lengths = np.bincount(values, minlength=len(statistics.idf))
+        self._lists = Ragged(postings[np.argsort(values, kind="stable")], offsets_of(list_lengths)).to_arrow()
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every document for a query made of all terms of document ``seed``."""
-        hits = Ragged.from_arrow(self._posting_lists.take(self._terms[seed]), _POSTING).values
-        return np.bincount(hits["document"], hits["weight"], minlength=len(self._terms))
+        hits = np.frombuffer(self._lists.take(self._queries[seed]).buffers()[2], _POSTING)
+        return np.bincount(hits["document"], hits["weight"], minlength=len(self._queries))
+
+    def retain(self, is_retained: np.ndarray) -> None:
+        """Take all other documents off the posting lists. They score 0 from now on, but can still be seeds."""
+        postings = Ragged.from_arrow(self._lists, _POSTING)
+        stays = is_retained[postings.values["document"]]
+        self._lists = Ragged(postings.values[stays], offsets_of(stays)[postings.offsets]).to_arrow()

@@ -114,19 +114,21 @@ def _routed_segments(
 
 def _retrieval_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which a shard's documents fill its windows, and the score for which each was retrieved."""
-    unused, retrieved_at = np.ones(len(lengths), bool), np.zeros(len(lengths))
-    order, filled = [], 0
-    while len(order) < len(lengths):
-        candidates = np.flatnonzero(unused)
-        taken = candidates[:1]
-        if filled:
-            scores = index.scores(seed=order[-1])
-            ranked = candidates[np.argsort(-scores[candidates], kind="stable")]
-            taken = ranked[: np.searchsorted(np.cumsum(lengths[ranked]), window - filled) + 1]
-            retrieved_at[taken] = scores[taken]
-        unused[taken] = False
-        order += taken.tolist()
-        filled = (filled + lengths[taken].sum()) % window
+    # A used document has minus infinity added to its score.
+    handicaps, retrieved_at, sizes = np.zeros(len(lengths)), np.zeros(len(lengths)), lengths.tolist()
+    order, filled, indexed = [], 0, len(sizes)
+    while len(order) < len(sizes):
+        if len(sizes) - len(order) < 0.8 * indexed:
+            index.retain(handicaps == 0)
+            indexed = len(sizes) - len(order)
+        # An empty window takes one document as its seed. Otherwise the seed's neighbours fill the room that is left.
+        scores, room = (index.scores(seed=order[-1]) + handicaps, window - filled) if filled else (handicaps, 1)
+        while room > 0 and len(order) < len(sizes):
+            best = int(scores.argmax())
+            order.append(best)
+            retrieved_at[best] = scores[best]
+            scores[best] = handicaps[best] = -np.inf
+            filled, room = (filled + sizes[best]) % window, room - sizes[best]
     return np.array(order), retrieved_at
 
 

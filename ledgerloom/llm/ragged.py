@@ -67,9 +67,9 @@ class Ragged:
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
     @classmethod
-    def concatenate(cls, *parts: Ragged) -> Ragged:
-        lengths = np.concatenate([part.lengths for part in parts])
-        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+    def concatenate(cls, upper: Ragged, lower: Ragged) -> Ragged:
+        offsets = np.concatenate([upper.offsets[:-1], lower.offsets + len(upper.values)])
+        return cls(np.concatenate([upper.values, lower.values]), offsets)
 
     def to_arrow(self, dtype: np.dtype | None = None) -> pa.Array:
         """One binary value per row."""

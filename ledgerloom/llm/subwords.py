@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.ragged import Ragged, split_words
 from ledgerloom.llm.tasks import map_partitions, summed_vector, text_or_empty, with_computed
+from ledgerloom.llm.word_table import WordTable
 
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 30 << 20
 _SPACING_PROBE = " One  word,\tanother\n\nand 12 3 it 's. "
 # The letters of the Latin, Greek and Cyrillic scripts, and the marks that commonly follow a word.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
@@ -81,8 +81,7 @@ class SubwordEncoder:
         self.dtype = np.min_scalar_type(self.vocabulary_size - 1).newbyteorder("<")
         whole, *by_word = (_whole_ids(self._tokenizer, text) for text in (_SPACING_PROBE, *_SPACING_PROBE.split()))
         self._plain_words = _PlainWords(self._tokenizer) if whole == sum(by_word, []) else None
-        self._memo_words = pa.array([], pa.string())
-        self._memo_ids = Ragged.from_lists([], self.dtype)
+        self._memo: tuple[WordTable, Ragged] | None = None
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each of ``texts``, which hold no null."""
@@ -90,21 +89,17 @@ class SubwordEncoder:
             ids = Ragged.from_lists((_whole_ids(self._tokenizer, text.as_py()) for text in texts), self.dtype)
         else:
             words, offsets = split_words(texts)
-            distinct = words.dictionary_encode()
-            ids = self._spell(distinct.dictionary.cast(pa.string())).take(distinct.indices).joined(offsets)
+            ids = self._spell(words).joined(offsets)
         return ids.ending_with(self.end_id)
 
     def _spell(self, words: pa.Array) -> Ragged:
-        matches = pc.index_in(self._memo_words, words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
-        rows[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new_words = words.filter(rows < 0)
-        rows[rows < 0] = len(self._memo_ids) + np.arange(len(new_words))
+        (table, ids), self._memo = self._memo or (WordTable(), Ragged.from_lists([[]], self.dtype)), None
+        numbers, new_words = table.add(words)
         new_ids = self._plain_words.ids(new_words.to_numpy(zero_copy_only=False))
-        ids = Ragged.concatenate(self._memo_ids, Ragged.from_lists(new_ids, self.dtype))
-        if self._memo_words.nbytes + new_words.nbytes + ids.values.nbytes <= MEMO_BYTES:
-            self._memo_words, self._memo_ids = pa.concat_arrays([self._memo_words, new_words]), ids
-        return ids.take(rows)
+        ids = Ragged.concatenate(ids, Ragged.from_lists(new_ids, self.dtype))
+        if ids.values.nbytes + ids.offsets.nbytes <= MEMO_BYTES:
+            self._memo = table, ids
+        return ids.take(numbers)
 
 
 def with_subwords(documents: DataFrame, encoder: SubwordEncoder) -> DataFrame:

@@ -58,6 +58,7 @@ def unused_name() -> str:
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, regrouped to about ``chunk_bytes`` each. A row is never cut."""
+    _keep_freed_memory()
     held, size = [], 0
     for batch in batches:
         for part in _halved_to(batch, chunk_bytes // 4):
@@ -70,6 +71,11 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         yield pa.concat_batches(held)
 
 
+def _keep_freed_memory() -> None:
+    """Once a block this large was freed, glibc reuses smaller ones instead of faulting their pages in anew."""
+    np.empty(31 << 20, np.uint8)
+
+
 def _halved_to(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if len(batch) > 1 and batch.nbytes > limit:
         yield from _halved_to(batch[: len(batch) // 2], limit)

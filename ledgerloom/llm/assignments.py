@@ -24,7 +24,8 @@ _TARGET = regex.compile(r"""(?r)([A-Za-z_][\w.-]*)["']?\]?[ \t]*""")
 _TERM = re.compile(
     r"""
     [ \t]*(?:\(\s*)?
-    (?: (?P<prefix>[rbfu@]{0,2})(?P<quote>"{3}|'{3}|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*)(?P=quote)
+    (?: (?P<prefix>[rbfu@]{0,2})(?P<quote>(?P<multiline>"{3}|'{3})|["'`])
+        (?P<quoted>(?:\\[\s\S]|(?!(?P=quote))(?(multiline)[^\\]|[^\\\n]))*)(?P=quote)
       | (?P<variable>\$\{\w+\}|\$[A-Za-z_]\w*|%\(\w+\)s)
       | (?P<bare>[^\s"'`,;&=<>(){}\[\]\#][^\s"'`,;&=<>(){}\[\]]*(?:=+(?![^\s"',;]))?)(?P<call>[(\[=])?
     )
@@ -32,6 +33,8 @@ _TERM = re.compile(
     re.VERBOSE,
 )
 _CONCATENATION = re.compile(r"""[ \t]*\+\s*|[ \t]+(?:\.\.?|\|\|)[ \t]+|(?<=["'])[ \t]+(?=["'])""")
+# The rest of a lookup such as ``os.getenv("NAME", `` up to its default value.
+_BEFORE_DEFAULT = re.compile(r"""(?<=\()\s*(["'])\w+\1\s*(?:,|\)\s*or\b)""")
 _VARIABLE = re.compile(r"\$\{(\w+)\}|(?<!\w)\$([A-Z_][A-Z0-9_]*)\b|%\((\w+)\)s|\{\{ *([\w.]+) *\}\}")
 _FORMAT_FIELD = re.compile(r"\{([\w.]+)\}")
 _ATTRIBUTE_PATH = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
@@ -106,7 +109,7 @@ def _expression(text: str, position: int, constants: dict[str, Constant]) -> tup
     while term := _TERM.match(text, position):
         parts.append(_term(text, term, constants))
         lexed_to = term.end("bare") if term["bare"] else lexed_to
-        joint = _CONCATENATION.match(text, term.end())
+        joint = _CONCATENATION.match(text, term.end()) or _BEFORE_DEFAULT.match(text, term.end())
         if not joint:
             break
         position = joint.end()

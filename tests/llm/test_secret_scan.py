@@ -59,6 +59,8 @@ def test_base_spans_at_their_limits(text):
         "'passphrase' => 'p@ss!w0rd',",
         "export MASTER_KEY=p@ss!w0rd # rotate soon",
         'dsn = "Server=db;User=ann;Pwd=p@ss!w0rd;Port=1"',
+        'db_pwd = os.getenv("DB_PWD", "p@ss!w0rd")',
+        "const pwd = process.env.PWD || 'p@ss!w0rd';",
         "<login><password>p@ss!w0rd</password></login>",
         '<add key="ApiKey" value="p@ss!w0rd"/>',
         "- name: DB_PASSWORD\n  value: p@ss!w0rd\n",
@@ -78,6 +80,7 @@ def test_literals_are_found_in_many_syntaxes(text):
         ("X=zq81-kk\nDB_PASSWORD=${X}\nSECRET=$X", [("propagated", "zq81-kk")]),
         ('a = "old-one1"\na = "new-one2"\npwd = a', [("propagated", "new-one2")]),
         ('a = "zq81-kk"\na = input()\npwd = a', []),
+        ('a = """zq81\nkk/7"""\nprivate_key = a', [("propagated", "zq81\nkk/7")]),
     ],
 )
 def test_constants_are_followed_to_the_name_that_receives_them(text, expected):

@@ -2,14 +2,19 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the documents that they keep, with the columns
 that they came with, so a stage can be run on its own, left out or repeated.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.execution import releasing_scratch, work_folder
 from ledgerloom.llm import exact_dedup, language_id, packing, secret_scan, simhash
 from ledgerloom.llm.queries import in_fold, read_table, word_encoder
+from ledgerloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per padded sequence."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills the last sequence of a shard")
+    arguments = parser.parse_args()
+    packing.assemble(run(build_session(), arguments.data_dir), arguments.pad_id).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,19 +6,21 @@ With a single head, the query and key projections only ever occur as a product,
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ledgerloom.llm.parameters import Parameters
+from ledgerloom.llm.parameters import Parameters, summed_by_row
 from ledgerloom.llm.ragged import Ragged, ranges
-from ledgerloom.llm.tree_softmax import TreeSoftmax, to_odds
+from ledgerloom.llm.tree_softmax import SMALL_PRODUCT, TreeSoftmax, to_odds
 
 WIDTH = 16
 CONTEXT = 16
 _BATCH_TOKENS = 16_384
+_SCORING_BATCH_TOKENS = 65_536
 _FIRST_BATCH_WINDOWS = 8
 
 
@@ -31,14 +33,14 @@ class Windows(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """What the forward pass leaves for the backward one."""
+    """What the forward pass over the positions in ``span`` leaves for the backward one."""
 
+    span: slice
     embedded: np.ndarray
     queries: np.ndarray
     keys: np.ndarray
     attention: np.ndarray
     gathered: np.ndarray
-    features: np.ndarray
 
 
 class WindowPlan:
@@ -76,8 +78,9 @@ class AttentionModel:
         self._softmax = TreeSoftmax(counts)
         self._distances = np.subtract.outer(np.arange(context), np.arange(context))
         # The last feature is constant, which makes the last weight of each branch its bias.
-        output = np.zeros((*self._softmax.log_priors.shape, width))
-        output[:, :, -1] = self._softmax.log_priors
+        nodes, branches = self._softmax.log_priors.shape
+        output = np.zeros((nodes, width, branches))
+        output[:, -1] = self._softmax.log_priors
         random = np.random.default_rng(0)
         self.parameters = Parameters(
             learning_rate=0.2,
@@ -111,53 +114,66 @@ class AttentionModel:
     def gradients(self, windows: Windows) -> list[tuple[str, np.ndarray, np.ndarray | None]]:
         """For each parameter, the gradient of the summed cross-entropy and the rows that it is for (None: all)."""
         parameters, flat = self.parameters, self._flat
-        embedded, queries, keys, attention, gathered, features = self._forward(windows)
-        d_features, d_output, nodes = self._softmax.gradients(parameters["output"], features, windows.targets)
-        d_features *= 1 - features * features
-        d_embedded = np.zeros_like(flat(embedded))
-        d_embedded[windows.counted] = d_features
-        d_value = flat(gathered).T @ d_embedded
-        d_gathered = (d_embedded @ parameters["value"].T).reshape(embedded.shape)
-
-        d_logits = d_gathered @ keys
-        d_logits -= np.einsum("wpf,wpf->wp", d_gathered, gathered)[:, :, None]
-        d_logits *= attention
-        d_logits *= math.log(2)
-        d_queries = flat(d_logits @ embedded)
-        d_bias = np.bincount(self._distances.clip(min=0).ravel(), d_logits.sum(axis=0).ravel())
-        d_embedded += flat(attention.mT @ d_gathered)
-        d_embedded += flat(d_logits.mT @ queries)
-        d_embedded += d_queries @ self._scaled_query().T
+        features = np.empty((windows.inputs.size, self.width), parameters.state.dtype)
+        passes = list(self._forward(windows.inputs, features))
+        d_inputs, *d_output = self._softmax.gradients(parameters["output"], features, windows.counted, windows.targets)
+        value_back, query_back = parameters["value"].T.copy(), self._scaled_query().T.copy()
+        d_value = d_query = d_by_place = 0
+        for span, embedded, queries, keys, attention, gathered in reversed(passes):
+            d_embedded = d_inputs[span]
+            d_embedded *= 1 - np.square(features[span])
+            d_value += flat(gathered).T @ d_embedded
+            d_gathered = (d_embedded @ value_back).reshape(embedded.shape)
+            d_embedded += flat(attention.mT @ d_gathered)
+
+            d_gathered *= math.log(2)
+            d_logits = d_gathered @ keys
+            d_logits *= attention
+            d_logits -= attention * self._spread_sums(d_logits)
+            d_queries = flat(d_logits @ embedded)
+            d_by_place += d_logits.sum(axis=0)
+            d_query += flat(embedded).T @ d_queries
+            d_embedded += flat(d_logits.mT @ queries)
+            d_embedded += d_queries @ query_back
         return [
-            ("output", d_output, nodes),
+            ("output", *d_output),
             ("value", d_value, None),
-            ("distance_bias", d_bias, None),
-            ("query", flat(embedded).T @ d_queries * self.width**-0.5, None),
-            ("embedding", d_embedded, windows.inputs.ravel()),
+            ("distance_bias", np.bincount(self._distances.clip(min=0).ravel(), d_by_place.ravel()), None),
+            ("query", d_query * self.width**-0.5, None),
+            ("embedding", *summed_by_row(d_inputs, windows.inputs.ravel())),
         ]
 
     def _scored_batches(self, plan: WindowPlan) -> Iterator[np.ndarray]:
-        size = max(_BATCH_TOKENS // self.context, 1)
+        size, output = max(_SCORING_BATCH_TOKENS // self.context, 1), self.parameters["output"]
         for first in range(0, len(plan), size):
-            windows = plan.batch(slice(first, first + size))
-            features = self._forward(windows).features
-            yield self._softmax.log_probabilities(self.parameters["output"], features, windows.targets)
-
-    def _forward(self, windows: Windows) -> _Pass:
-        parameters, flat = self.parameters, self._flat
-        embedded = parameters["embedding"].take(windows.inputs, axis=0)
-        queries = (flat(embedded) @ self._scaled_query()).reshape(embedded.shape)
-        # Products with a transposed copy are three times as fast as those with a view.
-        keys = embedded.mT.copy()
-        attention = to_odds(queries @ keys)
-        attention *= np.tril(np.exp2(parameters["distance_bias"])[self._distances])
-        attention *= 1 / np.einsum("wpe->wp", attention)[:, :, None]
-        gathered = attention @ embedded
-        mixed = flat(gathered) @ parameters["value"]
-        mixed += flat(embedded)
-        features = np.tanh(mixed.take(windows.counted, axis=0))
-        features[:, -1] = 1
-        return _Pass(embedded, queries, keys, attention, gathered, features)
+            inputs, counted, targets = plan.batch(slice(first, first + size))
+            features = np.empty((inputs.size, self.width), output.dtype)
+            deque(self._forward(inputs, features), maxlen=0)
+            yield self._softmax.log_probabilities(output, features, counted, targets)
+
+    def _forward(self, inputs: np.ndarray, features: np.ndarray) -> Iterator[_Pass]:
+        """Fill in the ``features`` of every position, in passes over a few hundred windows."""
+        embedding, query, value = self.parameters["embedding"], self._scaled_query(), self.parameters["value"]
+        causal_odds = np.tril(np.exp2(self.parameters["distance_bias"])[self._distances])
+        flat, size = self._flat, max(SMALL_PRODUCT // (self.context * value.size), 1)
+        for first in range(0, len(inputs), size):
+            span = slice(first * self.context, (first + size) * self.context)
+            embedded = embedding.take(inputs[first : first + size], axis=0)
+            queries = (flat(embedded) @ query).reshape(embedded.shape)
+            # Products with a transposed copy are three times as fast as those with a view.
+            keys = embedded.mT.copy()
+            attention = to_odds(queries @ keys)
+            attention *= causal_odds
+            attention /= self._spread_sums(attention)
+            gathered = attention @ embedded
+            mixed = flat(gathered) @ value
+            mixed += flat(embedded)
+            np.tanh(mixed, out=features[span])[:, -1] = 1
+            yield _Pass(span, embedded, queries, keys, attention, gathered)
+
+    def _spread_sums(self, values: np.ndarray) -> np.ndarray:
+        """Each position's sum over its window, repeated along that axis. Broadcasting so short an axis is slower."""
+        return (values.reshape(-1, self.context) @ np.ones_like(values[0])).reshape(values.shape)
 
     def _scaled_query(self) -> np.ndarray:
         return self.parameters["query"] * self.width**-0.5

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ledgerloom.llm.parameters import Parameters
+from ledgerloom.llm.parameters import Parameters, summed_by_row
 from ledgerloom.llm.ragged import Ragged, ranges
 
 # UTF-8 never uses this byte.
@@ -25,7 +25,8 @@ class ByteCnn:
     def __init__(self, classes: int, window: int = 128, widths: Sequence[int] = (2, 3, 4), filters_per_width: int = 16):
         self.classes, self.window, self._reach = classes, window, max(widths)
         # All filters share one matrix. The weights of a narrower one are held at zero beyond its width.
-        self._within_width = np.arange(self._reach).repeat(_EMBEDDING_SIZE)[:, None] < np.repeat(widths, filters_per_width)
+        byte_of_input = np.arange(self._reach).repeat(_EMBEDDING_SIZE)
+        self._within_width = byte_of_input[:, None] < np.repeat(widths, filters_per_width)
         inputs, filters = self._within_width.shape
         random = np.random.default_rng(0)
         self.parameters = Parameters(
@@ -79,7 +80,7 @@ class ByteCnn:
         parameters.descend("output_bias", error.sum(axis=0))
         parameters.descend("filter_bias", d_pooled.sum(axis=0))
         parameters.descend("filters", np.einsum("wfi,wf->if", embedded, d_pooled) * self._within_width)
-        parameters.descend("embedding", d_embedded.reshape(-1, _EMBEDDING_SIZE), winners.ravel())
+        parameters.descend("embedding", *summed_by_row(d_embedded.reshape(-1, _EMBEDDING_SIZE), winners.ravel()))
 
     def _padded(self, texts: Ragged) -> np.ndarray:
         return np.concatenate([texts.values, np.full(self.window + self._reach, PADDING, np.uint8)])

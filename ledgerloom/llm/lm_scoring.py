@@ -24,6 +24,8 @@ from ledgerloom.llm.word_counts import TALLY, WordCounts
 SHARD_TOKENS = 1 << 21
 WAVES = 4
 _SCORING_CHUNK_BYTES = 2 << 20
+# The shards' changes are first added up for this many shards at a time, in this many parts of the state.
+_SHARDS_PER_SUM, _STATE_PARTS = 256, 8
 
 
 def score_documents(documents: DataFrame, encoder: SubwordEncoder, held_out: Column, **training: int) -> DataFrame:
@@ -64,7 +66,7 @@ def train(
     shard_tokens: int = SHARD_TOKENS,
     waves: int = WAVES,
 ) -> AttentionModel:
-    """Train on all rows of a stored `with_subwords`. Up to rounding, the model does not depend on their partitioning."""
+    """Train on all rows of a stored `with_subwords`. Up to rounding, the model does not depend on partitioning."""
     counts = count_ids(encoded, encoder, lambda ids: (ids.values, None))
     model, shards = AttentionModel(counts, width, context), math.ceil(counts.sum() / shard_tokens)
     drawn = encoded.select("subwords", F.xxhash64("doc_id", "n_subwords").alias("draw"))
@@ -100,6 +102,7 @@ def _encode(texts: DataFrame, counts: WordCounts, encoder: SubwordEncoder) -> Da
 def _mean_change(rows: DataFrame, model: AttentionModel, dtype: np.dtype, warm_up: bool) -> np.ndarray:
     """What training on each shard of ``rows`` does to the model's state, averaged with their tokens as weights."""
     shared, size = rows.sparkSession.sparkContext.broadcast(model), model.parameters.state.size
+    part_starts = np.arange(1, _STATE_PARTS) * size // _STATE_PARTS
 
     def train_shard(shard: int, chunks: Iterator[pa.RecordBatch]):
         local, tokens = copy.deepcopy(shared.value), 0
@@ -107,11 +110,20 @@ def _mean_change(rows: DataFrame, model: AttentionModel, dtype: np.dtype, warm_u
             ids = Ragged.from_arrow(chunk["subwords"], dtype)
             local.fit(ids, warm_up and not tokens)
             tokens += len(ids.values)
-        change = (local.parameters.state - shared.value.parameters.state).ravel()
-        changed = np.flatnonzero(change)
         # One entry past the state carries the shard's weight.
-        yield np.append(changed, size), np.append(change[changed], 1.0) * tokens
+        change = np.append(local.parameters.state - shared.value.parameters.state, np.float32(1)) * tokens
+        changed = np.flatnonzero(change)
+        for part, indices in enumerate(np.split(changed, np.searchsorted(changed, part_starts))):
+            yield [shard // _SHARDS_PER_SUM * _STATE_PARTS + part], [indices], [change[indices]]
+
+    def add_up(_: int, chunks: Iterator[pa.RecordBatch]):
+        total = np.zeros(size + 1)
+        for chunk in chunks:
+            np.add.at(total, chunk["indices"].flatten().to_numpy(), chunk["values"].flatten().to_numpy().astype(float))
+        yield np.flatnonzero(total), total[total != 0]
 
-    sums = summed_vector(map_groups(rows, "shard", ["draw", "subwords"], train_shard, "index long, value double"), size + 1)
+    schema = "sum long, indices array<long>, values array<float>"
+    changes = map_groups(rows, "shard", ["draw", "subwords"], train_shard, schema)
+    sums = summed_vector(map_groups(changes, "sum", [], add_up, "index long, value double"), size + 1)
     shared.destroy()
     return (sums[:-1] / max(sums[-1], 1)).reshape(model.parameters.state.shape)

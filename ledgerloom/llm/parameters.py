@@ -24,13 +24,16 @@ class Parameters:
         return self.state[0, span].reshape(shape)
 
     def descend(self, name: str, gradient: np.ndarray, rows: np.ndarray | None = None) -> None:
-        """Take one step against ``gradient``, which covers the whole array or only its ``rows``. These may repeat."""
+        """Take one step against ``gradient``, which covers the whole array or only some distinct ``rows`` of it."""
         span, shape = self._layout[name]
         values, squares = self.state[0, span].reshape(shape), self.state[1, span].reshape(shape)
-        touched = slice(None)
-        if rows is not None:
-            order = np.argsort(rows, kind="stable")
-            firsts = run_offsets(rows[order])[:-1]
-            touched, gradient = rows[order[firsts]], np.add.reduceat(gradient.take(order, axis=0), firsts)
+        touched = slice(None) if rows is None else rows
         squares[touched] = total = squares[touched] + gradient * gradient
         values[touched] -= self._learning_rate * gradient / np.sqrt(total + 1e-10)
+
+
+def summed_by_row(gradient: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the parts of an embedding's ``gradient`` that are for the same one of its ``rows``; also return those."""
+    order = np.argsort(rows, kind="stable")
+    firsts = run_offsets(rows.take(order))[:-1]
+    return np.add.reduceat(gradient.take(order, axis=0), firsts), rows[order[firsts]].astype(np.int64)

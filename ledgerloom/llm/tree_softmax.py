@@ -13,14 +13,23 @@ import numpy as np
 
 from ledgerloom.llm.ragged import run_offsets
 
-_LOGIT_LIMIT = 50.0
+_ODDS_LIMIT = 2.0**60
+# Up to this many multiplications, BLAS skips the packing of operands, which would dominate such narrow products.
+SMALL_PRODUCT = 1_000_000
 
 
 def to_odds(logits: np.ndarray) -> np.ndarray:
     """Turn ``logits``, which are in bits, into odds in place. Extreme ones are clipped to stay finite and positive."""
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp2(logits, out=logits)
+    try:
+        with np.errstate(over="raise", under="raise"):
+            return np.exp2(logits, out=logits)
+    except FloatingPointError:
+        return logits.clip(1 / _ODDS_LIMIT, _ODDS_LIMIT, out=logits)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """The sums along a short last axis, for which a product is several times as fast as ``sum``."""
+    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
 
 
 class _Level(NamedTuple):
@@ -33,7 +42,7 @@ class _Level(NamedTuple):
 
 
 class TreeSoftmax:
-    """The tree for tokens of the given ``counts``. Callers hold its weights, of shape (nodes, branches, features)."""
+    """The tree for tokens of the given ``counts``. Callers hold its weights, of shape (nodes, features, branches)."""
 
     def __init__(self, counts: np.ndarray, branches: int = 32):
         vocabulary = len(counts)
@@ -64,49 +73,67 @@ class TreeSoftmax:
         self._level_starts = np.searchsorted(depths[order], np.arange(depths.max()), side="right")
         self._nodes, self._branches = (parents[steps] - vocabulary)[:, order].copy(), places[steps][:, order].copy()
 
-    def log_probabilities(self, weights: np.ndarray, features: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The base-2 logarithm of the probability of each of ``tokens``, given its row of ``features``."""
+    def log_probabilities(
+        self, weights: np.ndarray, features: np.ndarray, rows: np.ndarray, tokens: np.ndarray
+    ) -> np.ndarray:
+        """The base-2 logarithm of each token's probability. Token ``i`` is predicted from ``features[rows[i]]``."""
         order, keys = self._sorted(tokens)
-        totals = np.zeros(len(tokens))
-        for level in self._levels(weights, features.take(order, axis=0), keys):
-            totals[level.first :] += np.log2(level.odds.take(level.chosen) / level.odds.sum(axis=0))
+        totals = np.zeros(len(tokens), features.dtype)
+        for level in self._levels(weights, features.take(rows.take(order), axis=0), keys):
+            totals[level.first :] += np.log2(level.odds.take(level.chosen)) - np.log2(_row_sums(level.odds))
         result = np.empty(len(tokens))
         result[order] = totals
         return result
 
-    def gradients(self, weights: np.ndarray, features: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the summed cross-entropy: its gradient by ``features``, by some rows of ``weights``, and those rows."""
+    def gradients(
+        self, weights: np.ndarray, features: np.ndarray, rows: np.ndarray, tokens: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the summed cross-entropy: its gradient by ``features``, by the weights of some nodes, and those nodes."""
         order, keys = self._sorted(tokens)
-        features = features.take(order, axis=0)
-        d_features, d_level, d_weights, nodes = np.zeros_like(features), np.empty_like(features), [], []
-        for first, runs, errors, chosen in self._levels(weights, features, keys):
-            errors *= 1 / errors.sum(axis=0)
+        rows = rows.take(order)
+        used = features.take(rows, axis=0)
+        # One more row stays zero, for the features that predict no token.
+        d_used, d_level = np.zeros((len(used) + 1, used.shape[1]), used.dtype), np.empty_like(used)
+        d_weights = {}
+        for first, runs, errors, chosen in self._levels(weights, used, keys):
+            errors *= (1 / _row_sums(errors))[:, None]
             errors.reshape(-1)[chosen] -= 1
-            for node, start, stop in runs:
-                error = errors[:, start:stop]
-                np.matmul(error.T, weights[node], out=d_level[start:stop])
-                d_weights.append(error @ features[first + start : first + stop])
-                nodes.append(node)
-            d_features[first:] += d_level[: len(tokens) - first]
-        unsorted = np.empty_like(order)
-        unsorted[order] = np.arange(len(order))
-        return d_features.take(unsorted, axis=0), np.array(d_weights), np.array(nodes)
+            transposed, inputs = weights[[node for node, _, _ in runs]].mT.copy(), used[first:].T
+            for (node, start, stop), outputs in zip(runs, transposed):
+                error = errors[start:stop]
+                error.dot(outputs, d_level[start:stop])
+                gradient = inputs[:, start:stop].dot(error)
+                d_weights[node] = d_weights[node] + gradient if node in d_weights else gradient
+            d_used[first:-1] += d_level[: len(errors)]
+        places = np.full(len(features), len(used))
+        places[rows] = np.arange(len(used))
+        return d_used.take(places, axis=0), np.array(list(d_weights.values())), np.array(list(d_weights))
 
     def _sorted(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = self._sort_keys.take(tokens)
         order = np.argsort(keys, kind="stable")
-        return order, keys.take(order).astype(np.int64)
+        return order, keys.take(order)
 
     def _levels(self, weights: np.ndarray, features: np.ndarray, keys: np.ndarray) -> Iterator[_Level]:
-        for level, first in enumerate(np.searchsorted(keys, self._level_starts).tolist()):
-            count = len(keys) - first
-            if not count:
+        offsets, branches, longest_run = run_offsets(keys), weights.shape[2], SMALL_PRODUCT // weights[0].size
+        distinct, repeats, row_starts = keys[offsets[:-1]], np.diff(offsets), np.arange(len(keys)) * branches
+        for level, skipped in enumerate(np.searchsorted(distinct, self._level_starts).tolist()):
+            first = int(offsets[skipped])
+            inputs = features[first:]
+            if not len(inputs):
                 return
-            nodes = self._nodes[level].take(keys[first:])
-            bounds = run_offsets(nodes).tolist()
-            runs = list(zip(nodes[bounds[:-1]].tolist(), bounds, bounds[1:]))
-            odds = np.empty((weights.shape[1], count), features.dtype)
+            nodes = self._nodes[level].take(distinct[skipped:])
+            changes = run_offsets(nodes)
+            bounds = (offsets[skipped + changes] - first).tolist()
+            runs = [
+                (node, start, min(start + longest_run, end))
+                for node, begin, end in zip(nodes[changes[:-1]].tolist(), bounds, bounds[1:])
+                for start in range(begin, end, longest_run)
+            ]
+            odds = np.empty((len(inputs), branches), inputs.dtype)
             for node, start, stop in runs:
-                np.matmul(weights[node], features[first + start : first + stop].T, out=odds[:, start:stop])
-            to_odds(odds)[self._first_node_size :, np.flatnonzero(nodes == 0)] = 0
-            yield _Level(first, runs, odds, self._branches[level].take(keys[first:]) * count + np.arange(count))
+                inputs[start:stop].dot(weights[node], odds[start:stop])
+                if node == 0:
+                    odds[start:stop, self._first_node_size :] = -np.inf
+            chosen = self._branches[level].take(distinct[skipped:]).repeat(repeats[skipped:])
+            yield _Level(first, runs, to_odds(odds), chosen + row_starts[: len(inputs)])

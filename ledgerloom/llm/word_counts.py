@@ -11,8 +11,9 @@ bytes, are broadcast. Those would be the hot keys of a join; all others are look
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.execution import materialise
 from ledgerloom.llm.ragged import split_words
-from ledgerloom.llm.tasks import Columns, map_chunks, text_or_empty
+from ledgerloom.llm.tasks import Columns, map_partitions, text_or_empty
+from ledgerloom.llm.word_table import WordTable
 from ledgerloom.operators.joins import balanced_join
 
 SMOOTHING = 0.5
 FREQUENT_BYTES = 16 << 20
 TALLY = "n_words long, frequent_lift double, rare_words array<string>"
 _BYTES_PER_ENTRY = 12
+_CHUNKS_COUNTED_TOGETHER = 4
 
 
 @dataclass(frozen=True)
@@ -45,16 +48,23 @@ class WordCounts:
     def of(cls, documents: DataFrame, frequent_bytes: int = FREQUENT_BYTES) -> WordCounts:
         """Count every word in the ``text`` (null: empty) of ``documents``."""
 
-        def count_chunk(chunk: pa.RecordBatch):
-            return pc.value_counts(split_words(pc.ascii_lower(chunk["text"]))[0]).flatten()
+        def count_chunks(chunks: Iterator[pa.RecordBatch]):
+            for first in chunks:
+                numbers, spellings, counts = WordTable(), [], np.zeros(1, np.int64)
+                for chunk in chain([first], islice(chunks, _CHUNKS_COUNTED_TOGETHER - 1)):
+                    found, new_words = numbers.add(split_words(pc.ascii_lower(chunk["text"]))[0])
+                    counts = np.pad(counts, (0, len(new_words))) + np.bincount(found, minlength=len(numbers) + 1)
+                    spellings.append(new_words)
+                yield pa.concat_arrays(spellings), counts[1:]
 
-        partial = map_chunks(documents.select(text_or_empty()), count_chunk, "word string, count long", 16 << 20)
-        table = materialise(partial.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+        partial = map_partitions(documents.select(text_or_empty()), count_chunks, "word string, count long")
+        # The tasks have added up their own words already, so Spark need not try again before the shuffle.
+        table = materialise(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
 
         band = F.floor(4 * F.log2("count"))
         size = F.sum(F.octet_length("word") + _BYTES_PER_ENTRY).alias("size")
-        by_band = table.groupBy(band.alias("band")).agg(size, F.sum("count").alias("tokens"), F.count("*").alias("words"))
-        bands = sorted(by_band.collect(), reverse=True)
+        totals = size, F.sum("count").alias("tokens"), F.count("*").alias("words")
+        bands = sorted(table.groupBy(band.alias("band")).agg(*totals).collect(), reverse=True)
         fitting = bands[: np.searchsorted(np.cumsum([row.size for row in bands]), frequent_bytes, side="right")]
         frequent = table.where(band.isin([row.band for row in fitting])).toArrow()
         texts = documents.count()
@@ -63,15 +73,15 @@ class WordCounts:
 
     def tallier(self) -> Callable[[pa.Array], Columns]:
         """The first half of scoring: a function for tasks that turns texts into the columns of `TALLY`."""
-        shared = self.table.sparkSession.sparkContext.broadcast(self.frequent)
+        numbers, lifts = WordTable(), np.zeros(len(self.frequent) + 1)
+        found, _ = numbers.add(self.frequent["word"].combine_chunks())
+        lifts[found] = np.log10(self.frequent["count"].to_numpy() / SMOOTHING + 1)
+        shared = self.table.sparkSession.sparkContext.broadcast((numbers, lifts))
 
         def tally_chunk(texts: pa.Array):
             words, offsets = split_words(pc.ascii_lower(texts))
-            distinct = words.dictionary_encode()
-            matches = pc.index_in(shared.value["word"], distinct.dictionary).fill_null(-1).to_numpy()
-            counts = np.zeros(len(distinct.dictionary))
-            counts[matches[matches >= 0]] = shared.value["count"].to_numpy()[matches >= 0]
-            lifts = np.log10(counts / SMOOTHING + 1)[distinct.indices.to_numpy()]
+            frequent, lift_of = shared.value
+            lifts = lift_of[frequent.find(words)]
             rare, lengths = np.flatnonzero(lifts == 0), np.diff(offsets)
             rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, offsets), words.take(rare))
             return lengths, np.bincount(np.arange(len(texts)).repeat(lengths), lifts, len(texts)), rare_words
@@ -79,7 +89,7 @@ class WordCounts:
         return tally_chunk
 
     def scores(self, tallied: DataFrame, key: str) -> DataFrame:
-        """For each unique ``key`` of a stored `TALLY`: ``n_tokens``, ``n_known`` and the log10 probability ``base_score``.
+        """For each unique ``key`` of a stored `TALLY`: ``n_tokens``, ``n_known`` and ``base_score`` (log10).
 
         Every token starts from the probability of an unseen one. Its lift is what its count adds to that.
         """

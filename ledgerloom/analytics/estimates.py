@@ -12,8 +12,8 @@ from ledgerloom.operators.frames import union_labelled
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 HLL_PRECISION = 14
-# A quantile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size puts a quantile's rank within 0.02 percent of the group, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 16_384
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The sketches of a whole table are merged by this many tasks before one task merges their results.
 MERGE_LANES = 256
@@ -51,15 +51,20 @@ def id_cardinality(raw: EntityTables) -> DataFrame:
 
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The median and upper percentiles of successful amounts per transaction type and currency."""
+    sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("long"), QUANTILE_SKETCH_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
     return (
         transactions.where("status = 'SUCCESS' AND amount IS NOT NULL")
+        .groupBy("transaction_type", "currency", _lane())
+        .agg(F.count("*").alias("amounts"), sketch.alias("sketch"))
         .groupBy("transaction_type", "currency")
         .agg(
-            F.count("*").alias("amount_count"),
-            F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.sum("amounts").alias("amount_count"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .withColumns({name: F.col("quantiles")[position] for position, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .withColumn("cents", cents)
+        .withColumns({name: F.expr(f"CAST(cents[{at}] * 0.01 AS DECIMAL(18, 2))") for at, name in enumerate(QUANTILES)})
+        .drop("sketch", "cents")
     )
 
 

@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.execution import estimated_bytes
 from ledgerloom.sources import files
 
 MIN_RANGES, MAX_RANGES = 16, 256
 SAMPLED_KEYS_PER_RANGE = 32
 FOLDER_COLUMN = "key_range"
+_BYTES_PER_KEY = 16
 
 
 def range_count(spark: SparkSession) -> int:
@@ -31,10 +33,11 @@ class KeyRanges:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> KeyRanges:
-        """Ranges with about equally many distinct keys of ``rows``, judged by those with the lowest hashes."""
-        count = range_count(rows.sparkSession)
-        values = rows.select(F.col(key).cast("string")).dropna().distinct()
-        sample = sorted(value for (value,) in values.orderBy(F.xxhash64(key)).take(count * SAMPLED_KEYS_PER_RANGE))
+        """Ranges with about equally many keys of the stored or cached ``rows``, judged by a small sample of them."""
+        count, values = range_count(rows.sparkSession), rows.select(F.col(key).cast("string")).dropna()
+        wanted, draw = count * SAMPLED_KEYS_PER_RANGE, F.xxhash64(key)
+        thinned = values.where(draw % (estimated_bytes(values) // (wanted * _BYTES_PER_KEY) + 1) == 0)
+        sample = sorted({value for (value,) in thinned.orderBy(draw).take(wanted)})
         step = max(-(-len(sample) // count), 1)
         return cls(key, sample[step::step])
 

@@ -70,8 +70,9 @@ def train(
     counts = count_ids(encoded, encoder, lambda ids: (ids.values, None))
     model, shards = AttentionModel(counts, width, context), math.ceil(counts.sum() / shard_tokens)
     drawn = encoded.select("subwords", F.xxhash64("doc_id", "n_subwords").alias("draw"))
+    shard = F.pmod("draw", F.lit(shards))
     for wave in range(min(waves, shards)):
-        rows = drawn.withColumn("shard", F.pmod("draw", F.lit(shards))).where(F.col("shard") % waves == wave)
+        rows = drawn.where(shard % waves == wave).withColumn("shard", F.floor(shard / waves))
         model.parameters.state += _mean_change(rows, model, encoder.dtype, warm_up=wave == 0)
     return model
 

@@ -116,14 +116,20 @@ def map_groups(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """The results that ``work`` yields for each value of ``key`` and its rows, which arrive in ``order``, in chunks."""
+    """The results that ``work`` yields for each value of ``key`` and its rows, which arrive in ``order``, in chunks.
+
+    The groups must be numbered from zero. They are dealt to the partitions in turn, which unlike hashing gives
+    every task equally many.
+    """
     ship_library(rows.sparkSession)
     as_batch = _batch_maker(schema)
 
     def run(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(as_batch, work(group[0].as_py(), chunks(batches, chunk_bytes)))
 
-    return rows.repartition(key).sortWithinPartitions(key, *order).groupBy(key).applyInArrow(run, schema)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn(key, F.col(key).cast("int")).repartitionById(partitions, key)
+    return dealt.sortWithinPartitions(key, *order).groupBy(key).applyInArrow(run, schema)
 
 
 def with_computed(

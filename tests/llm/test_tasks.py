@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import locators, tasks
 from ledgerloom.llm.word_table import WordTable
 from tests.llm.corpus import ODD_ROWS
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 @pytest.mark.parametrize("batch_rows", [1, 7, 1000])
@@ -40,6 +40,7 @@ def test_a_group_arrives_in_order_over_several_chunks(spark):
         yield [side], [len(columns) > 1], [sum(columns, []) == sorted(sum(columns, []))]
 
     described = tasks.map_groups(rows, "side", ["value"], describe, "side long, cut boolean, sorted boolean", 4000)
+    assert plan_of(described).count("Exchange") == 1
     assert bag(described) == bag([(0, True, True), (1, True, True)])
 
 

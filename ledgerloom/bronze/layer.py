@@ -4,7 +4,7 @@ import posixpath
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import CUSTOMERS, ENTITIES, Entity, EntityTables
@@ -21,6 +21,10 @@ PROFILE_TABLE = "data_quality_profile"
 PROBE_SCHEMA = "source string, columns array<string>, row_count bigint"
 
 
+class _MalformedRecords(Exception):
+    """Keeps a write that holds malformed records from being published."""
+
+
 @dataclass(frozen=True)
 class CustomerProbe:
     """A first look at the customer source: its ``columns``, ``row_count`` and the rows ``without_kyc``."""
@@ -64,16 +68,20 @@ def count_malformed(lake: Lakehouse) -> int:
 
 
 def _load(lake: Lakehouse, records: DataFrame, entity: Entity, lineage: Mapping[str, Column]) -> DataFrame:
-    """A clean source is read once. Only one with malformed records is read again, to set those aside."""
-    seen, quarantine = Observation(), malformed_records(lake, entity)
-    sound = records.observe(seen, F.count(MALFORMED).alias("malformed")).where(F.isnull(MALFORMED)).drop(MALFORMED)
-    with lake.table("bronze", entity.name).replacing(sound.withColumns(lineage)) as stored:
-        if seen.get["malformed"]:
-            malformed = records.select("*", "_metadata.file_path").where(F.isnotnull(MALFORMED))
-            quarantine.replace(malformed.hint("rebalance"))
-        elif quarantine.exists():
-            quarantine.replace(quarantine.read().limit(0))
-        return stored
+    """The source is parsed once. A clean one is also written once; any other is written again without its faults."""
+    table, quarantine = lake.table("bronze", entity.name), malformed_records(lake, entity)
+    is_malformed, notes = F.isnotnull(MALFORMED), (MALFORMED, "file_path")
+    noted = records.withColumn("file_path", F.when(is_malformed, F.col("_metadata.file_path"))).withColumns(lineage)
+    try:
+        with table.replacing(noted, None, *notes) as written:
+            malformed = written.where(is_malformed).count()
+            if malformed or quarantine.exists():
+                quarantine.replace(written.where(is_malformed).hint("rebalance"))
+            if malformed:
+                raise _MalformedRecords
+            return written.drop(*notes)
+    except _MalformedRecords:
+        return table.replace(written.where(~is_malformed).drop(*notes))
 
 
 def load_source(lake: Lakehouse, path: str, entity: Entity, single_line: bool = False) -> DataFrame:

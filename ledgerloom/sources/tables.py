@@ -44,11 +44,11 @@ class Table:
         return self._scan(paths, StructType.fromJson(listing["schema"]))
 
     @contextmanager
-    def replacing(self, rows: DataFrame, ranges: KeyRanges | None = None) -> Iterator[DataFrame]:
-        """Write ``rows`` and yield them for auditing. They replace the table unless the block raises."""
-        paths = self._write(rows, ranges)
+    def replacing(self, rows: DataFrame, ranges: KeyRanges | None = None, *audit_only: str) -> Iterator[DataFrame]:
+        """Write and yield ``rows``. Less the ``audit_only`` columns, they replace the table unless the block raises."""
+        paths, schema = self._write(rows, ranges), rows.drop(*audit_only).schema if audit_only else rows.schema
         yield self._scan(paths, rows.schema)
-        self._publish(self._listing(), paths=paths, schema=rows.schema.jsonValue(), ranges=ranges and vars(ranges))
+        self._publish(self._listing(), paths=paths, schema=schema.jsonValue(), ranges=ranges and vars(ranges))
 
     def replace(self, rows: DataFrame, ranges: KeyRanges | None = None) -> DataFrame:
         """Make ``rows`` the whole table, cut into ``ranges`` if given, and return them as stored."""

@@ -13,10 +13,10 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the session's time zone shows."""
+    """A session far from UTC, so that any dependence on the session's time zone shows. A task gets two attempts."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 
 from ledgerloom.execution import cached, map_concurrently, materialise, releasing_scratch, work_folder
+from ledgerloom.sources import files
 from tests.support import bag, plan_of
 
 
@@ -24,6 +26,11 @@ def test_work_folders_are_new_and_inside_the_shared_folder():
     assert first.startswith("hdfs:///shared/ledgerloom/job-")
 
 
+@pytest.mark.parametrize("path", ["/shared/two words", "file:/shared/two words"])
+def test_a_path_gets_the_scheme_of_the_default_file_system(spark, path):
+    assert urlsplit(files.uri_of(spark, path))[:3] == ("file", "", "/shared/two%20words")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -37,7 +37,7 @@ def ship_library(spark: SparkSession) -> None:
                 sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         path = f"{work_folder(spark, 'library')}.zip"
         files.create_file(spark, path, archive.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(files.uri_of(spark, path))
     _supplied_contexts.add(spark.sparkContext)
 
 

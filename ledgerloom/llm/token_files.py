@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.ragged import TOKEN_ID, Ragged, offsets_of, run_offsets
 from ledgerloom.llm.subwords import SubwordEncoder
 from ledgerloom.llm.tasks import identified_texts, map_partitions
+from ledgerloom.sources.files import uri_of
 
 BLOCK_IDS = 1 << 16
 FILE_IDS = 1 << 27
@@ -133,24 +134,24 @@ def _locate(folder: str) -> tuple[FileSystem, str]:
 
 @contextmanager
 def open_token_file(folder: str, file_name: str) -> Iterator[TokenFile]:
-    """Open a file that the manifest of ``folder`` names."""
+    """Open a file that the manifest of ``folder`` names. This needs no Spark, so give a URI or an absolute path."""
     file_system, root = _locate(folder)
     with file_system.open_input_file(f"{root}/shards/{file_name}") as source:
         yield TokenFile(source)
 
 
 def write_token_files(documents: DataFrame, encoder: SubwordEncoder, folder: str, file_ids: int = FILE_IDS) -> None:
-    """Encode each whole ``text`` and write the ids to a new ``folder`` (absolute path or URI), by ``doc_id``.
+    """Encode each whole ``text`` and write the ids to a new ``folder``, in the order of ``doc_id``.
 
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all written, in the
     order of a hash of their texts. No document spans two files, so a file can outgrow ``file_ids`` by a chunk.
     Other columns are ignored, and an empty table gives an empty manifest.
     """
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
-    bits = max((encoder.vocabulary_size - 1).bit_length(), 1)
+    bits, uri = max((encoder.vocabulary_size - 1).bit_length(), 1), uri_of(documents.sparkSession, folder)
 
     def write_range(chunks: Iterator[pa.RecordBatch]):
-        file_system, root = _locate(folder)
+        file_system, root = _locate(uri)
         part = TaskContext.get().partitionId()
         for piece, first_chunk in enumerate(chunks):
             file_system.create_dir(f"{root}/shards")
@@ -179,10 +180,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per stored document: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``token_ids``."""
+    uri = uri_of(spark, folder)
 
     def read_files(chunks: Iterator[pa.RecordBatch]):
         for entry in chain.from_iterable(chunk.to_pylist() for chunk in chunks):
-            with open_token_file(folder, entry["file_name"]) as stored:
+            with open_token_file(uri, entry["file_name"]) as stored:
                 bounds = run_offsets(stored.positions[:-1] // _READ_IDS).tolist()
                 for first, stop in zip(bounds, bounds[1:]):
                     ids, starts = stored.documents(first, stop), entry["start"] + stored.positions[first:stop]

@@ -1,5 +1,6 @@
 """Subword encoding and the round trip through bit-packed files."""
 
+import os
 import random
 from zlib import crc32
 
@@ -70,6 +71,14 @@ def test_any_range_is_read_from_ids_of_an_odd_width(spark, library_ids, tmp_path
             stored.ids(0, len(expected) + 1)
 
 
+def test_a_folder_without_a_scheme_is_the_one_that_spark_means(spark, encoder, library_ids, tmp_path):
+    folder = tmp_path / "token ids, année 1"
+    relative = os.path.relpath(folder)
+    token_files.write_token_files(spark.createDataFrame([(1, "two words")], ["doc_id", "text"]), encoder, relative)
+    assert {entry.name for entry in folder.iterdir()} == {"manifest", "shards"}
+    assert ids_of(token_files.read_token_files(spark, relative).first().token_ids) == library_ids("two words")
+
+
 def test_a_cut_file_is_refused():
     with pytest.raises(ValueError, match="complete"):
         token_files.TokenFile(pa.BufferReader(bytes(100)))

@@ -59,7 +59,8 @@ class WordCounts:
 
         partial = map_partitions(documents.select(text_or_empty()), count_chunks, "word string, count long")
         # The tasks have added up their own words already, so Spark need not try again before the shuffle.
-        table = materialise(partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+        summed = partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
+        table = materialise(summed, "word-counts")
 
         band = F.floor(4 * F.log2("count"))
         size = F.sum(F.octet_length("word") + _BYTES_PER_ENTRY).alias("size")

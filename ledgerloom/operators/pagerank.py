@@ -9,8 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.execution import cached, map_concurrently, materialise
-from ledgerloom.operators.joins import Salting, balanced_join, fits_broadcast, plan_salting
+from ledgerloom.execution import cached, fits_broadcast, map_concurrently, materialise
+from ledgerloom.operators.joins import Salting, balanced_join, plan_salting
 
 STEPS_PER_CHECKPOINT = 5
 # Scores are sent anew at every step, so broadcasting them pays only while they are few.

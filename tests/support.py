@@ -1,6 +1,8 @@
 """Helpers for building rows and comparing results."""
 
 import io
+import json
+import tempfile
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
@@ -86,6 +88,34 @@ def plans_of_writes():
         yield plans
 
 
+@contextmanager
+def shuffle_writes(spark):
+    """Yield a counter that, after the block, holds the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, written = spark.sparkContext._jsc.sc(), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events",
+            context.applicationAttemptId(),
+            spark._jvm.java.net.URI(Path(folder).as_uri()),
+            plain,
+            context.hadoopConfiguration(),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield written
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "events").open() as events:
+            for event in map(json.loads, events):
+                if metrics := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+                    written.update(rows=metrics["Shuffle Records Written"], bytes=metrics["Shuffle Bytes Written"])
+
+
 @contextmanager
 def stopping_before_publishing(table_path: str):
     """Within the block, a write to the table whose path ends so leaves its files and then fails."""

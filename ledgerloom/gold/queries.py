@@ -11,9 +11,10 @@ from ledgerloom.sources.extracts import read_extracts
 from ledgerloom.sources.tables import Lakehouse
 
 
-def _stored(spark: SparkSession, data_dir: str, mart: layer.Mart, narrowed: EntityTables | None = None) -> DataFrame:
-    lake = Lakehouse.fresh(spark)
-    layer.store_mart(lake, mart, {**read_all_trusted(spark, data_dir, mart.inputs), **(narrowed or {})})
+def _stored(spark: SparkSession, data_dir: str, mart: layer.Mart, prepared: EntityTables | None = None) -> DataFrame:
+    lake, prepared = Lakehouse.fresh(spark), prepared or {}
+    others = tuple(entity for entity in mart.inputs if entity not in prepared)
+    layer.store_mart(lake, mart, {**read_all_trusted(spark, data_dir, others), **prepared})
     return lake.table("gold", mart.name).read()
 
 
@@ -31,7 +32,8 @@ def gold_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_transaction_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its customer, account and merchant, and three data quality flags."""
-    return _stored(spark, data_dir, layer.TRANSACTION_ANALYTICS)
+    mart = layer.TRANSACTION_ANALYTICS
+    return _stored(spark, data_dir, mart, snapshot_trusted(spark, data_dir, mart.inputs))
 
 
 def gold_aml_risk(spark: SparkSession, data_dir: str) -> DataFrame:

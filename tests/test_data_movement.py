@@ -4,6 +4,7 @@ import pytest
 
 from ledgerloom.execution import materialise
 from ledgerloom.operators import sieve
+from ledgerloom.operators.joins import joint_lookup
 from ledgerloom.operators.merge import upsert
 from ledgerloom.sources.key_ranges import OPEN_FILES_SETTING
 from tests.support import bag, settings, shuffle_writes
@@ -43,3 +44,18 @@ def test_scattered_corrections_do_not_shuffle_the_stored_rows(spark, lake):
         assert shuffled["rows"] < ROWS / 2
     assert all(table.ranges().holding(table.read([number])) == [number] for number in (0, 7, 15))
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+@pytest.mark.parametrize(("owner", "most_rows"), [("account DIV 2", ROWS), ("id % 997", 3 * ROWS)])
+def test_a_joint_lookup_equals_plain_joins_and_shuffles_less_if_keys_go_together(spark, owner, most_rows):
+    accounts = spark.range(ROWS).selectExpr("id", "nullif(IF(id % 3 = 0, id % 2000, id % 100), 0) AS account")
+    rows = materialise(accounts.selectExpr("*", f"nullif({owner}, 5) AS owner"), "rows")
+    lookups = {
+        key: spark.range(900).selectExpr(f"nullif(id, 9) AS {key}", f"'{key}' || id AS about_{key}")
+        for key in ("account", "owner")
+    }
+    plain = rows.join(lookups["account"], "account", "left").join(lookups["owner"], "owner", "left")
+    with shuffle_writes(spark) as shuffled:
+        joint = bag(joint_lookup(rows, lookups, row_id="id", keys_from=rows).select(plain.columns))
+    assert joint == bag(plain)
+    assert shuffled["rows"] < most_rows

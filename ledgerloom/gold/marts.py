@@ -22,6 +22,7 @@ from ledgerloom.functions.measures import (
     successful_amount,
 )
 from ledgerloom.operators.joins import balanced_join, joint_lookup
+from ledgerloom.operators.sieve import candidates_for
 
 TRANSACTION_ANALYTICS_COLUMNS = """
     transaction_id transaction_timestamp
@@ -184,7 +185,8 @@ def _alerts_with(
     alerts: DataFrame, transactions: DataFrame, customers: DataFrame, parties: Mapping[str, DataFrame]
 ) -> DataFrame:
     """The customer is the alert's own subject. Other ``parties`` are looked up once per flagged transaction."""
-    flagged = transactions.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_semi").selectExpr(
+    candidates = candidates_for(transactions, alerts, "transaction_id")
+    flagged = candidates.join(alerts.select("transaction_id").distinct(), "transaction_id", "left_semi").selectExpr(
         "transaction_id",
         "transaction_timestamp",
         "amount AS transaction_amount",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.execution import cached, estimated_bytes, fits_broadcast, releasing_scratch
 from ledgerloom.operators.dedup import Ranking, keep_best
 from ledgerloom.operators.keys import require_unique
-from ledgerloom.operators.sieve import sift
+from ledgerloom.operators.sieve import candidates_for, sift
 from ledgerloom.sources.key_ranges import MIN_RANGES, KeyRanges
 from ledgerloom.sources.tables import Table
 
@@ -67,8 +67,8 @@ def _has_outgrown(table: Table, ranges: KeyRanges) -> bool:
 def look_up(table: Table, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` with a ``key`` among those of ``wanted``, read only from the ranges that can hold them."""
     ranges = table.ranges()
-    candidates = table.read(ranges.holding(wanted) if ranges and ranges.key == key else None)
-    return join_on_keys(candidates, wanted.select(key).distinct(), [key], "left_semi")
+    stored = table.read(ranges.holding(wanted) if ranges and ranges.key == key else None)
+    return join_on_keys(candidates_for(stored, wanted, key), wanted.select(key).distinct(), [key], "left_semi")
 
 
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> None:

@@ -30,10 +30,8 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataF
 
 
 def candidates_for(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """At least those ``rows`` whose ``key`` is ``wanted``; all of them if either side is small enough to broadcast."""
-    if fits_broadcast(rows) or fits_broadcast(wanted.select(key)):
-        return rows
-    return sift(rows, wanted, [key])[0]
+    """At least those ``rows`` whose ``key`` is ``wanted``; all of them if they are few anyway."""
+    return rows if fits_broadcast(rows) else sift(rows, wanted, [key])[0]
 
 
 def _place(keys: Sequence[Column | str]) -> tuple[Column, Column]:

@@ -5,7 +5,7 @@ import pytest
 from ledgerloom.execution import materialise
 from ledgerloom.operators import sieve
 from ledgerloom.operators.joins import joint_lookup
-from ledgerloom.operators.merge import upsert
+from ledgerloom.operators.merge import look_up, upsert
 from ledgerloom.sources.key_ranges import OPEN_FILES_SETTING
 from tests.support import bag, settings, shuffle_writes
 
@@ -59,3 +59,11 @@ def test_a_joint_lookup_equals_plain_joins_and_shuffles_less_if_keys_go_together
         joint = bag(joint_lookup(rows, lookups, row_id="id", keys_from=rows).select(plain.columns))
     assert joint == bag(plain)
     assert shuffled["rows"] < most_rows
+
+
+def test_looking_up_scattered_keys_does_not_shuffle_the_table(spark, lake):
+    table, wanted = lake.table("silver", "notes"), _notes(spark.range(0, ROWS, 100), "old")
+    table.replace(_notes(spark.range(ROWS), "old"))
+    with shuffle_writes(spark) as shuffled:
+        assert bag(look_up(table, wanted, "id")) == bag(wanted)
+    assert shuffled["rows"] < ROWS / 10

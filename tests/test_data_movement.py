@@ -5,6 +5,7 @@ import pytest
 from ledgerloom.execution import materialise
 from ledgerloom.operators import sieve
 from ledgerloom.operators.joins import joint_lookup
+from ledgerloom.operators.keys import key_counts
 from ledgerloom.operators.merge import look_up, upsert
 from ledgerloom.sources.key_ranges import OPEN_FILES_SETTING
 from tests.support import bag, settings, shuffle_writes
@@ -67,3 +68,17 @@ def test_looking_up_scattered_keys_does_not_shuffle_the_table(spark, lake):
     with shuffle_writes(spark) as shuffled:
         assert bag(look_up(table, wanted, "id")) == bag(wanted)
     assert shuffled["rows"] < ROWS / 10
+
+
+def test_serial_keys_are_counted_without_shuffling_each(spark):
+    notes = _notes(spark.range(ROWS), "old")
+    with shuffle_writes(spark) as shuffled:
+        assert bag(key_counts(notes, "id")) == bag([(ROWS, ROWS, 0)])
+    assert shuffled["rows"] < ROWS / 5
+
+
+def test_keys_of_any_shape_are_counted_exactly(spark):
+    keys = ["", "0", "00", "1", "T", "T0", "T9", "T:", "T/", "T1 ", "T1", "T10", "t1", "é1", "T١", "😀", "😀7", None]
+    rows = spark.createDataFrame([(key,) for key in keys * 2], "id string")
+    assert bag(key_counts(rows, "id")) == bag([(2 * len(keys), len(keys) - 1, 2)])
+    assert bag(key_counts(rows.limit(0), "id")) == bag([(0, 0, 0)])

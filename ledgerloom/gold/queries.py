@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS, EntityTables
-from ledgerloom.execution import map_concurrently
+from ledgerloom.execution import map_concurrently, materialise
 from ledgerloom.gold import audits, layer, marts
 from ledgerloom.operators.joins import balanced_join
 from ledgerloom.silver.records import read_all_trusted, read_trusted, snapshot_trusted, trusted_records
@@ -41,7 +41,7 @@ def gold_aml_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_extracts(spark, data_dir, (TRANSACTIONS, ALERTS))
     alerted = {TRANSACTIONS.key: raw[ALERTS].select(TRANSACTIONS.key).distinct()}
     placed = raw[TRANSACTIONS].select("*", "_metadata.row_index")
-    flagged = balanced_join(placed, alerted, "left_semi", row_id="row_index").drop("row_index")
+    flagged = materialise(balanced_join(placed, alerted, "left_semi", row_id="row_index").drop("row_index"), "flagged")
     return _stored(spark, data_dir, layer.AML_RISK, {TRANSACTIONS: trusted_records(flagged, TRANSACTIONS)})
 
 

@@ -6,6 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.execution import fits_broadcast
+from ledgerloom.operators.keys import repeated_keys
+from ledgerloom.operators.sieve import sift
+
 # SQL expressions that order the copies of a record, most important first; the lowest value wins.
 Ranking = Sequence[str]
 
@@ -43,6 +47,18 @@ def keep_best(rows: DataFrame, keys: Sequence[str], ranking: Ranking = ()) -> Da
     )
 
 
+def keep_best_of_stored(rows: DataFrame, keys: Sequence[str], ranking: Ranking = ()) -> DataFrame:
+    """`keep_best` for ``rows`` that are cheap to read again.
+
+    The repeated keys of a large table are found at once, from its keys alone. Only the rows that may bear one are
+    then sorted and shuffled.
+    """
+    if fits_broadcast(rows):
+        return keep_best(rows, keys, ranking)
+    copies, singles = sift(rows, repeated_keys(rows, keys), keys)
+    return singles.unionByName(keep_best(copies, keys, ranking))
+
+
 def drop_streamed_repeats(rows: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """Let each distinct row of a stream through once, remembering its ``identity`` columns or all of it.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.bronze.layer import FIRST_BATCH
 from ledgerloom.entities import ENTITIES, TRANSACTIONS, Entity, EntityTables
-from ledgerloom.execution import map_concurrently, run_concurrently
+from ledgerloom.execution import map_concurrently, releasing_scratch, run_concurrently
 from ledgerloom.operators.frames import from_values, union_labelled
 from ledgerloom.operators.keys import key_counts, replace_if_unique
 from ledgerloom.quality.integrity import integrity_summary
@@ -27,12 +27,14 @@ def store_silver(lake: Lakehouse, raw: DataFrame, entity: Entity) -> Row:
     Rows keep the load time they have from bronze; rows straight from an extract are stamped now. Transactions
     are readied for later merges: they bear the id of the first batch and are stored by ranges of their own id.
     """
-    records, ranges = trusted_records(raw, entity), None
-    if "ingestion_timestamp" not in records.columns:
-        records = records.withColumn("ingestion_timestamp", F.current_timestamp())
-    if entity is TRANSACTIONS:
-        records, ranges = records.withColumn("batch_id", F.lit(FIRST_BATCH)), KeyRanges.measure(raw, entity.key)
-    return replace_if_unique(lake.table("silver", entity.name), records, entity.key, ranges)
+    with releasing_scratch(lake.spark):
+        records, ranges = trusted_records(raw, entity), None
+        if "ingestion_timestamp" not in records.columns:
+            records = records.withColumn("ingestion_timestamp", F.current_timestamp())
+        if entity is TRANSACTIONS:
+            records = records.withColumn("batch_id", F.lit(FIRST_BATCH))
+            ranges = KeyRanges.measure(raw, entity.key).for_rewriting(raw)
+        return replace_if_unique(lake.table("silver", entity.name), records, entity.key, ranges)
 
 
 def store_all_silver(lake: Lakehouse, raw: EntityTables) -> dict[str, Row]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.entities import ENTITIES, Entity, EntityTables
 from ledgerloom.execution import map_concurrently, materialise
-from ledgerloom.operators.dedup import filled_in_order, keep_best, most_complete
+from ledgerloom.operators.dedup import filled_in_order, keep_best_of_stored, most_complete
 from ledgerloom.sources.extracts import read_extract
 
 
@@ -23,8 +23,8 @@ def preference(entity: Entity) -> list[str]:
 
 
 def trusted_records(raw: DataFrame, entity: Entity) -> DataFrame:
-    """One standardised row per key, in a single shuffle."""
-    return keep_best(standardise(raw, entity), [entity.key], preference(entity))
+    """One standardised row per key. Of a large table, only the keys and the likely repeats are shuffled."""
+    return keep_best_of_stored(standardise(raw, entity), [entity.key], preference(entity))
 
 
 def read_trusted(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -2,11 +2,15 @@
 
 import pytest
 
+from ledgerloom.entities import TRANSACTIONS
 from ledgerloom.execution import materialise
 from ledgerloom.operators import sieve
+from ledgerloom.operators.dedup import keep_best
 from ledgerloom.operators.joins import joint_lookup
 from ledgerloom.operators.keys import key_counts
 from ledgerloom.operators.merge import look_up, upsert
+from ledgerloom.silver.layer import store_silver
+from ledgerloom.silver.records import preference, standardise
 from ledgerloom.sources.key_ranges import OPEN_FILES_SETTING
 from tests.support import bag, settings, shuffle_writes
 
@@ -19,6 +23,26 @@ def small_limits(spark):
         yield
 
 
+@pytest.fixture
+def payments(spark, tmp_path):
+    """An extract in ``tmp_path``, made up for the tests. A few ids are repeated with other values, or missing."""
+    values = {
+        "transaction_id": "IF(id % 5000 = 1, NULL, format_string('T%06d', IF(id % 200 = 0, id + 2, id)))",
+        "transaction_timestamp": "string(timestamp_seconds(1700000000 + id * 37))",
+        "amount": "double(id % 977)",
+        "status": "IF(id % 7 = 0, NULL, ' success')",
+        "source_system": "md5(string(id))",
+    }
+    columns = (f"{values.get(column, 'string(id % 3)')} AS {column}" for column in TRANSACTIONS.columns)
+    path = str(tmp_path / f"{TRANSACTIONS.extract}.parquet")
+    spark.range(ROWS).selectExpr(*columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _sorting_every_row(payments):
+    return keep_best(standardise(payments, TRANSACTIONS), [TRANSACTIONS.key], preference(TRANSACTIONS))
+
+
 def _notes(ids, text):
     columns = "format_string('T%06d', id) AS id", f"md5(id || '{text}') AS note"
     return materialise(ids.selectExpr(*columns), "notes")
@@ -82,3 +106,12 @@ def test_keys_of_any_shape_are_counted_exactly(spark):
     rows = spark.createDataFrame([(key,) for key in keys * 2], "id string")
     assert bag(key_counts(rows, "id")) == bag([(2 * len(keys), len(keys) - 1, 2)])
     assert bag(key_counts(rows.limit(0), "id")) == bag([(0, 0, 0)])
+
+
+def test_silver_shuffles_only_the_records_that_are_repeated(spark, lake, payments):
+    with shuffle_writes(spark) as every_row:
+        expected = bag(_sorting_every_row(payments))
+    with shuffle_writes(spark) as shuffled:
+        store_silver(lake, payments, TRANSACTIONS)
+    assert bag(lake.table("silver", TRANSACTIONS.name).read().select(TRANSACTIONS.columns)) == expected
+    assert shuffled["bytes"] < every_row["bytes"] / 3

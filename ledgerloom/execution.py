@@ -37,14 +37,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/ledgerloom/{label}-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialise(rows: DataFrame, label: str, codec: str | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder, by default with the session's ``codec``, and read them back.
 
     The result has no lineage, survives the loss of any executor and has a measured size, on which
     later joins base their strategy.
     """
     path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     _scratch_folders.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

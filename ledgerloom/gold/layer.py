@@ -13,7 +13,7 @@ from ledgerloom.operators.joins import balanced_join, narrowed_to
 from ledgerloom.operators.keys import replace_if_unique
 from ledgerloom.operators.merge import upsert
 from ledgerloom.operators.sieve import candidates_for
-from ledgerloom.sources.tables import Lakehouse
+from ledgerloom.sources.tables import Lakehouse, codec_for
 
 
 @dataclass(frozen=True)
@@ -98,11 +98,12 @@ def refresh_mart(lake: Lakehouse, mart: Mart, silver: EntityTables, changed: Dat
     own, *others = mart.inputs
     candidates = candidates_for(silver[own], changed, column)
     affected = balanced_join(candidates, {column: changed}, "left_semi", row_id=own.key)
-    inputs = {**silver, own: affected if fits_broadcast(affected) else materialise(affected, own.name)}
+    inputs = {**silver, own: affected if fits_broadcast(affected) else materialise(affected, own.name, codec_for(own.name))}
     for entity in others:
         if column in entity.columns and column in (mart.key, entity.key):
             inputs[entity] = narrowed_to(silver[entity], changed, column)
-    upsert(lake.table("gold", mart.name), materialise(mart.from_silver(inputs), mart.name), [mart.key])
+    revised = materialise(mart.from_silver(inputs), mart.name, codec_for(mart.name))
+    upsert(lake.table("gold", mart.name), revised, [mart.key])
 
 
 def stored_marts(lake: Lakehouse, entity: Entity) -> list[Mart]:

@@ -10,6 +10,7 @@ from ledgerloom.entities import ENTITIES, Entity, EntityTables
 from ledgerloom.execution import map_concurrently, materialise
 from ledgerloom.operators.dedup import filled_in_order, keep_best_of_stored, most_complete
 from ledgerloom.sources.extracts import read_extract
+from ledgerloom.sources.tables import codec_for
 
 
 def standardise(raw: DataFrame, entity: Entity) -> DataFrame:
@@ -39,7 +40,8 @@ def read_all_trusted(spark: SparkSession, data_dir: str, entities: tuple[Entity,
 
 def snapshot_trusted(spark: SparkSession, data_dir: str, entities: tuple[Entity, ...] = ENTITIES) -> EntityTables:
     """Like `read_all_trusted`, but computed once into the shared folder for a job that reads them often."""
-    tables = map_concurrently(
-        spark, lambda entity: materialise(read_trusted(spark, data_dir, entity), entity.name), entities
-    )
-    return dict(zip(entities, tables))
+
+    def snapshot(entity: Entity) -> DataFrame:
+        return materialise(read_trusted(spark, data_dir, entity), entity.name, codec_for(entity.name))
+
+    return dict(zip(entities, map_concurrently(spark, snapshot, entities)))

@@ -67,14 +67,14 @@ class KeyRanges:
         split_bytes = stored.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         return replace(self, regroup=pieces * split_bytes > MAX_FILES_PER_SPLIT * estimated_bytes(stored))
 
-    def write(self, rows: DataFrame, path: str) -> list[str]:
+    def write(self, rows: DataFrame, path: str, codec: str | None = None) -> list[str]:
         """Write ``rows`` to one subfolder of ``path`` per range, and name the folders."""
         numbered = rows.withColumn(FOLDER_COLUMN, self._number(0, len(self.bounds)))
         if self.regroup:
-            numbered.hint("rebalance", FOLDER_COLUMN).write.partitionBy(FOLDER_COLUMN).parquet(path)
+            numbered.hint("rebalance", FOLDER_COLUMN).write.partitionBy(FOLDER_COLUMN).parquet(path, compression=codec)
         else:
             with _open_file_per_range(rows.sparkSession):
-                numbered.write.partitionBy(FOLDER_COLUMN).parquet(path)
+                numbered.write.partitionBy(FOLDER_COLUMN).parquet(path, compression=codec)
         return files.list_names(rows.sparkSession, path)
 
     def _number(self, lowest: int, highest: int) -> Column:

@@ -18,13 +18,22 @@ from ledgerloom.execution import work_folder
 from ledgerloom.sources import files
 from ledgerloom.sources.key_ranges import KeyRanges, range_of
 
+# These hold nearly all of a lakehouse's bytes.
+BULK_TABLES = ("transactions", "passed_transactions", "transaction_analytics")
+
+
+def codec_for(name: str) -> str | None:
+    """Zstandard for the `BULK_TABLES`. Others keep the session's codec, as Spark broadcasts by the size of files."""
+    return "zstd" if name in BULK_TABLES else None
+
 
 class Table:
     """A table stored under ``path``. It exists from its first finished write on."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, codec: str | None = None):
         self.spark = spark
         self.path = path
+        self.codec = codec
         self._newest_listings = partial(files.last_to_first, spark, f"{path}/_listings", ".json")
 
     def exists(self) -> bool:
@@ -94,8 +103,8 @@ class Table:
     def _write(self, rows: DataFrame, ranges: KeyRanges | None) -> list[str]:
         folder = f"data-{uuid.uuid4().hex}"
         if ranges:
-            return [f"{folder}/{name}" for name in ranges.write(rows, f"{self.path}/{folder}")]
-        rows.write.parquet(f"{self.path}/{folder}")
+            return [f"{folder}/{name}" for name in ranges.write(rows, f"{self.path}/{folder}", self.codec)]
+        rows.write.parquet(f"{self.path}/{folder}", compression=self.codec)
         return [folder]
 
     def _listing(self) -> dict:
@@ -129,7 +138,7 @@ class Lakehouse:
 
     def table(self, layer: str, name: str) -> Table:
         """The table ``name`` of ``layer``, stored yet or not."""
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        return Table(self.spark, f"{self.root}/{layer}/{name}", codec_for(name))
 
     def tables(self) -> list[Table]:
         """Every table that has been written to."""

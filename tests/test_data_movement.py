@@ -115,3 +115,11 @@ def test_silver_shuffles_only_the_records_that_are_repeated(spark, lake, payment
         store_silver(lake, payments, TRANSACTIONS)
     assert bag(lake.table("silver", TRANSACTIONS.name).read().select(TRANSACTIONS.columns)) == expected
     assert shuffled["bytes"] < every_row["bytes"] / 3
+
+
+@pytest.mark.parametrize(("name", "codec"), [("transactions", "zstd"), ("customers", "snappy")])
+def test_only_the_bulk_tables_are_compressed_harder(spark, lake, name, codec):
+    table = lake.table("silver", name)
+    written = table.replace(_notes(spark.range(100), "old")).inputFiles()
+    upsert(table, _notes(spark.range(5), "new"), ["id"])
+    assert all(path.endswith(f".{codec}.parquet") for path in written + table.read().inputFiles())

@@ -2,17 +2,18 @@
 
 import pytest
 
-from ledgerloom.entities import TRANSACTIONS
+from ledgerloom.entities import ALERTS, ENTITIES, TRANSACTIONS
 from ledgerloom.execution import materialise
 from ledgerloom.operators import sieve
 from ledgerloom.operators.dedup import keep_best
 from ledgerloom.operators.joins import joint_lookup
 from ledgerloom.operators.keys import key_counts
 from ledgerloom.operators.merge import look_up, upsert
+from ledgerloom.quality.integrity import integrity_summary
 from ledgerloom.silver.layer import store_silver
 from ledgerloom.silver.records import preference, standardise
 from ledgerloom.sources.key_ranges import OPEN_FILES_SETTING
-from tests.support import bag, settings, shuffle_writes
+from tests.support import bag, frame, settings, shuffle_writes
 
 ROWS = 40_000
 
@@ -123,3 +124,12 @@ def test_only_the_bulk_tables_are_compressed_harder(spark, lake, name, codec):
     written = table.replace(_notes(spark.range(100), "old")).inputFiles()
     upsert(table, _notes(spark.range(5), "new"), ["id"])
     assert all(path.endswith(f".{codec}.parquet") for path in written + table.read().inputFiles())
+
+
+def test_alerts_are_checked_without_shuffling_every_transaction_id(spark, payments):
+    silver = {entity: frame(spark, entity.raw_schema) for entity in ENTITIES}
+    alerts = frame(spark, ALERTS.raw_schema, *({"transaction_id": named} for named in ("T000007", "T7", "T7", None)))
+    with shuffle_writes(spark) as shuffled:
+        summary = dict(integrity_summary({**silver, TRANSACTIONS: payments, ALERTS: alerts}).collect())
+    assert summary["AML → transactions"] == 2
+    assert shuffled["rows"] < ROWS / 2

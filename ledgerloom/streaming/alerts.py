@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.entities import ALERTS, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity
-from ledgerloom.execution import cached
+from ledgerloom.execution import cached, materialise, releasing_scratch
 from ledgerloom.gold.marts import flagged_alerts
 from ledgerloom.operators.dedup import drop_streamed_repeats, keep_best
+from ledgerloom.operators.joins import balanced_join
 from ledgerloom.operators.merge import look_up, revise
+from ledgerloom.operators.sieve import candidates_for
 from ledgerloom.silver.records import preference, standardise
 from ledgerloom.sources.tables import Lakehouse, Table
-from ledgerloom.streaming.runner import start_stream
+from ledgerloom.streaming.runner import append_all, start_stream
 
 QUEUE_COLUMNS = """
     alert_id alert_timestamp severity case_status customer_id customer_risk_rating transaction_id
@@ -73,35 +75,65 @@ def match_transactions(
     within: timedelta = timedelta(days=7),
     every: str | None = None,
     state_partitions: int | None = None,
-    salts: int = 64,
 ) -> StreamingQuery:
     """Join two raw streams, storing each alert that follows its transaction ``within`` the given time.
 
     Either side may arrive first and by any margin, so there is no watermark. Repeats are dropped before
-    the join, where they would multiply. Time is cut into periods of four times the allowed lag, and an
-    alert meets only the transactions of the periods that its lag reaches. Within a period, a transaction takes one
-    of ``salts`` by a hash of its time, and the far fewer alerts are copied to all. So an id is spread over many
-    tasks, whether it is reused all year or all day. ``within`` and ``salts`` must not change after the first start.
+    the join, where they would multiply. The ids and times seen so far are kept in two tables, each once. A
+    micro-batch joins its transactions to all alerts, and its alerts to the earlier transactions, so every pair
+    is found once. ``within`` must not change after the first start.
     """
     longest = int(within.total_seconds())
     paid = standardise(transactions, TRANSACTIONS).select("transaction_id", "transaction_timestamp").dropna()
     raised = standardise(alerts, ALERTS).select("alert_id", "transaction_id", "alert_timestamp")
     raised = raised.dropna(subset=["transaction_id", "alert_timestamp"])
+    seen_alerts, seen_payments = (lake.table("control", name) for name in ("seen_alerts", "seen_transactions"))
+
+    def store(arrivals: DataFrame, micro_batch: int) -> None:
+        with releasing_scratch(lake.spark), cached(arrivals):
+            numbered = arrivals.withColumn("micro_batch", F.lit(micro_batch).cast("long"))
+            new_alerts = numbered.dropna(subset="alert_timestamp").drop("transaction_timestamp")
+            new_payments = numbered.dropna(subset="transaction_timestamp").drop("alert_id", "alert_timestamp")
+            append_all(lake, {seen_alerts: new_alerts, seen_payments: new_payments}, micro_batch)
+            earlier_payments = seen_payments.read().where(F.col("micro_batch") < micro_batch)
+            matches = _pairs(_seen_for(seen_alerts.read(), new_payments), new_payments, longest).unionByName(
+                _pairs(new_alerts, _within_ids(earlier_payments, new_alerts), longest)
+            )
+            matches_table(lake).append_once(matches, micro_batch)
+
+    arrivals = drop_streamed_repeats(raised.unionByName(paid, allowMissingColumns=True))
+    return start_stream(lake, "match_transactions", arrivals, store, every, state_partitions=state_partitions)
+
+
+def _within_ids(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The span of the ``arrived`` transaction ids is pushed to the scan, which skips the files of other ids."""
+    [(first, last)] = arrived.agg(F.min(TRANSACTIONS.key), F.max(TRANSACTIONS.key)).collect()
+    return seen.where(F.col(TRANSACTIONS.key).between(F.lit(first), F.lit(last)))
+
+
+def _seen_for(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    return candidates_for(_within_ids(seen, arrived), arrived, TRANSACTIONS.key)
+
+
+def _pairs(alerts: DataFrame, payments: DataFrame, longest: int) -> DataFrame:
+    """Each alert with the payments of its transaction id in the ``longest`` seconds up to it.
+
+    Time is cut into periods of four times that lag, an alert meets only the periods that its lag reaches, and
+    crowded periods are salted. So an id is spread over many tasks, whether it is reused all year or all day.
+    """
 
     def period(seconds: Column) -> Column:
         return F.floor(seconds / max(4 * longest, 1))
 
     raised_at, paid_at = F.unix_seconds("alert_timestamp"), F.unix_seconds("transaction_timestamp")
-    salt = F.pmod(F.hash(paid_at), F.lit(salts))
-    payments = drop_streamed_repeats(paid).withColumns({"period": period(paid_at), "salt": salt})
-    lag = raised_at - paid_at
-    matches = (
-        drop_streamed_repeats(raised)
-        .withColumn("period", F.explode(F.sequence(period(raised_at - longest), period(raised_at))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .join(payments, ["transaction_id", "period", "salt"])
+    slot, lag = F.concat_ws(":", "period", TRANSACTIONS.key).alias("slot"), raised_at - paid_at
+    reached = F.explode(F.sequence(period(raised_at - longest), period(raised_at)))
+    alerts = materialise(alerts.withColumn("period", reached), "alerts")
+    payments = candidates_for(payments, alerts, TRANSACTIONS.key).withColumn("period", period(paid_at))
+    slotted = payments.select(slot, "transaction_id", "transaction_timestamp")
+    lookup = {"slot": alerts.select(slot, "alert_id", "alert_timestamp")}
+    return (
+        balanced_join(slotted, lookup, "inner", row_id=F.struct("transaction_id", "transaction_timestamp"))
         .where(lag.between(0, longest))
         .select("alert_id", "transaction_id", "alert_timestamp", "transaction_timestamp", lag.alias("lag_seconds"))
     )
-    store = matches_table(lake).append_once
-    return start_stream(lake, "match_transactions", matches, store, every, state_partitions=state_partitions)

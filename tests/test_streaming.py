@@ -26,7 +26,7 @@ from ledgerloom.sources.extracts import read_batches, read_extract, read_extract
 from ledgerloom.streaming import alerts, customers, transactions
 from ledgerloom.streaming.runner import STATE_SETTINGS, STATE_STORE, arriving_rows, start_stream
 from tests.odd_tables import SCHEMAS, odd_tables
-from tests.support import bag, stopping_before_publishing, unreadable
+from tests.support import bag, shuffle_writes, stopping_before_publishing, unreadable
 
 WAVES = 3
 HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -169,6 +169,21 @@ def test_an_id_that_is_reused_all_day_is_matched_by_all_tasks(spark, lake, tmp_p
     assert sum(per_task) == 8000 and max(per_task) < 2 * 8000 / 8
 
 
+def test_an_alert_is_not_copied_for_an_id_that_is_used_once(spark, lake, tmp_path, as_if_large):
+    ids = [{"transaction_id": f"T{number}"} for number in range(500)]
+    raised = Feed(spark, tmp_path, ALERTS.extract, [{**row, "alert_timestamp": "2024-05-02"} for row in ids])
+    payments = [{**row, "transaction_timestamp": "2024-05-01 00:00:00"} for row in ids]
+    paid = Feed(spark, tmp_path, TRANSACTIONS.extract, payments)
+    with shuffle_writes(spark) as shuffled:
+        for wave in range(WAVES):
+            raised.deliver(wave)
+            paid.deliver(WAVES - 1 - wave)
+            alerts.match_transactions(lake, raised.stream, paid.stream, state_partitions=2).awaitTermination()
+    matches = alerts.matches_table(lake).read().select("transaction_id", "lag_seconds")
+    assert bag(matches) == bag((row["transaction_id"], 86_400) for row in ids)
+    assert shuffled["rows"] < 20 * len(ids)
+
+
 @pytest.mark.parametrize("chosen_store", [None, HEAP_STORE])
 def test_alerts_meet_their_transactions_whichever_comes_first(spark, lake, odd_dir, tmp_path, chosen_store):
     if chosen_store:

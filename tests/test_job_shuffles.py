@@ -7,6 +7,7 @@ from tests.shuffle_budget import assert_cheaper_than_one_shuffle
 
 JOBS = [
     "gold_layer_build",
+    "incremental_silver_merge",
 ]
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerloom.analytics import estimates, queries
 from ledgerloom.entities import ALERTS, ENTITIES, TRANSACTIONS
 from ledgerloom.execution import materialise
 from ledgerloom.operators import sieve
@@ -133,3 +134,11 @@ def test_alerts_are_checked_without_shuffling_every_transaction_id(spark, paymen
         summary = dict(integrity_summary({**silver, TRANSACTIONS: payments, ALERTS: alerts}).collect())
     assert summary["AML → transactions"] == 2
     assert shuffled["rows"] < ROWS / 2
+
+
+def test_active_customers_are_estimated_without_sorting_every_transaction(spark, payments, tmp_path):
+    with shuffle_writes(spark) as every_row:
+        expected = bag(estimates.active_customers(_sorting_every_row(payments)))
+    with shuffle_writes(spark) as shuffled:
+        assert bag(queries.approx_active_customers(spark, str(tmp_path))) == expected
+    assert shuffled["bytes"] < every_row["bytes"] / 3

@@ -142,3 +142,11 @@ def test_active_customers_are_estimated_without_sorting_every_transaction(spark,
     with shuffle_writes(spark) as shuffled:
         assert bag(queries.approx_active_customers(spark, str(tmp_path))) == expected
     assert shuffled["bytes"] < every_row["bytes"] / 3
+
+
+def test_quantiles_are_estimated_without_sorting_every_transaction(spark, payments, tmp_path):
+    with shuffle_writes(spark) as every_row:
+        expected = bag(estimates.amount_quantiles(_sorting_every_row(payments)))
+    with shuffle_writes(spark) as shuffled:
+        assert bag(queries.approx_amount_quantiles(spark, str(tmp_path))) == expected
+    assert shuffled["bytes"] < every_row["bytes"] / 3

@@ -2,7 +2,7 @@
 
 from hashlib import sha256
 
-from ledgerloom.entities import TRANSACTIONS
+from ledgerloom.entities import CUSTOMERS, TRANSACTIONS
 from ledgerloom.sources.extracts import read_extract
 from tests.odd_tables import write_tables
 from tests.support import settings, shuffle_writes
@@ -17,7 +17,8 @@ def assert_cheaper_than_one_shuffle(spark, job, folder) -> None:
         {**known, "transaction_id": f"T{number:06d}", "source_system": sha256(b"%d" % number).hexdigest()}
         for number in range(10_000)
     ]
-    data_dir = write_tables(folder, **{TRANSACTIONS.extract: payments + payments[::200]})
+    extracts = {TRANSACTIONS.extract: payments + payments[::200], CUSTOMERS.extract: [{"customer_id": "C1"}]}
+    data_dir = write_tables(folder, **extracts)
     with shuffle_writes(spark) as once:
         read_extract(spark, data_dir, TRANSACTIONS).repartition(4).write.format("noop").mode("append").save()
     with settings(spark, SMALL_LIMITS), shuffle_writes(spark) as shuffled:

@@ -98,7 +98,9 @@ def refresh_mart(lake: Lakehouse, mart: Mart, silver: EntityTables, changed: Dat
     own, *others = mart.inputs
     candidates = candidates_for(silver[own], changed, column)
     affected = balanced_join(candidates, {column: changed}, "left_semi", row_id=own.key)
-    inputs = {**silver, own: affected if fits_broadcast(affected) else materialise(affected, own.name, codec_for(own.name))}
+    if not fits_broadcast(affected):
+        affected = materialise(affected, own.name, codec_for(own.name))
+    inputs = {**silver, own: affected}
     for entity in others:
         if column in entity.columns and column in (mart.key, entity.key):
             inputs[entity] = narrowed_to(silver[entity], changed, column)

@@ -9,6 +9,7 @@ JOBS = [
     "gold_layer_build",
     "incremental_silver_merge",
     "incremental_customer_360_refresh",
+    "gold_health_summary",
 ]
 
 

@@ -10,6 +10,7 @@ JOBS = [
     "incremental_silver_merge",
     "incremental_customer_360_refresh",
     "gold_health_summary",
+    "gold_null_audit",
 ]
 
 

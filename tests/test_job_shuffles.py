@@ -11,6 +11,7 @@ JOBS = [
     "incremental_customer_360_refresh",
     "gold_health_summary",
     "gold_null_audit",
+    "analytics_layer_run",
 ]
 
 

@@ -12,6 +12,7 @@ JOBS = [
     "gold_health_summary",
     "gold_null_audit",
     "analytics_layer_run",
+    "gated_gold_publish",
 ]
 
 

@@ -1,7 +1,8 @@
 """The catalogue of marts, and storing them."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
@@ -26,6 +27,7 @@ class Mart:
         inputs: the entities it needs. It has one row per record of the first.
         audited: the columns whose nulls are monitored.
         metric: what its number of rows is called in the health summary.
+        takes_activity: whether ``build`` can draw on the `marts.shared_activity` of the transactions.
     """
 
     name: str
@@ -33,6 +35,7 @@ class Mart:
     inputs: tuple[Entity, ...]
     audited: tuple[str, ...]
     metric: str
+    takes_activity: bool = False
 
     @property
     def key(self) -> str:
@@ -42,6 +45,10 @@ class Mart:
         """The mart's rows, not stored."""
         return self.build(*(silver[entity] for entity in self.inputs))
 
+    def drawing_on(self, activity: DataFrame | None) -> "Mart":
+        """This mart, to be built from those transactions whose `marts.shared_activity` is ``activity``."""
+        return replace(self, build=partial(self.build, activity=activity)) if self.takes_activity else self
+
 
 MartTables = Mapping[Mart, DataFrame]
 
@@ -51,6 +58,7 @@ CUSTOMER_360 = Mart(
     inputs=(CUSTOMERS, ACCOUNTS, TRANSACTIONS),
     audited=("customer_id", "customer_segment", "risk_rating"),
     metric="Customers",
+    takes_activity=True,
 )
 TRANSACTION_ANALYTICS = Mart(
     name="transaction_analytics",
@@ -72,6 +80,7 @@ ACCOUNT_ANALYTICS = Mart(
     inputs=(ACCOUNTS, TRANSACTIONS),
     audited=("account_id", "customer_id", "branch_id"),
     metric="Accounts",
+    takes_activity=True,
 )
 BRANCH_PERFORMANCE = Mart(
     name="branch_performance",
@@ -79,6 +88,7 @@ BRANCH_PERFORMANCE = Mart(
     inputs=(BRANCHES, ACCOUNTS, TRANSACTIONS),
     audited=("branch_id", "city", "state"),
     metric="Branches",
+    takes_activity=True,
 )
 MARTS = (CUSTOMER_360, TRANSACTION_ANALYTICS, AML_RISK, ACCOUNT_ANALYTICS, BRANCH_PERFORMANCE)
 
@@ -89,6 +99,13 @@ def store_mart(lake: Lakehouse, mart: Mart, silver: EntityTables) -> Row:
         return replace_if_unique(lake.table("gold", mart.name), mart.from_silver(silver), mart.key)
 
 
+def store_marts(lake: Lakehouse, silver: EntityTables, wanted: tuple[Mart, ...] = MARTS) -> list[Row]:
+    """`store_mart` for several marts side by side, by default all five, totalling the transactions only once."""
+    with releasing_scratch(lake.spark):
+        activity = marts.shared_activity(silver[TRANSACTIONS])
+        return map_concurrently(lake.spark, lambda mart: store_mart(lake, mart.drawing_on(activity), silver), wanted)
+
+
 def refresh_mart(lake: Lakehouse, mart: Mart, silver: EntityTables, changed: DataFrame) -> None:
     """Recompute and upsert only the rows of a stored mart that bear one of the ``changed`` ids.
 
@@ -120,7 +137,7 @@ def read_gold(lake: Lakehouse, wanted: tuple[Mart, ...] = MARTS) -> MartTables:
 
 def build_gold_layer(lake: Lakehouse, silver: EntityTables) -> DataFrame:
     """Replace the five marts from one set of silver tables; store and return the audit of their grain."""
-    counts = map_concurrently(lake.spark, lambda mart: store_mart(lake, mart, silver), MARTS)
+    counts = store_marts(lake, silver)
     grain = from_values(
         lake.spark,
         [(mart.name, count.total_rows, count.unique_keys) for mart, count in zip(MARTS, counts)],

@@ -2,6 +2,9 @@
 
 Every mart keeps exactly the rows of one silver table. Facts are aggregated before they meet a
 dimension, and lookups are left joins, so a broken reference never drops or multiplies a row.
+
+Marts that are built together can be given the `shared_activity` of their transactions as ``activity``.
+It spares them work and never changes their rows.
 """
 
 from collections.abc import Mapping
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.entities import ACCOUNTS, BRANCHES, CUSTOMERS
-from ledgerloom.execution import fits_broadcast
+from ledgerloom.execution import fits_broadcast, materialise
 from ledgerloom.functions.measures import (
     STATUS_COUNTS,
     count_with_status,
@@ -21,9 +24,11 @@ from ledgerloom.functions.measures import (
     or_zero,
     successful_amount,
 )
-from ledgerloom.operators.joins import balanced_join, joint_lookup
+from ledgerloom.operators.joins import balanced_join, joint_lookup, keys_recur
 from ledgerloom.operators.sieve import candidates_for
 
+HOLDER_KEYS = ("account_id", "customer_id")
+
 TRANSACTION_ANALYTICS_COLUMNS = """
     transaction_id transaction_timestamp
     customer_id customer_name customer_segment customer_risk_rating customer_city customer_state
@@ -43,18 +48,21 @@ AML_RISK_COLUMNS = """
 """.split()
 
 
-def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def customer_360(
+    customers: DataFrame, accounts: DataFrame, transactions: DataFrame, activity: DataFrame | None = None
+) -> DataFrame:
     """One row per customer with account and transaction metrics."""
     owned = account_metrics(accounts, "customer_id").drop("closed_accounts")
     with_accounts = customers.select(CUSTOMERS.columns).join(owned, "customer_id", "left")
-    return with_customer_activity(with_accounts.fillna(0, ["total_accounts", "active_accounts"]), transactions)
+    with_accounts = with_accounts.fillna(0, ["total_accounts", "active_accounts"])
+    return with_customer_activity(with_accounts, transactions, activity)
 
 
-def account_analytics(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def account_analytics(accounts: DataFrame, transactions: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """One row per account with its transactions by status, successful value and last activity."""
     counts = [f"{kind}_transactions" for kind in ("total", "successful", "failed", "reversed", "pending")]
     return (
-        accounts.join(transaction_metrics(transactions, "account_id"), "account_id", "left")
+        accounts.join(_metrics_by("account_id", transactions, activity), "account_id", "left")
         .select(
             *ACCOUNTS.columns,
             *(or_zero(count).alias(count) for count in counts),
@@ -66,11 +74,13 @@ def account_analytics(accounts: DataFrame, transactions: DataFrame) -> DataFrame
     )
 
 
-def branch_performance(branches: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def branch_performance(
+    branches: DataFrame, accounts: DataFrame, transactions: DataFrame, activity: DataFrame | None = None
+) -> DataFrame:
     """One row per branch with the volume and value of its accounts and their transactions."""
     additive = ("total_transactions", "successful_transactions", "amount_sum", "amount_count")
-    activity = (
-        transaction_metrics(transactions, "account_id")
+    turnover = (
+        _metrics_by("account_id", transactions, activity)
         .join(accounts.select("account_id", "branch_id"), "account_id")
         .groupBy("branch_id")
         .agg(*(F.sum(metric).alias(metric) for metric in additive))
@@ -78,7 +88,7 @@ def branch_performance(branches: DataFrame, accounts: DataFrame, transactions: D
     counts = ("total_accounts", "active_accounts", "closed_accounts", "total_transactions", "successful_transactions")
     return (
         branches.join(account_metrics(accounts, "branch_id"), "branch_id", "left")
-        .join(activity, "branch_id", "left")
+        .join(turnover, "branch_id", "left")
         .select(
             *BRANCHES.columns,
             *(or_zero(count).alias(count) for count in counts),
@@ -119,9 +129,9 @@ def account_metrics(accounts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def transaction_metrics(transactions: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: counts by status, the sum and count of successful amounts, and the last activity."""
-    return transactions.groupBy(key).agg(
+def transaction_metrics(transactions: DataFrame, *keys: str) -> DataFrame:
+    """Per value of ``keys``: counts by status, the sum and count of successful amounts, and the last activity."""
+    return transactions.groupBy(*keys).agg(
         F.count("transaction_id").alias("total_transactions"),
         *(count_with_status("transaction_id", status).alias(name) for status, name in STATUS_COUNTS.items()),
         F.sum(successful_amount()).alias("amount_sum"),
@@ -130,9 +140,21 @@ def transaction_metrics(transactions: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_customer_activity(customers: DataFrame, transactions: DataFrame) -> DataFrame:
+def shared_activity(transactions: DataFrame) -> DataFrame | None:
+    """The stored `transaction_metrics` per account and customer, from which several marts can add up their own.
+
+    None where that would not pay: if the transactions are few, or if their pairs of ids hardly recur.
+    """
+    if fits_broadcast(transactions) or not keys_recur(transactions, HOLDER_KEYS):
+        return None
+    return materialise(transaction_metrics(transactions, *HOLDER_KEYS), "activity")
+
+
+def with_customer_activity(
+    customers: DataFrame, transactions: DataFrame, activity: DataFrame | None = None
+) -> DataFrame:
     """``customers`` with the four transaction metrics of `customer_360`."""
-    return customers.join(transaction_metrics(transactions, "customer_id"), "customer_id", "left").select(
+    return customers.join(_metrics_by("customer_id", transactions, activity), "customer_id", "left").select(
         *customers.columns,
         or_zero("total_transactions").alias("total_transactions"),
         or_zero("successful_transactions").alias("successful_transactions"),
@@ -166,6 +188,17 @@ def flagged_alerts(
     return _with_alert_flags(_alerts_with(alerts, transactions, customers, parties))
 
 
+def _metrics_by(key: str, transactions: DataFrame, activity: DataFrame | None) -> DataFrame:
+    """`transaction_metrics` for one of the `HOLDER_KEYS`, added up from ``activity`` if there is any."""
+    if activity is None:
+        return transaction_metrics(transactions, key)
+    latest = "last_transaction_timestamp"
+    additive = activity.drop(*HOLDER_KEYS, latest).dtypes
+    return activity.groupBy(key).agg(
+        *(F.sum(metric).cast(kind).alias(metric) for metric, kind in additive), F.max(latest).alias(latest)
+    )
+
+
 def _with_merchant(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """If the merchants are too many to broadcast, only the transactions that name one are shuffled."""
     details = _merchant_details(merchants)

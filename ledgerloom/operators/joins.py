@@ -108,6 +108,11 @@ def balanced_join(
     return rows
 
 
+def keys_recur(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, by an estimate, there are at most half as many combinations of ``keys`` as there are ``rows``."""
+    return rows.agg(2 * F.approx_count_distinct(F.xxhash64(*keys)) <= F.count("*")).first()[0]
+
+
 def joint_lookup(
     rows: DataFrame, lookups: Mapping[str, DataFrame], *, row_id: Column | str, keys_from: DataFrame
 ) -> DataFrame:
@@ -118,8 +123,7 @@ def joint_lookup(
     most half as many combinations as rows. They are read from ``keys_from``, a stored table with the keys of ``rows``.
     """
     keys, limit = list(lookups), broadcast_limit(rows.sparkSession)
-    recur = keys_from.agg(2 * F.approx_count_distinct(F.xxhash64(*keys)) <= F.count("*"))
-    if limit <= 0 or all(map(fits_broadcast, lookups.values())) or not recur.first()[0]:
+    if limit <= 0 or all(map(fits_broadcast, lookups.values())) or not keys_recur(keys_from, keys):
         return balanced_join(rows, lookups, row_id=row_id, measured_on=keys_from)
     combinations = materialise(keys_from.groupBy(keys).agg(F.count("*").alias(_USES)), "combinations")
     details = materialise(balanced_join(combinations, lookups, row_id=F.struct(keys)), "details")

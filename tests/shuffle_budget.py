@@ -1,8 +1,10 @@
 """Comparing what a job shuffles with the size of its transactions."""
 
 from hashlib import sha256
+from unittest.mock import patch
 
 from ledgerloom.entities import CUSTOMERS, TRANSACTIONS
+from ledgerloom.gold import marts
 from ledgerloom.sources.extracts import read_extract
 from tests.odd_tables import write_tables
 from tests.support import settings, shuffle_writes
@@ -24,3 +26,18 @@ def assert_cheaper_than_one_shuffle(spark, job, folder) -> None:
     with settings(spark, SMALL_LIMITS), shuffle_writes(spark) as shuffled:
         assert job(spark, data_dir).collect()
     assert shuffled["bytes"] < once["bytes"] * 0.75
+
+
+def assert_totalled_once(spark, job, folder) -> None:
+    """Run ``job`` on the transactions of a few accounts, made up for the test, as if they were many."""
+    payments = [
+        {"transaction_id": f"T{number}", "customer_id": "C1", "account_id": f"A{number % 3}", "status": "SUCCESS"}
+        for number in range(30)
+    ]
+    data_dir = write_tables(folder, **{TRANSACTIONS.extract: payments, CUSTOMERS.extract: [{"customer_id": "C1"}]})
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}),
+        patch.object(marts, "transaction_metrics", wraps=marts.transaction_metrics) as totalling,
+    ):
+        assert job(spark, data_dir).collect()
+    assert totalling.call_count == 1

@@ -8,7 +8,6 @@ It spares them work and never changes their rows.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,11 +102,8 @@ def transaction_analytics(
 ) -> DataFrame:
     """Every transaction with its customer, account and merchant, and three data quality flags."""
     holders = {"account_id": _account_details(accounts), "customer_id": _customer_details(customers)}
-    with_holders = partial(joint_lookup, lookups=holders, row_id="transaction_id", keys_from=transactions)
-    if fits_broadcast(_merchant_details(merchants)):
-        rows = _with_merchant(with_holders(transactions), merchants)
-    else:
-        rows = with_holders(_with_merchant(transactions, merchants))
+    payees = {"merchant_id": _merchant_details(merchants)}
+    rows = joint_lookup(transactions, payees, holders, row_id="transaction_id", keys_from=transactions)
     located = _with_flags(rows).withColumnsRenamed({"city": "customer_city", "state": "customer_state"})
     return located.select(TRANSACTION_ANALYTICS_COLUMNS)
 

@@ -60,3 +60,12 @@ def test_no_activity_is_shared_if_holders_do_not_recur(spark, silver):
     transactions = silver[TRANSACTIONS]
     with settings(spark, SMALL_LIMITS):
         assert marts.shared_activity(transactions.withColumn("account_id", transactions.transaction_id)) is None
+
+
+def test_transactions_of_busy_parties_stay_in_place_when_no_table_fits_a_broadcast(spark, silver):
+    expected = bag(layer.TRANSACTION_ANALYTICS.from_silver(silver))
+    with settings(spark, SMALL_LIMITS):
+        rows = layer.TRANSACTION_ANALYTICS.from_silver(silver)
+        with shuffle_writes(spark) as shuffled:
+            assert bag(rows) == expected
+    assert shuffled["rows"] < ROWS / 4

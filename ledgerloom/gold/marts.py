@@ -98,12 +98,17 @@ def branch_performance(
 
 
 def transaction_analytics(
-    transactions: DataFrame, customers: DataFrame, accounts: DataFrame, merchants: DataFrame
+    transactions: DataFrame,
+    customers: DataFrame,
+    accounts: DataFrame,
+    merchants: DataFrame,
+    activity: DataFrame | None = None,
 ) -> DataFrame:
     """Every transaction with its customer, account and merchant, and three data quality flags."""
     holders = {"account_id": _account_details(accounts), "customer_id": _customer_details(customers)}
     payees = {"merchant_id": _merchant_details(merchants)}
-    rows = joint_lookup(transactions, payees, holders, row_id="transaction_id", keys_from=transactions)
+    counted = None if activity is None else activity.select(*holders, "total_transactions")
+    rows = joint_lookup(transactions, payees, holders, row_id="transaction_id", keys_from=transactions, counted=counted)
     located = _with_flags(rows).withColumnsRenamed({"city": "customer_city", "state": "customer_state"})
     return located.select(TRANSACTION_ANALYTICS_COLUMNS)
 

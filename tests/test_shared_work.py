@@ -69,3 +69,17 @@ def test_transactions_of_busy_parties_stay_in_place_when_no_table_fits_a_broadca
         with shuffle_writes(spark) as shuffled:
             assert bag(rows) == expected
     assert shuffled["rows"] < ROWS / 4
+
+
+def test_the_transaction_mart_finds_its_busy_holders_in_the_shared_activity(spark, silver):
+    mart = layer.TRANSACTION_ANALYTICS
+    expected = bag(mart.from_silver(silver))
+    with settings(spark, SMALL_LIMITS):
+        with shuffle_writes(spark) as totalling:
+            activity = marts.shared_activity(silver[TRANSACTIONS])
+        with shuffle_writes(spark) as on_its_own:
+            mart.from_silver(silver)
+        with shuffle_writes(spark) as shuffled:
+            rows = mart.drawing_on(activity).from_silver(silver)
+        assert bag(rows) == expected
+    assert on_its_own["rows"] - shuffled["rows"] > 0.9 * totalling["rows"]

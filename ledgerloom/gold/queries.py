@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS, EntityTables
-from ledgerloom.execution import map_concurrently, materialise
+from ledgerloom.execution import map_concurrently, materialise, releasing_scratch
 from ledgerloom.gold import audits, layer, marts
 from ledgerloom.operators.joins import balanced_join
 from ledgerloom.silver.records import read_all_trusted, read_trusted, snapshot_trusted, trusted_records
@@ -21,7 +21,10 @@ def _stored(spark: SparkSession, data_dir: str, mart: layer.Mart, prepared: Enti
 def _marts_to_audit(spark: SparkSession, data_dir: str) -> layer.MartTables:
     """The five marts, stored without the check of their grain, so that an audit can show a faulty build."""
     lake, silver = Lakehouse.fresh(spark), snapshot_trusted(spark, data_dir)
-    map_concurrently(spark, lambda mart: lake.table("gold", mart.name).replace(mart.from_silver(silver)), layer.MARTS)
+    with releasing_scratch(spark):
+        activity = marts.shared_activity(silver[TRANSACTIONS])
+        sharing = [mart.drawing_on(activity) for mart in layer.MARTS]
+        map_concurrently(spark, lambda mart: lake.table("gold", mart.name).replace(mart.from_silver(silver)), sharing)
     return layer.read_gold(lake)
 
 

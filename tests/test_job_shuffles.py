@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerloom.catalogue import QUERIES
-from tests.shuffle_budget import assert_cheaper_than_one_shuffle
+from tests.shuffle_budget import assert_cheaper_than_one_shuffle, assert_totalled_once
 
 JOBS = [
     "gold_layer_build",
@@ -19,3 +19,7 @@ JOBS = [
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_does_not_shuffle_all_transactions(spark, tmp_path, name):
     assert_cheaper_than_one_shuffle(spark, QUERIES[name], tmp_path)
+
+
+def test_the_health_summary_totals_the_transactions_once(spark, tmp_path):
+    assert_totalled_once(spark, QUERIES["gold_health_summary"], tmp_path)

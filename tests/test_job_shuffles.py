@@ -23,3 +23,7 @@ def test_a_job_does_not_shuffle_all_transactions(spark, tmp_path, name):
 
 def test_the_health_summary_totals_the_transactions_once(spark, tmp_path):
     assert_totalled_once(spark, QUERIES["gold_health_summary"], tmp_path)
+
+
+def test_the_null_audit_totals_the_transactions_once(spark, tmp_path):
+    assert_totalled_once(spark, QUERIES["gold_null_audit"], tmp_path)

@@ -12,9 +12,8 @@ from ledgerloom.analytics.clusters import behaviour_clusters
 from ledgerloom.analytics.forecast import forecast_daily_volume
 from ledgerloom.analytics.layer import REPORTED_MARTS, REPORTS, build_analytics_layer
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS, Entity
-from ledgerloom.execution import map_concurrently
 from ledgerloom.gold import marts
-from ledgerloom.gold.layer import read_gold, store_mart
+from ledgerloom.gold.layer import read_gold, store_marts
 from ledgerloom.quality.profiles import row_counts
 from ledgerloom.silver.records import read_trusted, snapshot_trusted
 from ledgerloom.sources.extracts import read_extract, read_extracts
@@ -47,8 +46,7 @@ def _customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_layer_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fifteen standing reports in a fresh lakehouse and count the rows of each."""
     lake = Lakehouse.fresh(spark)
-    silver = snapshot_trusted(spark, data_dir)
-    map_concurrently(spark, lambda mart: store_mart(lake, mart, silver), REPORTED_MARTS)
+    store_marts(lake, snapshot_trusted(spark, data_dir), REPORTED_MARTS)
     build_analytics_layer(lake, read_gold(lake, REPORTED_MARTS))
     return row_counts(lake, {"analytics": REPORTS}).drop("layer")
 

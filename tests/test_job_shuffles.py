@@ -27,3 +27,7 @@ def test_the_health_summary_totals_the_transactions_once(spark, tmp_path):
 
 def test_the_null_audit_totals_the_transactions_once(spark, tmp_path):
     assert_totalled_once(spark, QUERIES["gold_null_audit"], tmp_path)
+
+
+def test_storing_the_reports_totals_the_transactions_once(spark, tmp_path):
+    assert_totalled_once(spark, QUERIES["analytics_layer_run"], tmp_path)

@@ -5,6 +5,7 @@ import pytest
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from ledgerloom.execution import materialise
 from ledgerloom.gold import layer, marts
+from ledgerloom.quality import gate, publishing
 from ledgerloom.silver.records import standardise
 from tests.support import bag, settings, shuffle_writes
 
@@ -83,3 +84,13 @@ def test_the_transaction_mart_finds_its_busy_holders_in_the_shared_activity(spar
             rows = mart.drawing_on(activity).from_silver(silver)
         assert bag(rows) == expected
     assert on_its_own["rows"] - shuffled["rows"] > 0.9 * totalling["rows"]
+
+
+def test_publishing_through_the_gate_leaves_the_transactions_of_busy_parties_in_place(spark, lake, silver):
+    mart = layer.TRANSACTION_ANALYTICS
+    passed, _ = gate.split_valid(silver[TRANSACTIONS])
+    expected = bag(mart.from_silver({**silver, TRANSACTIONS: passed}))
+    with settings(spark, SMALL_LIMITS), shuffle_writes(spark) as shuffled:
+        publishing.publish_if_clean(lake, {**silver, TRANSACTIONS: passed})
+    assert bag(lake.table("gold", mart.name).read()) == expected
+    assert shuffled["rows"] < expected.total()

@@ -16,6 +16,9 @@ MAX_HOT_KEYS = 256
 # Salts land in partitions at random, so it takes many small ones to fill them evenly.
 SALTS_PER_PARTITION = 32
 MAX_SALTS_PER_KEY = 100_000
+# How much of a stored table one task holds in a hash join. In memory that is about ten times as much, and cannot spill.
+HASHED_BYTES = 8 << 20
+_KEYS = "_keys"
 _SALT = "_salt"
 _USES = "_uses"
 
@@ -154,13 +157,27 @@ class _SplitLookup:
     keys: list[str]
     busy: DataFrame
     quiet: DataFrame
+    partitions: int
 
     @classmethod
     def of(cls, lookups: Mapping[str, DataFrame], combinations: DataFrame, limit: int) -> "_SplitLookup":
         keys = list(lookups)
         details = materialise(balanced_join(combinations, lookups, row_id=F.struct(keys)), "details")
-        is_busy = F.col(_USES) > _uses_beyond(details, limit / max(estimated_bytes(details), 1))
-        return cls(keys, F.broadcast(details.where(is_busy).drop(_USES)), details.where(~is_busy).drop(_USES))
+        size = max(estimated_bytes(details), 1)
+        is_busy = F.col(_USES) > _uses_beyond(details, limit / size)
+        busy, quiet = details.where(is_busy).drop(_USES), details.where(~is_busy).drop(_USES)
+        partitions = max(int(details.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // HASHED_BYTES + 1)
+        return cls(keys, F.broadcast(busy), quiet, partitions)
+
+    def join_quiet(self, rows: DataFrame) -> DataFrame:
+        """Add the ``quiet`` details by a hash join, so that the far more numerous ``rows`` are not sorted and spilled.
+
+        The keys are compared as one struct, in which null equals null.
+        """
+        keys = F.struct(self.keys)
+        details = self.quiet.withColumn(_KEYS, keys).drop(*self.keys).repartition(self.partitions, _KEYS)
+        rows = rows.repartition(self.partitions, keys)
+        return rows.join(details.hint("shuffle_hash"), keys == F.col(_KEYS), "left").drop(_KEYS)
 
 
 def _join_part(rows: DataFrame, lookups: Sequence[_SplitLookup], are_busy: Sequence[bool]) -> DataFrame:
@@ -170,12 +187,15 @@ def _join_part(rows: DataFrame, lookups: Sequence[_SplitLookup], are_busy: Seque
     """
     busy = [lookup for lookup, is_busy in zip(lookups, are_busy) if is_busy]
     quiet = [lookup for lookup, is_busy in zip(lookups, are_busy) if not is_busy]
-    steps = [(lookup.busy, lookup.keys, "left_anti") for lookup in quiet]
-    steps += [(lookup.busy, lookup.keys, "left_semi") for lookup in busy if quiet]
-    steps += [(lookup.quiet, lookup.keys, "left") for lookup in quiet]
-    steps += [(lookup.busy, lookup.keys, "inner") for lookup in busy]
-    for details, keys, how in steps:
-        rows = join_on_keys(rows, details, keys, how)
+    if quiet:
+        for lookup in quiet:
+            rows = join_on_keys(rows, lookup.busy, lookup.keys, "left_anti")
+        for lookup in busy:
+            rows = join_on_keys(rows, lookup.busy, lookup.keys, "left_semi")
+        for lookup in quiet:
+            rows = lookup.join_quiet(rows)
+    for lookup in busy:
+        rows = join_on_keys(rows, lookup.busy, lookup.keys, "inner")
     return rows
 
 

@@ -5,6 +5,7 @@ import pytest
 from ledgerloom.entities import ACCOUNTS, ALERTS, BRANCHES, CUSTOMERS, MERCHANTS, TRANSACTIONS
 from ledgerloom.execution import materialise
 from ledgerloom.gold import layer, marts
+from ledgerloom.operators import joins
 from ledgerloom.quality import gate, publishing
 from ledgerloom.silver.records import standardise
 from tests.support import bag, settings, shuffle_writes
@@ -94,3 +95,30 @@ def test_publishing_through_the_gate_leaves_the_transactions_of_busy_parties_in_
         publishing.publish_if_clean(lake, {**silver, TRANSACTIONS: passed})
     assert bag(lake.table("gold", mart.name).read()) == expected
     assert shuffled["rows"] < expected.total()
+
+
+def test_transactions_of_quiet_parties_are_shuffled_but_not_sorted(spark, silver, capsys):
+    expected = bag(layer.TRANSACTION_ANALYTICS.from_silver(silver))
+    with settings(spark, SMALL_LIMITS):
+        rows = layer.TRANSACTION_ANALYTICS.from_silver(silver)
+        assert bag(rows) == expected
+        rows.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange hashpartitioning" in plan
+    assert "Sort" not in plan
+
+
+def test_details_too_large_for_one_task_are_hashed_by_more_tasks(spark, silver, monkeypatch):
+    monkeypatch.setattr(joins, "HASHED_BYTES", 500)
+    transactions, accounts = silver[TRANSACTIONS], silver[ACCOUNTS].select("account_id", "account_type")
+    with settings(spark, {**SMALL_LIMITS, "spark.sql.shuffle.partitions": "1"}):
+        rows = joins.joint_lookup(
+            transactions, {"account_id": accounts}, row_id="transaction_id", keys_from=transactions
+        )
+        placed = rows.selectExpr("int(account_id)", "account_type", "spark_partition_id()").collect()
+    tasks = {}
+    for account, _, task in placed:
+        tasks.setdefault(account, set()).add(task)
+    shuffled_to = {min(used) for used in tasks.values() if len(used) == 1}
+    assert len(placed) == ROWS
+    assert len(shuffled_to) > 3

@@ -27,6 +27,7 @@ from ledgerloom.operators.joins import balanced_join, joint_lookup, keys_recur
 from ledgerloom.operators.sieve import candidates_for
 
 HOLDER_KEYS = ("account_id", "customer_id")
+TRANSACTION_LABELS = ("transaction_type", "channel", "currency", "status", "source_system")
 
 TRANSACTION_ANALYTICS_COLUMNS = """
     transaction_id transaction_timestamp
@@ -108,7 +109,15 @@ def transaction_analytics(
     holders = {"account_id": _account_details(accounts), "customer_id": _customer_details(customers)}
     payees = {"merchant_id": _merchant_details(merchants)}
     counted = None if activity is None else activity.select(*holders, "total_transactions")
-    rows = joint_lookup(transactions, payees, holders, row_id="transaction_id", keys_from=transactions, counted=counted)
+    rows = joint_lookup(
+        transactions,
+        payees,
+        holders,
+        row_id="transaction_id",
+        keys_from=transactions,
+        counted=counted,
+        labels=TRANSACTION_LABELS,
+    )
     located = _with_flags(rows).withColumnsRenamed({"city": "customer_city", "state": "customer_state"})
     return located.select(TRANSACTION_ANALYTICS_COLUMNS)
 

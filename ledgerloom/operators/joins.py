@@ -18,6 +18,9 @@ SALTS_PER_PARTITION = 32
 MAX_SALTS_PER_KEY = 100_000
 # How much of a stored table one task holds in a hash join. In memory that is about ten times as much, and cannot spill.
 HASHED_BYTES = 8 << 20
+# Labels that recur less often than this are not worth numbering for a shuffle.
+MIN_LABEL_USES = 100
+_CODE = "_code"
 _KEYS = "_keys"
 _SALT = "_salt"
 _USES = "_uses"
@@ -113,9 +116,9 @@ def balanced_join(
     return rows
 
 
-def keys_recur(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether, by an estimate, there are at most half as many combinations of ``keys`` as there are ``rows``."""
-    return rows.agg(2 * F.approx_count_distinct(F.xxhash64(*keys)) <= F.count("*")).first()[0]
+def keys_recur(rows: DataFrame, keys: Sequence[str], times: int = 2) -> bool:
+    """Whether, by an estimate, the average combination of ``keys`` occurs at least that many ``times`` in ``rows``."""
+    return rows.agg(times * F.approx_count_distinct(F.xxhash64(*keys)) <= F.count("*")).first()[0]
 
 
 def joint_lookup(
@@ -124,6 +127,7 @@ def joint_lookup(
     row_id: Column | str,
     keys_from: DataFrame,
     counted: DataFrame | None = None,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """A left `balanced_join` to ``groups`` of tables whose keys recur together. A group shuffles a row at most once.
 
@@ -134,6 +138,7 @@ def joint_lookup(
 
     Args:
         counted: all combinations of one group, if they are stored already: its keys, then about how often each is used.
+        labels: text columns of ``rows`` that usually have few values. If so, they cross these shuffles as one number.
     """
     limit, split, plain = broadcast_limit(rows.sparkSession), [], {}
     for lookups in groups:
@@ -146,7 +151,8 @@ def joint_lookup(
             split.append(_SplitLookup.of(lookups, combinations, limit))
         else:
             plain.update(lookups)
-    parts = (_join_part(rows, split, are_busy) for are_busy in product((True, False), repeat=len(split)))
+    codebook = _codebook(rows, labels) if labels and not all(lookup.quiet.isEmpty() for lookup in split) else None
+    parts = (_join_part(rows, split, are_busy, codebook) for are_busy in product((True, False), repeat=len(split)))
     return balanced_join(union_all(parts), plain, row_id=row_id, measured_on=keys_from)
 
 
@@ -180,7 +186,27 @@ class _SplitLookup:
         return rows.join(details.hint("shuffle_hash"), keys == F.col(_KEYS), "left").drop(_KEYS)
 
 
-def _join_part(rows: DataFrame, lookups: Sequence[_SplitLookup], are_busy: Sequence[bool]) -> DataFrame:
+def _codebook(rows: DataFrame, labels: Sequence[str]) -> DataFrame | None:
+    """Every combination of ``labels`` in ``rows`` with a number of its own, or None if they are too many."""
+    if not keys_recur(rows, labels, MIN_LABEL_USES):
+        return None
+    numbered = materialise(rows.select(*labels).distinct().withColumn(_CODE, F.monotonically_increasing_id()), "labels")
+    return F.broadcast(numbered) if fits_broadcast(numbered) else None
+
+
+def _join_quiet(rows: DataFrame, lookups: Sequence[_SplitLookup], codebook: DataFrame | None) -> DataFrame:
+    """Add the quiet details of ``lookups``. Meanwhile, the numbers of any ``codebook`` stand in for its labels."""
+    if codebook is not None:
+        labels = codebook.drop(_CODE).columns
+        rows = join_on_keys(rows, codebook, labels, "left").drop(*labels)
+    for lookup in lookups:
+        rows = lookup.join_quiet(rows)
+    return rows if codebook is None else rows.join(codebook, _CODE, "left").drop(_CODE)
+
+
+def _join_part(
+    rows: DataFrame, lookups: Sequence[_SplitLookup], are_busy: Sequence[bool], codebook: DataFrame | None
+) -> DataFrame:
     """Join those ``rows`` that are busy in just the marked ``lookups``.
 
     They are picked out before any shuffle, and widened by the broadcast details only after the last.
@@ -192,8 +218,7 @@ def _join_part(rows: DataFrame, lookups: Sequence[_SplitLookup], are_busy: Seque
             rows = join_on_keys(rows, lookup.busy, lookup.keys, "left_anti")
         for lookup in busy:
             rows = join_on_keys(rows, lookup.busy, lookup.keys, "left_semi")
-        for lookup in quiet:
-            rows = lookup.join_quiet(rows)
+        rows = _join_quiet(rows, quiet, codebook)
     for lookup in busy:
         rows = join_on_keys(rows, lookup.busy, lookup.keys, "inner")
     return rows
